@@ -1,0 +1,62 @@
+"""Catch a stream up on stored history before it goes live."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
+from uuid import uuid4
+
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgercheck.sinks import ResultStore
+from ledgercheck.sources import Tables
+from ledgercheck.streaming.runner import read_arrivals
+
+LANDING = "landing"
+
+
+def replay(
+    tables: Tables,
+    names: Sequence[str],
+    store: ResultStore,
+    start: Callable[..., StreamingQuery],
+    deliveries: int,
+    then_every: str | None = None,
+) -> None:
+    """Feed stored tables to a stream in several deliveries, in no particular order.
+
+    ``start`` gets one stream per name. It is started for each delivery and stops once that is
+    worked off, so an interrupted replay goes on where it was. The files land in
+    ``<output>/landing/<table>``; with ``then_every``, the stream keeps looking there for more.
+    """
+    folder = store.folder
+
+    def run(every: str | None) -> None:
+        streams = [read_arrivals(tables.spark, folder.path(LANDING), name) for name in names]
+        start(*streams, store=store, every=every).awaitTermination()
+
+    waiting = [_divide(tables, name, store, deliveries) for name in names]
+    queues = [folder.names(f"{place}/delivery=*") for place in waiting]
+    # With nothing left to deliver, one run still finishes what an earlier attempt had landed.
+    for due in list(zip_longest(*queues)) or [()]:
+        for name, place, delivery in zip(names, waiting, due):
+            if delivery:
+                folder.move(f"{place}/{delivery}", f"{LANDING}/{name}/{delivery}")
+        run(None)
+    if then_every:
+        run(then_every)
+
+
+def _divide(tables: Tables, name: str, store: ResultStore, deliveries: int) -> str:
+    """Cut a table into deliveries, once per output location, and return where they wait."""
+    note = f"replay/{name}"
+    if store.note(note) is None:
+        waiting = f"_replay/{name}-{uuid4().hex}"
+        rows = tables[name]
+        divided = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        divided.write.parquet(store.folder.path(waiting), partitionBy="delivery")
+        if not store.folder.names(f"{waiting}/delivery=*"):
+            rows.write.parquet(store.folder.path(f"{waiting}/delivery=0"))
+        store.set_note(note, waiting)
+    return store.note(note)
