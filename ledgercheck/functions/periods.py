@@ -40,6 +40,9 @@ class Period:
         first = day.replace(day=1)
         return cls(first, (first + timedelta(days=31)).replace(day=1))
 
+    def __str__(self) -> str:
+        return f"{self.start}..{'=' if self.closed else ''}{self.end}"
+
     def contains(self, column: str) -> Column:
         time, end = F.col(column), instant(self.end)
         return (time >= instant(self.start)) & (time <= end if self.closed else time < end)

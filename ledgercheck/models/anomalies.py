@@ -2,23 +2,25 @@
 
 Each day is compared with the account's other days, so an odd day cannot hide behind its own
 effect on the profile. The profile is blended with that of all accounts, so a young account is
-judged mostly by its peers. All four scores are on the scale of a standard normal deviate.
+judged mostly by its peers. The four scores are roughly on the scale of a standard deviation.
+
+The windows over an account run on its days and classes of flows, never on the flows, so their
+size does not depend on how busy the account is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercheck.functions.nulls import filled
 from ledgercheck.operators.entries import each_flow_once
-from ledgercheck.operators.joins import lookup, stack
+from ledgercheck.operators.joins import lookup
 from ledgercheck.operators.running import number_rows
 from ledgercheck.scratch import materialize
 
-ASPECTS = ("volume", "size", "mix", "timing")
-
 _DAY = ("account_code", "day")
+_CLASS = ("aspect", "class")
 _HOURS_PER_SLOT = 4
 # How many flows and days of its own an account needs to count as much as its peers do.
 _PRIOR_FLOWS = 10
@@ -31,127 +33,129 @@ def score_account_days(flows: DataFrame) -> DataFrame:
     """Every account day with flows, scored on four aspects.
 
     ``volume`` is the number of flows, ``size`` their amounts for their kinds, ``mix`` their
-    fees and directions, and ``timing`` their times of day. ``score`` combines the four, and
-    ``main_aspect`` names the largest.
+    fees, directions and currencies, and ``timing`` their times of day. ``score`` combines the
+    four, and ``main_aspect`` names the largest.
     """
-    cells = materialize(_cells(flows))
-    scores = [f"{aspect}_score" for aspect in ASPECTS]
-    largest = F.greatest(
+    days = materialize(_describe_days(materialize(_classify(flows))))
+    volume = F.log("flow_count")
+    peers = F.struct(
+        F.avg(volume).alias("volume"),
+        F.avg(volume**2).alias("volume_squared"),
         *(
-            F.struct(F.col(score).alias("score"), F.lit(aspect).alias("aspect"))
-            for aspect, score in zip(ASPECTS, scores)
-        )
+            (F.sum(f"{aspect}_deviance") / F.sum(f"{aspect}_classes")).alias(f"{aspect}_dispersion")
+            for aspect in ("mix", "timing")
+        ),
     )
+    scores = {
+        "volume": _volume_score(volume),
+        "size": _size_score(),
+        "mix": _spread_score("mix"),
+        "timing": _spread_score("timing"),
+    }
+    named = [
+        F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect"))
+        for aspect in scores
+    ]
     return (
-        stack(_volume_scores(cells), _size_scores(cells), _spread_scores(cells))
-        .groupBy(*_DAY)
-        .agg(*(F.max(name).alias(name) for name in ("flow_count", *scores)))
-        .withColumn("score", F.sqrt(sum(F.col(score) ** 2 for score in scores)))
-        .withColumn("main_aspect", largest["aspect"])
+        days.withColumn("peers", days.agg(peers).scalar())
+        .select(*_DAY, "flow_count", *(scores[name].alias(f"{name}_score") for name in scores))
+        .withColumn("score", F.sqrt(sum(aspect.score**2 for aspect in named)))
+        .withColumn("main_aspect", F.greatest(*named).aspect)
     )
 
 
 def rank_departures(scored: DataFrame, min_score: float) -> DataFrame:
     """The days that reach ``min_score``, with their ``position`` from the oddest down."""
-    departures = scored.where(F.col("score") >= min_score).withColumn(
-        "usualness", -F.round("score", 6)
-    )
-    ranked = number_rows(departures, [], ["usualness", *_DAY], "position")
+    departures = scored.where(F.col("score") >= min_score)
+    ordered = departures.withColumn("usualness", -F.round("score", 6))
+    ranked = number_rows(ordered, [], ["usualness", *_DAY], "position")
     return ranked.select("position", *scored.columns)
 
 
-def _cells(flows: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of log amounts per account day, kind and time slot."""
-    kind = F.concat_ws("/", "types_of_fee", "flow_type").alias("kind")
+def _classify(flows: DataFrame) -> DataFrame:
+    """Each account day's flows counted by kind and by time slot, with their log amounts."""
     placed = flows.where(filled("account_code", "add_time", "amount"))
+    kind = F.concat_ws("/", "types_of_fee", "flow_type", "currency_code").alias("kind")
+    slot = F.floor(F.hour("add_time") / _HOURS_PER_SLOT).cast("string")
+    classes = F.create_map(F.lit("mix"), "kind", F.lit("timing"), slot)
     size = F.log1p(F.abs("amount"))
     return (
-        each_flow_once(placed, "account_code", "currency_code", "add_time", "amount", kind)
-        .groupBy(
-            "account_code",
-            F.to_date("add_time").alias("day"),
-            "kind",
-            "currency_code",
-            F.floor(F.hour("add_time") / _HOURS_PER_SLOT).cast("string").alias("slot"),
-        )
+        each_flow_once(placed, "account_code", "add_time", "amount", kind)
+        .select("*", F.to_date("add_time").alias("day"), F.explode(classes).alias(*_CLASS))
+        .groupBy(*_DAY, *_CLASS)
         .agg(F.count("*").alias("flows"), F.sum(size).alias("sum"), F.sum(size**2).alias("squares"))
     )
 
 
-def _volume_scores(cells: DataFrame) -> DataFrame:
-    days = cells.groupBy(*_DAY).agg(F.sum("flows").alias("flow_count"))
-    volume = F.log("flow_count")
-    accounts = days.groupBy("account_code").agg(
-        F.count("*").alias("days"), F.sum(volume).alias("sum"), F.sum(volume**2).alias("squares")
-    )
-    moments = F.struct(F.avg(volume).alias("mean"), F.avg(volume**2).alias("square"))
-    other_days = F.col("days") - 1 + _PRIOR_DAYS
-    mean = (F.col("sum") - volume + F.col("peers.mean") * _PRIOR_DAYS) / other_days
-    square = (F.col("squares") - volume**2 + F.col("peers.square") * _PRIOR_DAYS) / other_days
-    score = F.abs(volume - mean) / _deviation(mean, square)
-    return (
-        days.join(accounts, "account_code")
-        .withColumn("peers", days.agg(moments).scalar())
-        .select(*_DAY, "flow_count", score.alias("volume_score"))
+def _describe_days(classes: DataFrame) -> DataFrame:
+    """Per account day, how its amounts lie within their kinds and how its classes surprise."""
+    flows, excess, deviance = F.col("flows"), F.col("excess"), F.col("deviance")
+    is_mix = F.col("aspect") == "mix"
+    peers = materialize(
+        classes.groupBy(*_CLASS).agg(
+            F.sum(flows).alias("peer_flows"),
+            (F.sum("sum") / F.sum(flows)).alias("mean"),
+            (F.sum("squares") / F.sum(flows)).alias("mean_square"),
+        )
     )
+    all_flows = peers.where(is_mix).agg(F.sum("peer_flows")).scalar()
 
+    def account_flows(*keys: str) -> Column:
+        return F.sum(flows).over(Window.partitionBy("account_code", "aspect", *keys))
 
-def _size_scores(cells: DataFrame) -> DataFrame:
-    """How far a day's oddest amounts lie from their kind's, allowing for the account's habit."""
-    flows = F.col("flows")
-    kinds = cells.groupBy("kind", "currency_code").agg(
-        (F.sum("sum") / F.sum(flows)).alias("mean"),
-        (F.sum("squares") / F.sum(flows)).alias("square"),
+    usual_share = (account_flows("class") - flows + F.col("peer_share") * _PRIOR_FLOWS) / (
+        account_flows() - account_flows("day") + _PRIOR_FLOWS
     )
-    excess = (F.col("sum") / flows - F.col("mean")) / _deviation(F.col("mean"), F.col("square"))
-    days = (
-        lookup(cells, kinds, ["kind", "currency_code"], "inner", null_safe=True)
+    spread = _deviation(F.col("mean"), F.col("mean_square"))
+    return (
+        lookup(classes, peers, _CLASS, "inner")
+        .withColumn("peer_share", F.col("peer_flows") / all_flows)
+        .withColumn("excess", (F.col("sum") / flows - F.col("mean")) / spread)
+        .repartition("account_code")
+        .withColumn("deviance", flows * F.log(flows / account_flows("day") / usual_share) * 2)
         .groupBy(*_DAY)
         .agg(
-            F.sum(flows).alias("flows"),
-            F.sum(excess * flows).alias("excess"),
-            F.min(excess).alias("lowest"),
-            F.max(excess).alias("highest"),
+            F.sum(F.when(is_mix, flows)).alias("flow_count"),
+            F.sum(F.when(is_mix, excess * flows)).alias("total_excess"),
+            F.min(F.when(is_mix, excess)).alias("lowest_excess"),
+            F.max(F.when(is_mix, excess)).alias("highest_excess"),
+            F.sum(F.when(is_mix, deviance)).alias("mix_deviance"),
+            F.count_if(is_mix).alias("mix_classes"),
+            F.sum(F.when(~is_mix, deviance)).alias("timing_deviance"),
+            F.count_if(~is_mix).alias("timing_classes"),
         )
     )
-    accounts = days.groupBy("account_code").agg(
-        F.sum(flows).alias("all_flows"), F.sum("excess").alias("all_excess")
-    )
-    habit = (F.col("all_excess") - F.col("excess")) / (F.col("all_flows") - flows + _PRIOR_FLOWS)
-    score = F.greatest(F.col("highest") - habit, habit - F.col("lowest"))
-    return days.join(accounts, "account_code").select(*_DAY, score.alias("size_score"))
-
-
-def _spread_scores(cells: DataFrame) -> DataFrame:
-    """A likelihood-ratio test of how a day's flows spread over kinds, and over time slots."""
-    classes = F.create_map(F.lit("mix"), "kind", F.lit("timing"), "slot")
-    counts = (
-        cells.select(*_DAY, "flows", F.explode(classes).alias("aspect", "class"))
-        .groupBy(*_DAY, "aspect", "class")
-        .agg(F.sum("flows").alias("flows"))
-    )
-    margins = {
-        "in_day": [*_DAY, "aspect"],
-        "in_account_class": ["account_code", "aspect", "class"],
-        "in_account": ["account_code", "aspect"],
-        "in_class": ["aspect", "class"],
-        "in_all": ["aspect"],
-    }
-    table = counts
-    for name, keys in margins.items():
-        table = lookup(table, counts.groupBy(*keys).agg(F.sum("flows").alias(name)), keys, "inner")
-
-    flows, in_day = F.col("flows"), F.col("in_day")
-    peer_share = F.col("in_class") / F.col("in_all")
-    usual_share = (F.col("in_account_class") - flows + peer_share * _PRIOR_FLOWS) / (
-        F.col("in_account") - in_day + _PRIOR_FLOWS
-    )
-    statistic = F.sum(flows * F.log(flows / in_day / usual_share)) * 2
-    # Fisher's normal approximation of a chi-squared statistic, a degree of freedom per class.
-    score = F.greatest(F.sqrt(F.abs(statistic) * 2) - F.sqrt(F.count("*") * 2 - 1), F.lit(0.0))
-    return table.groupBy(*_DAY, "aspect").agg(
-        *(F.when(F.col("aspect") == name, score).alias(f"{name}_score") for name in ("mix", "timing"))
+
+
+def _on_other_days(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("account_code")) - value
+
+
+def _volume_score(volume: Column) -> Column:
+    days = _on_other_days(F.lit(1)) + _PRIOR_DAYS
+    mean = (_on_other_days(volume) + F.col("peers.volume") * _PRIOR_DAYS) / days
+    mean_square = (_on_other_days(volume**2) + F.col("peers.volume_squared") * _PRIOR_DAYS) / days
+    return F.abs(volume - mean) / _deviation(mean, mean_square)
+
+
+def _size_score() -> Column:
+    """How far the day's oddest kind lies from its usual amount, given the account's habit."""
+    habit = _on_other_days(F.col("total_excess")) / (
+        _on_other_days(F.col("flow_count")) + _PRIOR_FLOWS
     )
+    return F.greatest(F.col("highest_excess") - habit, habit - F.col("lowest_excess"))
+
+
+def _spread_score(aspect: str) -> Column:
+    """A likelihood-ratio test, by Fisher's normal approximation of its chi-squared statistic.
+
+    An order's flows come in a bunch, which inflates every day's deviance alike. Dividing by the
+    dispersion of all days takes that out.
+    """
+    dispersion = F.greatest(F.col(f"peers.{aspect}_dispersion"), F.lit(1.0))
+    statistic = F.abs(F.col(f"{aspect}_deviance")) / dispersion
+    score = F.sqrt(statistic * 2) - F.sqrt(F.col(f"{aspect}_classes") * 2 - 1)
+    return F.greatest(score, F.lit(0.0))
 
 
 def _deviation(mean: Column, mean_square: Column) -> Column:

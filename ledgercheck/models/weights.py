@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.operators.joins import lookup
+from ledgercheck.scratch import materialize
 
 _SIZES = ("product_real_height", "product_real_width", "product_real_length")
 
@@ -43,8 +44,10 @@ def estimate_weights(products: DataFrame) -> DataFrame:
 
     median = F.percentile_approx(weight - from_size, 0.5)
     overall = training.agg(median).scalar()
-    kinds = training.groupBy("contain_battery").agg(
-        median.alias("kind_median"), F.count("*").alias("kind_count")
+    kinds = materialize(
+        training.groupBy("contain_battery").agg(
+            median.alias("kind_median"), F.count("*").alias("kind_count")
+        )
     )
     factor = _blend(F.col("kind_median"), F.col("kind_count"), F.col("overall_median"))
     return (

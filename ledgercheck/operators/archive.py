@@ -39,7 +39,7 @@ def flow_changes(archive: DataFrame, live: DataFrame) -> DataFrame:
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
         archive.select("flow_id", row.alias("old"))
-        .join(live.dropDuplicates(["flow_id"]).select("flow_id", row.alias("new")), "flow_id", "full")
+        .join(live.distinct().select("flow_id", row.alias("new")), "flow_id", "full")
         .where(~old.eqNullSafe(new))
         .select("flow_id", action.alias("action"), old, new)
     )

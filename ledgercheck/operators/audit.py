@@ -37,8 +37,8 @@ def monetary_unit_sample(
         return F.call_function("div", money + F.lit(interval - first_point), F.lit(interval))
 
     amount = F.col("amount")
-    debits = flows.where((F.col("flow_type") == codes.DEBIT) & (amount > 0) & filled("currency_code"))
-    debits = each_flow_once(debits, "currency_code", "order_number", "amount")
+    drawable = (F.col("flow_type") == codes.DEBIT) & (amount > 0) & filled("currency_code")
+    debits = each_flow_once(flows.where(drawable), "currency_code", "order_number", "amount")
     return (
         sum_before(debits, ["currency_code"], ["flow_id"], before=amount)
         .withColumn("cumulative", (F.col("before") + amount).cast(TOTAL))
@@ -59,15 +59,13 @@ def fee_outliers(lines: DataFrame, max_deviations: int = 15, min_lines: int = 20
         *FEE_TYPE, "size", F.col("bi_amount").alias("median_amount")
     )
     distances = lookup(amounts, medians, FEE_TYPE, "inner").withColumn("median_deviation", distance)
-    norms = _middle_rows(distances, "median_deviation", "bi_amount").select(
-        *FEE_TYPE, "median_amount", "median_deviation"
+    norms = materialize(
+        _middle_rows(distances, "median_deviation", "bi_amount")
+        .where(F.col("median_deviation") > 0)
+        .select(*FEE_TYPE, "median_amount", "median_deviation")
     )
-    return lookup(
-        fees.select("bi_id", *FEE_TYPE, "bi_amount"),
-        norms.where(F.col("median_deviation") > 0),
-        FEE_TYPE,
-        "inner",
-    ).where(distance > F.col("median_deviation") * max_deviations)
+    judged = lookup(fees.select("bi_id", *FEE_TYPE, "bi_amount"), norms, FEE_TYPE, "inner")
+    return judged.where(distance > F.col("median_deviation") * max_deviations)
 
 
 def _middle_rows(histogram: DataFrame, *order: str) -> DataFrame:
@@ -88,9 +86,10 @@ def forgotten_fees(
     A rule needs both fees on ``min_support`` of all documents, and the second fee on
     ``min_confidence`` of those with the first.
     """
-    items = materialize(lines.where(filled("bb_id", "ft_code")).select("bb_id", "ft_code").distinct())
+    keys = ["bb_id", "ft_code"]
+    items = materialize(lines.where(filled(*keys)).select(*keys).distinct())
     needed = items.select("bb_id").distinct().count() * min_support
-    common = items.groupBy("ft_code").count().where(F.col("count") >= needed)
+    common = materialize(items.groupBy("ft_code").count().where(F.col("count") >= needed))
     # No rare fee can be in a rule. Without them a basket is bounded however many lines its
     # document has: there are at most (mean fees per document / min_support) common fees.
     baskets = materialize(

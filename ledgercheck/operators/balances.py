@@ -12,6 +12,7 @@ from ledgercheck.functions.periods import Period, instant, shard_of, shards_betw
 from ledgercheck.operators.entries import ACCOUNT, account_movements
 from ledgercheck.operators.joins import fan_out, flag_matches, lookup, stack
 from ledgercheck.operators.running import sum_before
+from ledgercheck.scratch import materialize
 
 
 def latest_bills(balances: DataFrame) -> DataFrame:
@@ -35,8 +36,26 @@ def latest_bills(balances: DataFrame) -> DataFrame:
 
 def last_closings(balances: DataFrame) -> DataFrame:
     """The instant, as ``closed_at``, up to which each account's newest approved bill runs."""
-    newest = F.max(F.struct("bill_id", "period_end"))
-    return _approved_bills(balances).groupBy("account_code").agg(newest.period_end.alias("closed_at"))
+    closed_at = F.max(F.struct("bill_id", "period_end")).period_end
+    return _approved_bills(balances).groupBy("account_code").agg(closed_at.alias("closed_at"))
+
+
+def conflicting_records(balances: DataFrame) -> DataFrame:
+    """Accounts with several different current balances, or approved balances for one period."""
+    stated = stack(
+        _current_balances(balances).drop("period_end"),
+        _approved_bills(balances).where(filled("period_end")),
+    )
+    return (
+        stated.where(filled(*ACCOUNT, "balance"))
+        .groupBy(*ACCOUNT, "kind", "period_end")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("balance").alias("lowest_balance"),
+            F.max("balance").alias("highest_balance"),
+        )
+        .where(F.col("lowest_balance") < F.col("highest_balance"))
+    )
 
 
 def booked_in(period: Period) -> Column:
@@ -161,9 +180,8 @@ def bill_rollforward_differences(flows: DataFrame, balances: DataFrame) -> DataF
 def _changes_between_bills(flows: DataFrame, balances: DataFrame) -> DataFrame:
     """Each account's net change per day, or per instant on a day in which some bill closes."""
     closing_day = F.to_date("period_end")
-    cut_days = balances.where(F.col("period_end") > closing_day.cast("timestamp_ntz")).select(
-        closing_day.alias("day")
-    )
+    off_midnight = balances.where(F.col("period_end") > closing_day.cast("timestamp_ntz"))
+    cut_days = materialize(off_midnight.select(closing_day.alias("day")).distinct())
     movements = account_movements(flows).withColumn("day", F.to_date("add_time"))
     time = F.when(F.col("is_cut"), F.col("add_time")).otherwise(F.col("day").cast("timestamp_ntz"))
     return (

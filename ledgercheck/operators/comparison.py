@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercheck import codes
-from ledgercheck.functions.money import total
+from ledgercheck.functions.money import TOTAL, credit, debit, total
 from ledgercheck.functions.nulls import filled
-from ledgercheck.operators.entries import billed_fees, each_flow_once, posted_fees
-from ledgercheck.operators.joins import stack
+from ledgercheck.operators.entries import (
+    billed_fees,
+    each_flow_once,
+    moves_money,
+    posted_fees,
+    valid_documents,
+)
+from ledgercheck.operators.joins import lookup, stack
 
 
 def three_way_differences(
@@ -91,6 +97,33 @@ def top_disputed_customers(
     ).where(F.col("position") <= top)
 
 
+def unreversed_estimates(documents: DataFrame, flows: DataFrame) -> DataFrame:
+    """Fees paid twice, because an estimate was not credited back when the real fee came.
+
+    An estimate is a debit posted before its code's first valid document was charged.
+    """
+    keys = ["order_number", "types_of_fee", "currency_code"]
+    first_charges = (
+        valid_documents(documents)
+        .groupBy(F.col("bb_refer_code").alias("order_number"))
+        .agg(F.min("bb_charge_time").alias("charge_time"))
+    )
+    movements = flows.where(moves_money() & filled(*keys))
+    is_estimate = (F.col("add_time") < F.col("charge_time")).alias("is_estimate")
+    charged = lookup(movements, first_charges, "order_number", "inner")
+    return (
+        each_flow_once(charged, *keys, "flow_type", "amount", is_estimate)
+        .groupBy(*keys)
+        .agg(
+            total(F.when(F.col("is_estimate"), debit())).alias("estimated"),
+            total(F.when(~F.col("is_estimate"), debit())).alias("actual"),
+            total(credit()).alias("credited"),
+        )
+        .withColumn("refund_due", (F.col("estimated") - F.col("credited")).cast(TOTAL))
+        .where((F.col("actual") > 0) & (F.col("estimated") > 0) & (F.col("refund_due") > 0))
+    )
+
+
 def _logged_fees(balance_log: DataFrame) -> DataFrame:
     kind, value = F.col("cbl_type"), F.col("cbl_value")
     return (

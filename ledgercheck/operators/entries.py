@@ -36,6 +36,16 @@ def valid_documents(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("bb_status") == codes.VALID_DOCUMENT)
 
 
+def lines_near(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the id range of some documents, which includes all of their own.
+
+    Ids run with time, so for one day's documents the scan can skip nearly all of history by
+    its files' statistics instead of shuffling it for the join.
+    """
+    first, last = documents.agg(F.min("bb_id"), F.max("bb_id")).first()
+    return lines.where(F.col("bb_id").between(first, last))
+
+
 def billed_fees(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of valid documents, under the column names that ``posted_fees`` has too."""
     coded = valid_documents(documents).where(filled("bb_refer_code"))

@@ -32,7 +32,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.functions.money import TOTAL, balance_change, or_zero, times, total
-from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import Period, instant, month_of
 from ledgercheck.functions.text import normal_code
 from ledgercheck.operators import balances as reconciliation
@@ -165,18 +164,21 @@ def _suspect_flows(recent: DataFrame, open_cases: DataFrame, period: Period) ->
     posting = ["account_code", *SAME_POSTING]
     first_ids = due.groupBy(*posting).agg(F.min("flow_id").alias("first_id"))
     reposted = lookup(due, first_ids, posting, "inner", null_safe=True).where("flow_id > first_id")
-    respelled = due.where(currency != normal_code(currency)).withColumn(
-        "currency_code", normal_code(currency)
-    )
-    unnamed = due.where(currency.isNull()).drop("currency_code").join(
-        open_cases.where(filled("currency_code")).select(*ACCOUNT), "account_code"
+    # A flow with a faulty currency is too much where it stands, and missing where it belongs.
+    misfiled = due.where(currency.isNull() | (currency != normal_code(currency)))
+    rightful = open_cases.where(currency == normal_code(currency)).select(*ACCOUNT)
+    refiled = (
+        misfiled.withColumnRenamed("currency_code", "written")
+        .join(rightful, "account_code")
+        .where(F.col("written").isNull() | (normal_code("written") == currency))
     )
     to_nearest_end = F.least(F.abs(time - F.col("closed_at")), F.abs(time - instant(period.end)))
     near_an_end = recent.where(to_nearest_end <= F.lit(_CUTOFF_MARGIN))
     return stack(
         _items(reposted, F.lit("double_posting"), change),
         _items(recent.where(time.isNull()), F.lit("undated"), -change),
-        _items(stack(respelled, unnamed), F.lit("other_currency"), -change),
+        _items(misfiled, F.lit("other_currency"), change),
+        _items(refiled, F.lit("other_currency"), -change),
         _items(near_an_end, F.lit("cutoff"), F.when(F.col("due"), change).otherwise(-change)),
     )
 

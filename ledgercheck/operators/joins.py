@@ -12,6 +12,7 @@ Where both sides have one row per key, a plain ``join`` is cheaper and just as s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ def lookup(
     keys = _names(on)
     partners = [f"_partner_{key}" for key in keys]
     table = table.withColumnsRenamed(dict(zip(keys, partners)))
-    # No input is already partitioned by this extra key, so each side gets its own shuffle.
-    # As the leading sort key it also separates codes that share a long prefix.
-    condition = F.xxhash64(*keys) == F.xxhash64(*partners)
+    # No input is already partitioned by this extra key, so each side gets its own shuffle. The
+    # seed tells it from the extra key of an earlier join on the same columns.
+    seed = F.lit(crc32(" ".join(rows.columns).encode()))
+    condition = F.xxhash64(seed, *keys) == F.xxhash64(seed, *partners)
     for key, partner in zip(map(F.col, keys), map(F.col, partners)):
         condition &= key.eqNullSafe(partner) if null_safe else key == partner
     return rows.join(table, condition, how).drop(*partners)

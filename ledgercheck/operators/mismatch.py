@@ -17,7 +17,9 @@ from ledgercheck import codes
 from ledgercheck.functions.money import credit, debit, or_zero, times, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import Period, instant, month_of, shard_of, shards_between
+from ledgercheck.operators.entries import lines_near
 from ledgercheck.operators.joins import lookup, matching
+from ledgercheck.scratch import materialize
 
 LOOK_BACK_DAYS = 5
 
@@ -45,8 +47,9 @@ def shipped_order_mismatches(
     """
     since = ship_day - timedelta(days=look_back_days)
     in_months = F.col("shard").isin(shards_between(since, ship_day))
-    shipped = _shipments(orders.where(Period.day(ship_day).contains("operation.ship_time")))
-    fees = _fee_totals(matching(_by_order(documents), shipped, "order_code"), lines)
+    shipped = orders.where(Period.day(ship_day).contains("operation.ship_time"))
+    charges = materialize(matching(_by_order(documents), shipped, "order_code"))
+    fees = _fee_totals(charges, lines_near(charges, lines))
     posted = _ledger_totals(
         _header_counts(headers.where(in_months & (F.col("add_time") >= instant(since)))),
         flows.where(in_months),
@@ -55,7 +58,8 @@ def shipped_order_mismatches(
         posted = posted.groupBy("order_code").agg(
             total("in_money").alias("in_money"), total("out_money").alias("out_money")
         )
-    return _daily_report(_differing(shipped, fees.join(posted, "order_code")), ship_day, "ship_time")
+    mismatches = _differing(_shipments(shipped), fees.join(posted, "order_code"))
+    return _daily_report(mismatches, ship_day, "ship_time")
 
 
 def charged_order_mismatches(
@@ -77,7 +81,7 @@ def charged_order_mismatches(
         _header_counts(headers.where(in_month & day.contains("add_time")), ["currency_code"]),
         flows.where(in_month),
     ).withColumnRenamed("currency_code", "create_currency_code")
-    fees = _fee_totals(charges, lines, ["bb_charge_time"])
+    fees = _fee_totals(charges, lines_near(charges, lines), ["bb_charge_time"])
     amounts = lookup(fees, posted, ["order_code", "create_currency_code"], "inner")
     return _daily_report(_differing(operated, amounts), charge_day, "bb_charge_time")
 
@@ -92,7 +96,14 @@ def shipped_order_mismatch_history(
     look_back_days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
     """What ``shipped_order_mismatches`` finds for every shipping day, in one pass."""
-    shipped = _shipments(orders.where(filled("operation.ship_time")))
+    ship_day = F.to_date("ship_time")
+    since = F.date_sub(ship_day, look_back_days)
+    months = F.sequence(F.trunc(since, "month"), ship_day, F.expr("INTERVAL 1 MONTH"))
+    shipped = (
+        _shipments(orders.where(filled("operation.ship_time")))
+        .withColumn("month", F.explode(months))
+        .withColumn("shard", month_of("month"))
+    )
     # One row per day on which an order got headers in a month, counting those from then on.
     # It serves the look-backs that start after the previous such day, up to this one.
     by_day = Window.partitionBy("order_code", "shard").orderBy("day")
@@ -101,24 +112,16 @@ def shipped_order_mismatch_history(
     header_counts = _header_counts(dated, ["day"]).withColumns(
         {"header_count": later_headers, "previous_day": F.lag("day").over(by_day)}
     )
-    fees = _fee_totals(_by_order(documents), lines)
-    amounts = fees.join(_ledger_totals(header_counts, flows), "order_code")
-
-    ship_day = F.to_date("ship_time")
-    since = F.date_sub(ship_day, look_back_days)
-    return (
-        _differing(shipped, amounts)
-        .where(F.col("shard").between(month_of(since), month_of(ship_day)))
-        .where((since <= F.col("day")) & F.coalesce(since > F.col("previous_day"), F.lit(True)))
-        .select(
-            ship_day.alias("dtdate"),
-            "shard",
-            "customer_code",
-            "order_code",
-            "create_currency_code",
-            "ship_time",
-            *_AMOUNTS,
-        )
+    serves = (since <= F.col("day")) & F.coalesce(since > F.col("previous_day"), F.lit(True))
+    posted = lookup(shipped, _ledger_totals(header_counts, flows), ["order_code", "shard"], "inner")
+    return _differing(posted.where(serves), _fee_totals(_by_order(documents), lines)).select(
+        ship_day.alias("dtdate"),
+        "shard",
+        "customer_code",
+        "order_code",
+        "create_currency_code",
+        "ship_time",
+        *_AMOUNTS,
     )
 
 

@@ -60,6 +60,17 @@ def month_end_cutoff(documents: DataFrame, lines: DataFrame, headers: DataFrame)
     )
 
 
+def late_postings(flows: DataFrame) -> DataFrame:
+    """The flows that lie in a later ledger month than their time's, summed per pair of months."""
+    keys = ["flow_month", "shard", "currency_code"]
+    late = flows.withColumn("flow_month", month_of("add_time")).where("flow_month < shard")
+    return (
+        each_flow_once(late, *keys, net_charge().alias("net"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("flow_count"), total("net").alias("net_amount"))
+    )
+
+
 def _header_months(headers: DataFrame) -> DataFrame:
     """The months in which each order has a header: a set no larger than the ledger is old."""
     return headers.groupBy("order_number").agg(F.collect_set("shard").alias("months"))

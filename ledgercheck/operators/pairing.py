@@ -43,7 +43,8 @@ def pair_fees(
             _pair_across_tasks(matching(entries, crowds, _FEE)),
         )
     leftover = F.when(F.col("is_line"), "line_only").otherwise("flow_only")
-    return paired.select("bi_id", "flow_id", "code", F.coalesce("outcome", leftover).alias("outcome"))
+    outcome = F.coalesce("outcome", leftover).alias("outcome")
+    return paired.select("bi_id", "flow_id", "code", outcome)
 
 
 def _entries(documents: DataFrame, lines: DataFrame, flows: DataFrame) -> DataFrame:
@@ -74,11 +75,13 @@ def _pair_in_tasks(entries: DataFrame) -> DataFrame:
 
 
 def _pair_across_tasks(entries: DataFrame) -> DataFrame:
+    pairs = []
     for outcome, agreed in PASSES.items():
-        queue = [*_FEE, *agreed, "outcome", "is_line"]
-        numbered = number_rows(entries, queue, ["bi_id", "flow_id"], "turn")
-        entries = _merge_turns(numbered, agreed, outcome)
-    return entries
+        numbered = number_rows(entries, [*_FEE, *agreed, "is_line"], ["bi_id", "flow_id"], "turn")
+        merged = materialize(_merge_turns(numbered, agreed, outcome))
+        pairs.append(merged.where(filled("outcome")))
+        entries = merged.where(~filled("outcome"))
+    return stack(*pairs, entries)
 
 
 def _merge_turns(numbered: DataFrame, agreed: Sequence[str], outcome: str) -> DataFrame:

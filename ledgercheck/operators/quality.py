@@ -14,7 +14,7 @@ from ledgercheck.functions.money import net_charge, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import month_of
 from ledgercheck.operators.entries import each_flow_once
-from ledgercheck.operators.joins import stack
+from ledgercheck.operators.joins import lookup, stack
 from ledgercheck.operators.running import max_before
 
 
@@ -130,17 +130,29 @@ def broken_links(links: Sequence[Link]) -> DataFrame:
 def partly_settled_orders(flows: DataFrame) -> DataFrame:
     """Orders whose flows are in different settlement states, with the net charge in each."""
     states = {"open_amount": codes.OPEN, "settled_amount": codes.SETTLED, "held_amount": codes.HELD}
-    state = F.col("charge_type")
+    state, net = F.col("charge_type"), F.col("net")
     keys = ["order_number", "currency_code"]
     known = flows.where(filled("order_number") & state.isin(*states.values()))
     return (
         each_flow_once(known, *keys, state, "add_time", net_charge().alias("net"))
         .groupBy(*keys)
         .agg(
-            *(total(F.when(state == code, F.col("net"))).alias(name) for name, code in states.items()),
+            *(total(F.when(state == code, net)).alias(name) for name, code in states.items()),
             F.max("add_time").alias("last_time"),
             (F.min(state) != F.max(state)).alias("mixed"),
         )
         .where("mixed")
         .drop("mixed")
     )
+
+
+def flows_in_other_currency(flows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Flows in another currency than the one that all their headers of that month agree on."""
+    keys = ["order_number", "shard"]
+    agreed = (
+        headers.groupBy(*keys)
+        .agg(F.min("currency_code").alias("header_currency"), F.max("currency_code").alias("last"))
+        .where(F.col("header_currency") == F.col("last"))
+    )
+    differing = lookup(flows, agreed, keys, "inner").where("currency_code <> header_currency")
+    return each_flow_once(differing, *keys, "currency_code", "header_currency", "amount")

@@ -11,7 +11,7 @@ from ledgercheck import codes
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import Period, month_of
 from ledgercheck.functions.text import ascii_upper, parse_amount, parse_time, strip_blanks
-from ledgercheck.operators.entries import ledger_codes, valid_documents
+from ledgercheck.operators.entries import ledger_codes, lines_near, valid_documents
 from ledgercheck.operators.joins import fan_out, lookup
 from ledgercheck.operators.labels import with_return_status
 
@@ -53,7 +53,7 @@ def return_fees(
     fee_columns = ["ft_code", "currency_code", "bi_amount"]
     return (
         lookup(charges, labelled, "asro_code", "inner")
-        .join(lines.select("bb_id", *fee_columns), "bb_id")
+        .join(lines_near(charges, lines).select("bb_id", *fee_columns), "bb_id")
         .select(*_RETURN_COLUMNS, *fee_columns)
     )
 
@@ -84,10 +84,11 @@ def billing_gaps(
         .groupBy("asro_code")
         .agg(F.lit(True).alias("posted"))
     )
-    flagged = returns.join(billed_codes, "asro_code", "left").join(posted_codes, "asro_code", "left")
     billed, posted = filled("billed"), filled("posted")
     return (
-        with_return_status(flagged, labels, "return_status")
+        with_return_status(returns, labels, "return_status")
+        .join(billed_codes, "asro_code", "left")
+        .join(posted_codes, "asro_code", "left")
         .groupBy(month_of("asro_add_time").alias("month"), "return_status")
         .agg(
             F.count("*").alias("return_count"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgercheck.operators.joins import lookup
 from ledgercheck.scratch import materialize
+from ledgercheck.session import shuffle_partitions
 
 _BLOCK = "_block"
 
@@ -60,7 +61,8 @@ def _aggregate_before(
     earlier_blocks = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(*earlier)
     carried = {name: f"_carried_{name}" for name in values}
 
-    local = blocks.withColumns(
+    # Hashing would pile several blocks onto some tasks; by number, each gets its own.
+    local = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK).withColumns(
         {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
     )
     carries = (
@@ -73,4 +75,4 @@ def _aggregate_before(
     joined = lookup(local, F.broadcast(carries), [*by, _BLOCK], null_safe=True)
     return joined.withColumns(
         {name: combine(F.col(carried[name]), F.col(name)) for name in values}
-    ).drop(*carried.values())
+    ).drop(_BLOCK, *carried.values())

@@ -60,7 +60,8 @@ def failure_hotspots(outcomes: DataFrame, min_documents: int = 20, min_lift: int
 def sync_lags(documents: DataFrame, headers: DataFrame) -> DataFrame:
     """For each document that arrived, the seconds from its charge to its code's first header."""
     lag = seconds_between(F.col("bb_charge_time"), F.col("arrival_time"))
-    return lookup(expected_in_ledger(documents), _arrivals(headers), "bb_refer_code", "inner").select(
+    arrived = lookup(expected_in_ledger(documents), _arrivals(headers), "bb_refer_code", "inner")
+    return arrived.select(
         "warehouse_id",
         month_of("bb_charge_time").alias("month"),
         F.greatest(lag, F.lit(0)).alias("lag"),
@@ -94,8 +95,9 @@ def case_changes(
     if cases is None:
         return due.where(late)
     recorded = F.col("recorded")
+    statuses = cases.select("bb_refer_code", F.col("status").alias("recorded"))
     return (
-        due.join(cases.select("bb_refer_code", F.col("status").alias("recorded")), "bb_refer_code", "left")
+        due.join(statuses, "bb_refer_code", "left")
         .where((recorded.isNull() & late) | ((recorded == "open") & resolved_time.isNotNull()))
         .drop("recorded")
     )

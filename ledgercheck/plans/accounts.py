@@ -12,6 +12,16 @@ from ledgercheck.plans.defaults import RUN_DATE
 from ledgercheck.sources import Source, open_tables
 
 
+def latest_approved_bills(spark: SparkSession, source: Source) -> DataFrame:
+    """The end balances of each account's newest approved bill, which reconciliation starts from."""
+    return balances.latest_bills(open_tables(spark, source)["ledger_balances"])
+
+
+def conflicting_balance_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Accounts whose current balance, or approved balance of a period, is stated in two ways."""
+    return balances.conflicting_records(open_tables(spark, source)["ledger_balances"])
+
+
 def idle_account_balance_check(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -46,12 +56,16 @@ def account_running_balance(spark: SparkSession, source: Source) -> DataFrame:
     return accounts.running_balances(open_tables(spark, source)["ledger_flows"])
 
 
-def overdraft_spells(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
+def overdraft_spells(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """The stretches of days in which an account stood below zero."""
     return accounts.overdraft_spells(open_tables(spark, source)["ledger_flows"], run_date)
 
 
-def open_charge_aging(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
+def open_charge_aging(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each customer's unsettled charges in 30-day age bands."""
     return accounts.open_charge_aging(open_tables(spark, source)["ledger_flows"], run_date)
 

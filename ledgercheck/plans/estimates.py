@@ -16,7 +16,9 @@ from ledgercheck.sources import Source, open_tables
 ACTIVITY_SKETCHES = "activity_sketches"
 
 
-def approx_active_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def approx_active_orders(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Distinct orders and accounts in and up to each ledger month, from stored sketches."""
     monthly = sketches.activity_sketches(open_tables(spark, source)["ledger_flows"])
     return sketches.activity_by_month(open_store(spark, output).replace(ACTIVITY_SKETCHES, monthly))

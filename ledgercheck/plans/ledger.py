@@ -27,7 +27,11 @@ _MERGED_DELIVERIES = "current_ledger_orders/deliveries"
 
 
 def ledger_range_extract(
-    spark: SparkSession, source: Source, output: str | None = None, *, period: Period = EXTRACT_PERIOD
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    period: Period = EXTRACT_PERIOD,
 ) -> DataFrame:
     """Copy a period's open flows from the ledger month that it starts in to a work table."""
     flows = open_tables(spark, source)["ledger_flows"]
@@ -85,7 +89,9 @@ def refresh_archive(store: ResultStore, live: DataFrame, months_per_step: int =
     return archive.change_log(changes)
 
 
-def ledger_shard_file_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ledger_shard_file_import(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Load a folder of monthly CSV exports into one typed table, replacing just those months."""
     flows = read_exports(spark, source)
     return open_store(spark, output).replace_partitions(IMPORTED_FLOWS, flows, "shard")

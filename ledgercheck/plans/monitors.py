@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercheck.functions.periods import settlement_period
+from ledgercheck.functions.periods import settlement_period, shard_of
 from ledgercheck.operators import balances, duplicates, mismatch, presence
 from ledgercheck.plans.defaults import RUN_DATE
 from ledgercheck.sinks import ResultStore, open_store
@@ -20,20 +20,20 @@ _ORDER_TABLES = ("wms_orders", "billing_documents", "billing_lines", "ledger_ord
 
 @dataclass(frozen=True)
 class Monitor:
-    """A check of one business day, ``lag_days`` before the run, published under that ``dtdate``."""
+    """A check of the day ``lag_days`` before the run, published with that day as ``dtdate``."""
 
     table: str
     lag_days: int
-    check: Callable[[Tables, date], DataFrame]
+    check: Callable[..., DataFrame]
 
     def dtdate(self, run_date: date) -> date:
         return run_date - timedelta(days=self.lag_days)
 
-    def run(self, tables: Tables, store: ResultStore, run_date: date) -> DataFrame:
+    def run(self, tables: Tables, store: ResultStore, run_date: date, **options: bool) -> DataFrame:
         day = self.dtdate(run_date)
-        findings = self.check(tables, day)
-        store.replace_partitions(self.table, findings.withColumn("dtdate", F.lit(day)), "dtdate", [day])
-        return store.read(self.table, [day]).select(*findings.columns)
+        findings = self.check(tables, day, **options)
+        dated = findings.withColumn("dtdate", F.lit(day))
+        return store.replace_partitions(self.table, dated, "dtdate", [day]).select(findings.columns)
 
 
 def _balance_differences(tables: Tables, day: date) -> DataFrame:
@@ -41,8 +41,9 @@ def _balance_differences(tables: Tables, day: date) -> DataFrame:
     return balances.reconcile_balances(*sources, settlement_period(day))
 
 
-def _shipped_mismatches(tables: Tables, day: date) -> DataFrame:
-    return mismatch.shipped_order_mismatches(*tables.several(*_ORDER_TABLES, "ledger_flows"), day)
+def _shipped_mismatches(tables: Tables, day: date, merge_shards: bool = False) -> DataFrame:
+    sources = tables.several(*_ORDER_TABLES, "ledger_flows")
+    return mismatch.shipped_order_mismatches(*sources, day, merge_shards=merge_shards)
 
 
 def _charged_mismatches(tables: Tables, day: date) -> DataFrame:
@@ -53,8 +54,11 @@ def _unsynced_orders(tables: Tables, day: date) -> DataFrame:
     return presence.orders_not_in_ledger(*tables.several(*_ORDER_TABLES), day)
 
 
-def _duplicate_postings(tables: Tables, day: date) -> DataFrame:
-    return duplicates.duplicate_postings(tables["ledger_flows"], [day])
+def _duplicate_postings(tables: Tables, day: date, current_month_only: bool = False) -> DataFrame:
+    flows = tables["ledger_flows"]
+    if current_month_only:
+        flows = flows.where(F.col("shard") == shard_of(day))
+    return duplicates.duplicate_postings(flows, [day])
 
 
 BALANCES = Monitor("balance_reconciliation", 0, _balance_differences)
@@ -72,10 +76,19 @@ def balance_reconciliation(
 
 
 def order_amount_mismatch(
-    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
+    merge_shards: bool = False,
 ) -> DataFrame:
-    """Orders shipped two days ago whose warehouse fees differ from the ledger's net amount."""
-    return SHIPPED_AMOUNTS.run(open_tables(spark, source), open_store(spark, output), run_date)
+    """Orders shipped two days ago whose warehouse fees differ from the ledger's net amount.
+
+    Each ledger month is compared alone, unless ``merge_shards`` adds an order's months up.
+    """
+    tables, store = open_tables(spark, source), open_store(spark, output)
+    return SHIPPED_AMOUNTS.run(tables, store, run_date, merge_shards=merge_shards)
 
 
 def order_amount_mismatch_by_currency(
@@ -93,10 +106,19 @@ def orders_not_in_ledger(
 
 
 def duplicate_charges(
-    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
+    current_month_only: bool = False,
 ) -> DataFrame:
-    """Postings of the last six days that the ledger holds more than once."""
-    return DUPLICATES.run(open_tables(spark, source), open_store(spark, output), run_date)
+    """Postings of the last six days that the ledger holds more than once.
+
+    With ``current_month_only``, the six days do not reach back into an earlier ledger month.
+    """
+    tables, store = open_tables(spark, source), open_store(spark, output)
+    return DUPLICATES.run(tables, store, run_date, current_month_only=current_month_only)
 
 
 def duplicate_charge_alert(
@@ -113,7 +135,7 @@ def duplicate_charge_alert(
     missed monitor run does not silence the alert. Sending the message is left to the caller.
     """
     store, table = open_store(spark, output), DUPLICATES.table
-    published = store.locations(table) if store.has(table) else {}
+    published = store.locations(table)
     recent = (run_date - timedelta(days=back) for back in range(catch_up_days))
     if missed := [day for day in recent if str(day) not in published]:
         findings = duplicates.duplicate_postings(open_tables(spark, source)["ledger_flows"], missed)

@@ -12,7 +12,8 @@ from ledgercheck.plans.defaults import RUN_DATE, STAGED_SHARDS, STAGED_SINCE
 from ledgercheck.sinks import open_store
 from ledgercheck.sources import Source, open_tables
 
-_FEE_TABLES = ("billing_documents", "billing_lines", "ledger_flows")
+_BILLING_TABLES = ("billing_documents", "billing_lines")
+_FEE_TABLES = (*_BILLING_TABLES, "ledger_flows")
 
 
 def ledger_first_order_times(
@@ -39,10 +40,11 @@ def ledger_orders_missing_in_wms(
 ) -> DataFrame:
     """Outbound orders that the ledger has charged but the warehouse system does not know."""
     tables, store = open_tables(spark, source), open_store(spark, output)
-    staged = presence.first_order_times(*tables.several("ledger_flows", "ledger_orders"), shards, since)
+    flows, headers, orders = tables.several("ledger_flows", "ledger_orders", "wms_orders")
+    staged = presence.first_order_times(flows, headers, shards, since)
     with store.transaction():
         staged = store.append("ledger_first_order_times", staged)
-        missing = presence.orders_missing_in_wms(staged, tables["wms_orders"])
+        missing = presence.orders_missing_in_wms(staged, orders)
         return store.append("ledger_orders_missing_in_wms", missing)
 
 
@@ -50,7 +52,7 @@ def unbilled_shipped_orders(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, grace_days: int = 2
 ) -> DataFrame:
     """Lost revenue: orders that were shipped more than a few days ago but never billed."""
-    sources = open_tables(spark, source).several("wms_orders", "billing_documents", "billing_lines")
+    sources = open_tables(spark, source).several("wms_orders", *_BILLING_TABLES)
     return presence.unbilled_shipped_orders(*sources, run_date - timedelta(days=grace_days))
 
 
@@ -74,15 +76,13 @@ def flows_without_shard_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def month_end_cutoff(spark: SparkSession, source: Source) -> DataFrame:
     """For the monthly close: in which ledger month each month's billed fees were booked."""
-    sources = open_tables(spark, source).several("billing_documents", "billing_lines", "ledger_orders")
+    sources = open_tables(spark, source).several(*_BILLING_TABLES, "ledger_orders")
     return months.month_end_cutoff(*sources)
 
 
 def three_way_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Codes on which the bills, the balance log and the ledger disagree, and which one is off."""
-    sources = open_tables(spark, source).several(
-        "billing_documents", "billing_lines", "balance_log", "ledger_flows"
-    )
+    sources = open_tables(spark, source).several(*_BILLING_TABLES, "balance_log", "ledger_flows")
     return comparison.three_way_differences(*sources)
 
 
@@ -96,6 +96,14 @@ def tiered_fee_matching(spark: SparkSession, source: Source) -> DataFrame:
     return pairing.pair_fees(*open_tables(spark, source).several(*_FEE_TABLES))
 
 
-def customer_discrepancy_ranking(spark: SparkSession, source: Source, *, top: int = 20) -> DataFrame:
+def customer_discrepancy_ranking(
+    spark: SparkSession, source: Source, *, top: int = 20
+) -> DataFrame:
     """Per currency, the customers with the most money in dispute between the two systems."""
     return comparison.top_disputed_customers(*open_tables(spark, source).several(*_FEE_TABLES), top)
+
+
+def unreversed_estimates(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimates that were not credited back when the real fee was debited."""
+    sources = open_tables(spark, source).several("billing_documents", "ledger_flows")
+    return comparison.unreversed_estimates(*sources)

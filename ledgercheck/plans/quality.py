@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercheck.operators import quality
+from ledgercheck.operators import months, quality
 from ledgercheck.sinks import open_store
 from ledgercheck.sources import Source, Tables, open_tables
 
@@ -46,6 +46,17 @@ def partly_settled_orders(spark: SparkSession, source: Source) -> DataFrame:
     return quality.partly_settled_orders(open_tables(spark, source)["ledger_flows"])
 
 
+def flows_in_other_currency(spark: SparkSession, source: Source) -> DataFrame:
+    """Flows posted in another currency than their order's header, so on the wrong balance."""
+    sources = open_tables(spark, source).several("ledger_flows", "ledger_orders")
+    return quality.flows_in_other_currency(*sources)
+
+
+def late_ledger_postings(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each month's money reached the ledger only in a later month."""
+    return months.late_postings(open_tables(spark, source)["ledger_flows"])
+
+
 def source_reference_check(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key between the source tables, how many of its values lead nowhere."""
     tables = open_tables(spark, source)

@@ -17,12 +17,18 @@ def charged_receipts(spark: SparkSession, source: Source, output: str | None = N
     return open_store(spark, output).replace("charged_receipts", charged)
 
 
-def uncharged_receipts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Inbound receipts without a storage charge, published together with the charged ones."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
+def uncharged_receipts(
+    spark: SparkSession, source: Source, output: str | None = None, *, keep_repeats: bool = False
+) -> DataFrame:
+    """Inbound receipts without a storage charge, published together with the charged ones.
+
+    A line that a receipt has more than once is left out, unless ``keep_repeats`` is set.
+    """
+    inbound, documents = open_tables(spark, source).several(*_TABLES)
+    store = open_store(spark, output)
     with store.transaction():
-        charged = store.replace("charged_receipts", receipts.charged_receipts(*tables.several(*_TABLES)))
-        uncharged = receipts.uncharged_receipts(tables["inbound_receipts"], charged)
+        charged = store.replace("charged_receipts", receipts.charged_receipts(inbound, documents))
+        uncharged = receipts.uncharged_receipts(inbound, charged, keep_repeats=keep_repeats)
         return store.replace("uncharged_receipts", uncharged)
 
 

@@ -47,7 +47,12 @@ def battery_product_stock(
 
 
 def recent_orders_sample(
-    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, days: int = 14, size: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = RUN_DATE,
+    days: int = 14,
+    size: int = 10,
 ) -> DataFrame:
     """A small, repeatable preview of recent warehouse orders."""
     orders = open_tables(spark, source)["wms_orders"]
@@ -62,7 +67,8 @@ def monthly_fee_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def manual_fee_approval_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per clerk and month, the hand-entered fees approved by the clerk, by nobody, or late."""
-    return reports.approval_audit(*open_tables(spark, source).several("billing_lines", "wms_labels"))
+    sources = open_tables(spark, source).several("billing_lines", "wms_labels")
+    return reports.approval_audit(*sources)
 
 
 def retried_charges(spark: SparkSession, source: Source, *, within_seconds: int = 300) -> DataFrame:
@@ -88,7 +94,9 @@ def monetary_unit_audit_sample(
     return audit.monetary_unit_sample(flows, interval, first_point)
 
 
-def fee_amount_outliers(spark: SparkSession, source: Source, *, max_deviations: int = 15) -> DataFrame:
+def fee_amount_outliers(
+    spark: SparkSession, source: Source, *, max_deviations: int = 15
+) -> DataFrame:
     """Billed fees far from the usual size of their type, such as those keyed in a hundredfold."""
     return audit.fee_outliers(open_tables(spark, source)["billing_lines"], max_deviations)
 

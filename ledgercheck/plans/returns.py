@@ -39,7 +39,7 @@ def return_fee_totals(
     shards: Sequence[str] = defaults.RETURN_FEE_SHARDS,
     by_currency: bool = False,
 ) -> DataFrame:
-    """The fees of a period's unsettled returns in total, published together with the single fees."""
+    """The total fees of a period's unsettled returns, published together with the single fees."""
     fees = returns.return_fees(*open_tables(spark, source).several(*_FEE_TABLES), period, shards)
     store = open_store(spark, output)
     with store.transaction():

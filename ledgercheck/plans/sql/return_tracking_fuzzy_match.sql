@@ -1,4 +1,4 @@
--- Compares all pairs, from the first position at which the two numbers differ.
+-- One slip leaves either end of a number intact. p is the first position at which a pair differs.
 WITH listed AS (
     SELECT DISTINCT tracking_number
     FROM return_checks ANTI JOIN return_orders ON tracking_no = tracking_number

@@ -18,6 +18,7 @@ from ledgercheck.sinks import open_store
 from ledgercheck.sources import Source, open_tables
 from ledgercheck.streaming import flows, unsynced
 from ledgercheck.streaming.replay import replay
+from ledgercheck.streaming.runner import cached
 
 DELIVERIES = 3
 
@@ -90,8 +91,9 @@ def stream_amount_mismatch(
 ) -> DataFrame:
     """Keep a live list of the codes whose billed and posted amounts differ."""
     tables, store = open_tables(spark, source), open_store(spark, output)
-    start = partial(flows.track_mismatches, documents=tables["billing_documents"])
-    replay(tables, ["billing_lines", "ledger_flows"], store, start, deliveries, then_every)
+    with cached(flows.document_codes(tables["billing_documents"])) as documents:
+        start = partial(flows.track_mismatches, documents=documents)
+        replay(tables, ["billing_lines", "ledger_flows"], store, start, deliveries, then_every)
     return store.read(flows.LIVE_MISMATCHES)
 
 

@@ -14,6 +14,7 @@ from ledgercheck.models import sync_risk
 from ledgercheck.operators import sketches, sync
 from ledgercheck.operators.entries import valid_documents
 from ledgercheck.plans.defaults import RUN_DATE, TRAINING_END
+from ledgercheck.scratch import materialize
 from ledgercheck.sinks import ResultStore, open_store
 from ledgercheck.sources import Source, Tables, open_tables
 
@@ -54,7 +55,8 @@ def sync_failure_hotspots(spark: SparkSession, source: Source) -> DataFrame:
 def approx_sync_lag_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """How long charges take to reach the ledger, to size the monitors' look-back windows."""
     lags = sync.sync_lags(*open_tables(spark, source).several(*_TABLES))
-    return sketches.quantiles(lags, ["warehouse_id", "month"], "lag", [50, 95, 99], "document_count")
+    groups = ["warehouse_id", "month"]
+    return sketches.quantiles(lags, groups, "lag", [50, 95, 99], "document_count")
 
 
 def approx_missing_order_screen(
@@ -63,7 +65,8 @@ def approx_missing_order_screen(
     """Valid documents whose code is surely not in the ledger, found with a compact filter."""
     tables, store = open_tables(spark, source), open_store(spark, output)
     store_order_filter(store, tables["ledger_orders"])
-    return screen_documents(store, tables["billing_documents"])
+    missing = screen_documents(store, tables["billing_documents"])
+    return store.replace("approx_missing_order_screen", missing)
 
 
 def store_order_filter(store: ResultStore, headers: DataFrame) -> None:
@@ -89,12 +92,12 @@ def sync_failure_risk(
     training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Each new charge's risk of never reaching the ledger, learned from the older ones."""
-    outcomes = sync.sync_outcomes(*open_tables(spark, source).several(*_TABLES))
+    outcomes = materialize(sync.sync_outcomes(*open_tables(spark, source).several(*_TABLES)))
     is_new = F.col("bb_charge_time") >= instant(training_end)
     store = open_store(spark, output)
     save_risk_model(store, sync_risk.train(outcomes.where(~is_new)))
     scored = sync_risk.score(load_risk_model(store), outcomes.where(is_new))
-    return scored.select("bb_id", "missing", "risk")
+    return store.replace("sync_failure_risk", scored.select("bb_id", "missing", "risk"))
 
 
 def save_risk_model(store: ResultStore, model: LogisticRegressionModel) -> None:

@@ -23,10 +23,11 @@ def watch_list_seed(
     output: str | None = None,
     *,
     period: Period = WATCH_SEED_PERIOD,
+    live_orders_only: bool = True,
 ) -> DataFrame:
     """Start the watch list afresh with a period's unsettled flows of orders that still exist."""
     store = open_store(spark, output)
-    _seed(open_tables(spark, source), store, period)
+    _seed(open_tables(spark, source), store, period, live_orders_only)
     return store.read(WATCH_LIST)
 
 
@@ -37,13 +38,20 @@ def watch_list_roll(
     *,
     run_date: date = FIRST_WATCH_RUN,
     seed_period: Period = WATCH_SEED_PERIOD,
+    match_shard: bool = True,
 ) -> DataFrame:
     """Drop what has been settled from the watch list and add the flows now 90 days old.
 
     A list that does not exist yet is seeded first. A date already applied changes nothing.
     """
     return watch_list_catch_up(
-        spark, source, output, first_run=run_date, run_date=run_date, seed_period=seed_period
+        spark,
+        source,
+        output,
+        run_date=run_date,
+        first_run=run_date,
+        seed_period=seed_period,
+        match_shard=match_shard,
     )
 
 
@@ -55,6 +63,7 @@ def watch_list_catch_up(
     run_date: date = LAST_WATCH_RUN,
     first_run: date = FIRST_WATCH_RUN,
     seed_period: Period = WATCH_SEED_PERIOD,
+    match_shard: bool = True,
 ) -> DataFrame:
     """Apply every daily run of the watch list that is missing up to a date.
 
@@ -73,8 +82,9 @@ def watch_list_catch_up(
         new_days = Period(*map(watch_list.newly_old_day, (first_run, run_date + timedelta(days=1))))
         flows = materialize(watch_list.flows_in_reach(store.read(WATCH_LIST), flows, new_days))
     for day in missing:
-        new_day = watch_list.newly_old_day(day)
-        _publish(store, watch_list.roll_watch_list(store.read(WATCH_LIST), flows, new_day), day)
+        watched, new_day = store.read(WATCH_LIST), watch_list.newly_old_day(day)
+        rolled = watch_list.roll_watch_list(watched, flows, new_day, match_shard=match_shard)
+        _publish(store, rolled, day)
     return store.read(WATCH_LIST)
 
 
@@ -84,8 +94,9 @@ def last_run(store: ResultStore) -> date | None:
     return date.fromisoformat(noted) if noted else None
 
 
-def _seed(tables: Tables, store: ResultStore, period: Period) -> None:
-    seed = watch_list.seed_watch_list(*tables.several("ledger_flows", "wms_orders"), period)
+def _seed(tables: Tables, store: ResultStore, period: Period, live_only: bool = True) -> None:
+    sources = tables.several("ledger_flows", "wms_orders")
+    seed = watch_list.seed_watch_list(*sources, period, live_orders_only=live_only)
     _publish(store, seed, None)
 
 

@@ -30,8 +30,9 @@ def new_output_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and go on from a written copy, which outlives any executor.
 
-    Unlike a checkpoint, the Parquet copy can be read column by column and tells the
-    optimizer its true size. It is removed when the application ends.
+    Unlike a checkpoint, the Parquet copy can be read column by column and tells the optimizer
+    its true size: if it turns out small, a join broadcasts it and never shuffles the other
+    side. The copy is removed when the application ends.
     """
     spark = rows.sparkSession
     path = Folder(spark, shared_folder(spark)).temporary_child("ledgercheck-step")

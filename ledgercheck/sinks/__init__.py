@@ -1,5 +1,6 @@
 """Publication of results: Parquet tables, catalog tables and database tables."""
 
-from ledgercheck.sinks.store import ConcurrentWriteError, ResultStore, open_store
+from ledgercheck.sinks.manifest import ConcurrentWriteError
+from ledgercheck.sinks.store import ResultStore, open_store
 
 __all__ = ["ConcurrentWriteError", "ResultStore", "open_store"]

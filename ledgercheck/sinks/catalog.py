@@ -14,7 +14,7 @@ def register(store: ResultStore, table: str, by: str, name: str) -> None:
     spark = store.spark
     locations = store.locations(table)
     if any(len(folders) > 1 for folders in locations.values()):
-        raise ValueError(f"{table} was appended to; replace it with its own rows first")
+        raise ValueError(f"{table} has partitions in several folders; compact them first")
     if spark.catalog.tableExists(name):
         _check_owner(store, table, name)
     else:

@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder in place loses the old rows if the job then fails, cannot read
 the table it replaces, and leaves a date's stale rows behind when the new result is empty. So
-Spark writes each result to a new folder, and a small numbered manifest then says which
-folders make up each table::
+Spark writes each result to a new folder, and a manifest then says which folders make up each
+table::
 
     <output>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <output>/_manifests/<number>.json
@@ -13,9 +13,8 @@ Nothing that was published is ever changed or removed here.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -26,55 +25,53 @@ from pyspark.sql.types import StructType
 
 from ledgercheck.files import Folder
 from ledgercheck.scratch import new_output_folder
+from ledgercheck.sinks.manifest import Manifest
 from ledgercheck.sinks.revisions import as_revision, latest_revisions
 from ledgercheck.sources.schemas import SchemaError
 
-_TABLE = "table:"
-_NOTE = "note:"
+# The folders of a table, relative to the output location, by partition value as text.
+Parts = dict[str, list[str]]
+
 _UNDIVIDED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another run changed the same table first; this run's change was not published."""
-
-
 class ResultStore:
     """The tables and progress notes under one output location.
 
-    An instance sees them as they were when it last opened or changed the location.
+    An instance sees them as they were when it last opened or changed the location. Runs may
+    share a location; of two that change the same partition at once, the later one fails.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._version, self._published = self._latest_manifest(0)
-        self._staged: dict[str, Any] | None = None
+        self._manifest = Manifest(self.folder)
 
     def tables(self) -> list[str]:
-        return sorted(key.removeprefix(_TABLE) for key in self._entries() if key.startswith(_TABLE))
+        return sorted(self._manifest.section("table/"))
 
     def has(self, table: str) -> bool:
-        return _TABLE + table in self._entries()
+        return table in self.tables()
 
     def locations(self, table: str) -> dict[str, list[str]]:
         """The folders that hold a table now, by partition value as text."""
-        parts = self._table(table)["parts"]
+        parts = self._parts(table)
         return {value: [self.folder.path(name) for name in parts[value]] for value in sorted(parts)}
 
     def read(self, table: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later writes do not disturb the returned rows."""
-        entry = self._table(table)
-        parts = entry["parts"]
+        parts = self._parts(table)
         if partitions is not None:
-            parts = {value: parts[value] for value in parts.keys() & map(_partition_name, partitions)}
+            parts = {value: parts[value] for value in parts.keys() & _as_text(partitions)}
         rows = self._scan(table, parts)
-        return latest_revisions(rows, entry["key"]) if "key" in entry else rows
+        key = self._layout(table).get("key")
+        return latest_revisions(rows, key) if key else rows
 
     def replace(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Replace a whole table, optionally divided by a column. Returns the rows as stored."""
         written = self._write(table, rows, by)
-        self._set_table(table, rows.schema, by, written)
+        self._record(table, _layout_of(rows, by), dict.fromkeys(self._parts(table)) | written)
         return self._scan(table, written)
 
     def replace_partitions(
@@ -85,21 +82,20 @@ class ResultStore:
         A partition named in ``values`` is replaced even if it gets no rows. Without ``values``,
         the partitions that the rows fall into are replaced.
         """
-        rows, stored = self._fit(table, rows, by)
+        rows, layout = self._fit(table, rows, by)
         written = self._write(table, rows, by)
-        replaced = written.keys() if values is None else set(map(_partition_name, values))
+        replaced = written.keys() if values is None else _as_text(values)
         if strays := sorted(written.keys() - replaced):
             raise ValueError(f"{table}: rows with {by} {strays} are outside {sorted(replaced)}")
-        kept = {value: names for value, names in stored.items() if value not in replaced}
-        self._set_table(table, rows.schema, by, kept | written)
+        self._record(table, layout, dict.fromkeys(replaced) | written)
         return self._scan(table, written)
 
     def append(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add rows by column name, null where they lack one. Returns the new rows as stored."""
-        rows, stored = self._fit(table, rows, by)
-        written = self._write(table, rows, by)
-        grown = {value: stored.get(value, []) + names for value, names in written.items()}
-        self._set_table(table, rows.schema, by, stored | grown)
+        rows, layout = self._fit(table, rows, by)
+        stored, written = self._parts(table), self._write(table, rows, by)
+        grown = {value: stored.get(value, []) + written[value] for value in written}
+        self._record(table, layout, grown)
         return self._scan(table, written)
 
     def upsert(
@@ -108,122 +104,88 @@ class ResultStore:
         changes: DataFrame,
         key: Sequence[str],
         remove: str | None = None,
-        fold_after: int = 16,
+        compact_after: int = 16,
     ) -> None:
         """Insert or update rows by key; remove those marked in the boolean column ``remove``.
 
         Only the changes are written, one row per key at most; a read takes each key's latest.
-        Once ``fold_after`` revisions have piled up, they are rewritten as one.
+        Once ``compact_after`` revisions have piled up, they are rewritten as one.
         """
         with self.transaction():
-            revision = len(self.locations(table)[_UNDIVIDED]) if self.has(table) else 0
-            if revision >= fold_after:
+            revision = len(self._parts(table).get(_UNDIVIDED, []))
+            if revision >= compact_after:
                 self.replace(table, as_revision(self.read(table), 0))
                 revision = 1
             self.append(table, as_revision(changes, revision, remove))
-            self._staged[_TABLE + table]["key"] = list(key)
-
-    def note(self, name: str, default: Any = None) -> Any:
-        """A small JSON value that a job saved to remember how far it got."""
-        return self._entries().get(_NOTE + name, default)
+            self._record(table, self._layout(table) | {"key": list(key)}, {})
 
-    def set_note(self, name: str, value: Any) -> None:
-        with self.transaction():
-            self._staged[_NOTE + name] = value
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Publish all changes made in the block together, or none if the block raises."""
-        if self._staged is not None:
-            yield
-            return
-        self._staged = {}
-        try:
-            yield
-            if self._staged:
-                self._publish(self._staged)
-        finally:
-            self._staged = None
+    def compact(self, table: str, partitions: Iterable[Any]) -> None:
+        """Rewrite partitions that have grown by many appends, each as one folder."""
+        rows = self.read(table, partitions)
+        self.replace_partitions(table, rows, self._layout(table)["by"])
 
     def superseded(self, table: str) -> list[str]:
         """The folders of a table that it no longer uses, for a retention policy to expire.
 
         The list includes the folder of any write that is still running.
         """
-        by = self._table(table)["by"]
-        in_use = {path for paths in self.locations(table).values() for path in paths}
-        found = {
-            self.folder.path(name)
-            for write in self.folder.names(f"{table}/write=*")
-            for names in self._parts_of(f"{table}/{write}", by).values()
-            for name in names
-        }
-        return sorted(found - in_use)
-
-    def _entries(self) -> dict[str, Any]:
-        return self._published | (self._staged or {})
-
-    def _table(self, table: str) -> dict[str, Any]:
+        in_use = {name for names in self._parts(table).values() for name in names}
+        unused = []
+        for name in self.folder.names(f"{table}/write=*"):
+            write = f"{table}/{name}"
+            inside = {f"{write}/{part}" for part in self.folder.names(f"{write}/*=*")}
+            unused += inside - in_use if inside & in_use else {write} - in_use
+        return sorted(map(self.folder.path, unused))
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A small JSON value that a job saved to remember how far it got."""
+        return self._manifest.section("note/").get(name, default)
+
+    def set_note(self, name: str, value: Any) -> None:
+        self._manifest.update({f"note/{name}": value})
+
+    def transaction(self) -> AbstractContextManager[None]:
+        """Publish all changes made in a ``with`` block together, or none if the block raises."""
+        return self._manifest.transaction()
+
+    def _layout(self, table: str) -> dict[str, Any]:
         if not self.has(table):
             raise LookupError(f"no table {table} has been published in {self.folder.location}")
-        return self._entries()[_TABLE + table]
+        return self._manifest.section("table/")[table]
 
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._table(table)["schema"])
+    def _parts(self, table: str) -> Parts:
+        return self._manifest.section(f"part/{table}/")
 
-    def _set_table(self, table: str, schema: StructType, by: str | None, parts: dict) -> None:
-        with self.transaction():
-            self._staged[_TABLE + table] = {"schema": schema.jsonValue(), "by": by, "parts": parts}
+    def _record(self, table: str, layout: dict[str, Any], parts: dict[str, Any]) -> None:
+        entries = {f"part/{table}/{value}": names for value, names in parts.items()}
+        self._manifest.update({f"table/{table}": layout, **entries})
 
-    def _fit(self, table: str, rows: DataFrame, by: str | None) -> tuple[DataFrame, dict]:
-        """Rows in the layout of the table they are added to, and that table's parts."""
+    def _fit(self, table: str, rows: DataFrame, by: str | None) -> tuple[DataFrame, dict[str, Any]]:
+        """Rows in the layout of the table that they are added to, and that layout."""
         if not self.has(table):
-            return rows, {}
-        entry = self._table(table)
-        if entry["by"] != by:
-            raise SchemaError(f"{table} is divided by {entry['by']}, not by {by}")
-        return _by_name(table, rows, self._schema(table)), entry["parts"]
-
-    def _scan(self, table: str, parts: dict[str, list[str]]) -> DataFrame:
-        schema = self._schema(table)
-        paths = [self.folder.path(name) for names in parts.values() for name in names]
-        if not paths:
-            return _by_name(table, self.spark.range(0).select(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
-        return reader.parquet(*paths).select(*schema.names)
+            return rows, _layout_of(rows, by)
+        layout = self._layout(table)
+        if layout["by"] != by:
+            raise SchemaError(f"{table} is divided by {layout['by']}, not by {by}")
+        return _by_name(table, rows, StructType.fromJson(layout["schema"])), layout
 
-    def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, list[str]]:
+    def _write(self, table: str, rows: DataFrame, by: str | None) -> Parts:
         write = f"{table}/write=w{uuid4().hex}"
-        if by:
-            # Few files for a small partition, many tasks for a large one.
-            rows = rows.hint("rebalance", by)
-        rows.write.parquet(self.folder.path(write), partitionBy=by)
-        return self._parts_of(write, by)
-
-    def _parts_of(self, write: str, by: str | None) -> dict[str, list[str]]:
         if not by:
+            rows.write.parquet(self.folder.path(write))
             return {_UNDIVIDED: [write]}
+        # Rebalancing gives a small partition few files, and a large one many tasks.
+        rows.hint("rebalance", by).write.parquet(self.folder.path(write), partitionBy=by)
         names = self.folder.names(f"{write}/{by}=*")
         return {unquote(name.removeprefix(f"{by}=")): [f"{write}/{name}"] for name in names}
 
-    def _publish(self, changes: dict[str, Any]) -> None:
-        """Claim the next manifest number, moving on past runs that changed other tables."""
-        version, entries = self._version, self._published
-        while not self.folder.create_text(_manifest(version + 1), json.dumps(entries | changes)):
-            version, entries = self._latest_manifest(version + 1)
-            if clashes := [key for key in changes if entries.get(key) != self._published.get(key)]:
-                raise ConcurrentWriteError(f"another run has changed {', '.join(clashes)}")
-        self._version, self._published = version + 1, entries | changes
-
-    def _latest_manifest(self, known: int) -> tuple[int, dict[str, Any]]:
-        """Numbers have no gaps, so a galloping search finds the last without listing them all."""
-        version, step = known, 1
-        while step:
-            if self.folder.exists(_manifest(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version, json.loads(self.folder.read_text(_manifest(version))) if version else {}
+    def _scan(self, table: str, parts: Parts) -> DataFrame:
+        schema = StructType.fromJson(self._layout(table)["schema"])
+        paths = [self.folder.path(name) for names in parts.values() for name in names]
+        if not paths:
+            return _by_name(table, self.spark.range(0).select(), schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
+        return reader.parquet(*paths).select(*schema.names)
 
 
 def open_store(spark: SparkSession, output: str | None) -> ResultStore:
@@ -231,12 +193,12 @@ def open_store(spark: SparkSession, output: str | None) -> ResultStore:
     return ResultStore(spark, output or new_output_folder(spark))
 
 
-def _manifest(version: int) -> str:
-    return f"_manifests/{version:010}.json"
+def _layout_of(rows: DataFrame, by: str | None) -> dict[str, Any]:
+    return {"schema": rows.schema.toNullable().jsonValue(), "by": by}
 
 
-def _partition_name(value: Any) -> str:
-    return _NULL_PARTITION if value in (None, "") else str(value)
+def _as_text(partitions: Iterable[Any]) -> set[str]:
+    return {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
 
 
 def _by_name(table: str, rows: DataFrame, schema: StructType) -> DataFrame:

@@ -43,8 +43,8 @@ def read_exports(spark: SparkSession, location: str, table: str = "ledger_flows"
 
 
 def _layout(exports: Folder, month: str, table: str) -> _Layout | None:
-    first_lines = (exports.first_line(f"{month}/{name}") for name in exports.names(f"{month}/*.csv"))
-    header = next(filter(None, first_lines), None)
+    files = (f"{month}/{name}" for name in exports.names(f"{month}/*.csv"))
+    header = next(filter(None, map(exports.first_line, files)), None)
     if header is None:
         return None
     columns = tuple(name.lower() for name in next(csv.reader([header])))
@@ -56,9 +56,10 @@ def _layout(exports: Folder, month: str, table: str) -> _Layout | None:
 
 def _read(spark: SparkSession, folders: list[str], layout: _Layout, table: str) -> DataFrame:
     declared = {field.name: field.dataType for field in schema_of(table)}
+    fields = [StructField(name, declared.get(name, StringType())) for name in layout.columns]
     rows = spark.read.csv(
         folders,
-        StructType([StructField(name, declared.get(name, StringType())) for name in layout.columns]),
+        StructType(fields),
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
@@ -69,6 +70,6 @@ def _read(spark: SparkSession, folders: list[str], layout: _Layout, table: str)
         nullValue=uuid4().hex,
         pathGlobFilter="*.csv",
     )
-    absent = {name: F.lit(None).cast(declared[name]) for name in declared if name not in layout.columns}
+    absent = {name: F.lit(None).cast(declared[name]) for name in declared.keys() - layout.columns}
     shard = F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1)
     return rows.withColumns({**absent, "shard": shard}).select(*declared)

@@ -71,6 +71,15 @@ DECLARED = {
     "wms_labels": "entry_id bigint, kind string, code string, label string",
 }
 
+# The text columns and fields by which rows are matched or grouped.
+CODE_COLUMNS = frozenset(
+    """
+    account_code account_codes asro_code bb_refer_code cbl_refer_code create_currency_code
+    currency_code customer_code ft_code order_code order_number product_barcode receiving_code
+    reference_code reservation_number return_number tracking_no tracking_number types_of_fee
+    """.split()
+)
+
 
 class SchemaError(ValueError):
     """A table's columns are not the ones that a job relies on."""

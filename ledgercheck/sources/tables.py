@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgercheck.files import Folder
-from ledgercheck.sources.schemas import DECLARED, as_declared, check_schema, schema_of
+from ledgercheck.functions.text import normal_code
+from ledgercheck.sources.schemas import CODE_COLUMNS, DECLARED, as_declared, check_schema, schema_of
 
 
 class Tables(ABC):
@@ -26,7 +31,13 @@ class Tables(ABC):
         return self._opened[table]
 
     def several(self, *tables: str) -> list[DataFrame]:
-        return [self[table] for table in tables]
+        """Open tables side by side, since listing files and fetching schemas is mostly waiting."""
+        with ThreadPoolExecutor() as pool:
+            opening = [
+                pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), table)
+                for table in tables
+            ]
+        return [table.result() for table in opening]
 
     @abstractmethod
     def _open(self, table: str) -> DataFrame: ...
@@ -49,7 +60,8 @@ class FileTables(Tables):
         found = self.spark.read.load(path, self._format).schema
         divided = "shard" in found.names and self._folder.names(f"{name}/shard=*")
         check_schema(table, found, untyped=["shard"] if divided else [])
-        return self.spark.read.load(path, self._format, schema_of(table))
+        rows = self.spark.read.load(path, self._format, schema_of(table))
+        return as_declared(table, rows) if divided else rows
 
     def names(self) -> list[str]:
         """The declared tables that are present."""
@@ -72,6 +84,36 @@ class CatalogTables(Tables):
         return [table for table in DECLARED if table in present]
 
 
+class NormalizedTables(Tables):
+    """Other tables with their codes in upper case and without trailing spaces.
+
+    Jobs compare text exactly. Through this view they compare codes as a database with a
+    case-insensitive, space-padding collation does.
+    """
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables.spark)
+        self._tables = tables
+
+    def _open(self, table: str) -> DataFrame:
+        return self._tables[table].select(
+            *(_normalized(F.col(field.name), field).alias(field.name) for field in schema_of(table))
+        )
+
+
+def _normalized(value: Column, field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, ArrayType):
+        element = StructField(field.name, kind.elementType)
+        return F.transform(value, lambda item: _normalized(item, element))
+    if isinstance(kind, StructType):
+        for inner in kind:
+            if inner.name in CODE_COLUMNS:
+                value = value.withField(inner.name, normal_code(value[inner.name]))
+        return value
+    return normal_code(value) if field.name in CODE_COLUMNS else value
+
+
 Source = str | Tables
 
 

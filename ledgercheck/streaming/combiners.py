@@ -1,0 +1,42 @@
+"""Steps that thin out a stream's rows where they are read.
+
+Ahead of deduplication or a join, a stream gets neither a partial aggregate nor adaptive skew
+handling, so all rows of a hot key would go to one task. These steps reduce each Arrow batch to
+one row per key first. They hold no state and do not change any result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgercheck.functions.money import TOTAL
+
+
+def first_deliveries(flows: DataFrame, *columns: str) -> DataFrame:
+    """``flow_id`` and the given columns of each flow, once, however late a copy comes."""
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["flow_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    narrow = flows.select("flow_id", *columns)
+    return narrow.mapInArrow(drop_copies, narrow.schema).dropDuplicates(["flow_id"])
+
+
+def partial_sums(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Fewer rows that have the same total ``amount`` per key."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            sums = groups.aggregate([(amount, "sum")]).rename_columns({f"{amount}_sum": amount})
+            yield from sums.select(batch.schema.names).cast(batch.schema).to_batches()
+
+    narrow = rows.select(*keys, F.col(amount).cast(TOTAL))
+    return narrow.mapInArrow(add_up, narrow.schema)

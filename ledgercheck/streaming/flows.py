@@ -10,10 +10,12 @@ from ledgercheck import codes
 from ledgercheck.functions.money import TOTAL, balance_change, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.operators.duplicates import SAME_POSTING
-from ledgercheck.operators.entries import ACCOUNT, billed_fees, moves_money, posted_fees
+from ledgercheck.operators.entries import ACCOUNT, moves_money, posted_fees, valid_documents
 from ledgercheck.operators.joins import stack
+from ledgercheck.session import shuffle_partitions
 from ledgercheck.sinks import ResultStore
-from ledgercheck.streaming.runner import cached, start
+from ledgercheck.streaming.combiners import first_deliveries, partial_sums
+from ledgercheck.streaming.runner import start
 
 LANDED_FLOWS = "landed_flows"
 LIVE_BALANCES = "live_balances"
@@ -47,8 +49,9 @@ def track_balances(
     flows: DataFrame, store: ResultStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's balance, number of flows and latest time per currency."""
+    movements = flows.where(moves_money() & filled(*ACCOUNT))
     balances = (
-        _first_deliveries(flows.where(moves_money() & filled(*ACCOUNT)))
+        first_deliveries(movements, *ACCOUNT, "flow_type", "amount", "add_time")
         .groupBy(*ACCOUNT)
         .agg(
             total(balance_change()).alias("balance"),
@@ -68,7 +71,7 @@ def flag_duplicates(
 ) -> StreamingQuery:
     """Keep the postings that were made under more than one flow id."""
     postings = (
-        _first_deliveries(flows.where(filled("add_time")))
+        first_deliveries(flows.where(filled("add_time")), *SAME_POSTING)
         .groupBy(*SAME_POSTING)
         .agg(
             F.count("*").alias("repeat_cnt"),
@@ -91,7 +94,7 @@ def flag_debit_bursts(
         (F.col("flow_type") == codes.DEBIT) & filled(*ACCOUNT, "amount", "add_time")
     )
     hours = (
-        _first_deliveries(debits)
+        first_deliveries(debits, *ACCOUNT, "amount", "add_time")
         .groupBy(*ACCOUNT, F.window("add_time", "1 hour", "15 minutes").start.alias("window_start"))
         .agg(F.count("*").alias("debit_count"), total("amount").alias("debit_amount"))
     )
@@ -103,6 +106,20 @@ def flag_debit_bursts(
     return start(DEBIT_BURSTS, hours, store, upsert, every)
 
 
+def document_codes(documents: DataFrame) -> DataFrame:
+    """The code of each valid document, partitioned and sorted as a join by ``bb_id`` needs it.
+
+    Cached in this form, the table is not shuffled again for every batch of lines.
+    """
+    return (
+        valid_documents(documents)
+        .where(filled("bb_refer_code"))
+        .select("bb_id", F.col("bb_refer_code").alias("code"))
+        .repartition(shuffle_partitions(documents.sparkSession), "bb_id")
+        .sortWithinPartitions("bb_id")
+    )
+
+
 def track_mismatches(
     lines: DataFrame,
     flows: DataFrame,
@@ -112,12 +129,16 @@ def track_mismatches(
 ) -> StreamingQuery:
     """Keep the codes whose billed and posted totals differ, dropping those that catch up.
 
-    Lines and flows are streams; ``documents`` is a fixed table.
+    Lines and flows are streams; ``documents`` is the fixed result of ``document_codes``.
     """
     key = ["code", "currency"]
+    amounts = lines.where(filled("bb_id", "create_currency_code", "bi_amount")).select(
+        "bb_id", F.col("create_currency_code").alias("currency"), F.col("bi_amount").alias("billed")
+    )
+    billed = partial_sums(amounts, ["bb_id", "currency"], "billed").join(documents, "bb_id")
+    posted = first_deliveries(posted_fees(flows).where(filled("currency")), *key, "posted")
     totals = (
-        stack(billed_fees(documents, lines), _first_deliveries(posted_fees(flows)))
-        .where(filled(*key))
+        stack(billed, posted)
         .groupBy(*key)
         .agg(total("billed").alias("billed"), total("posted").alias("posted"))
         .withColumn("difference", (F.col("posted") - F.col("billed")).cast(TOTAL))
@@ -128,7 +149,3 @@ def track_mismatches(
         store.upsert(LIVE_MISMATCHES, changes, key, remove="agreed")
 
     return start(LIVE_MISMATCHES, totals, store, upsert, every)
-
-
-def _first_deliveries(flows: DataFrame) -> DataFrame:
-    return flows.dropDuplicates(["flow_id"])

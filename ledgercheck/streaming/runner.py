@@ -69,12 +69,12 @@ def start(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while it is used more than once."""
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while the block uses them more than once."""
     try:
-        yield batch.persist()
+        yield rows.persist()
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 @contextmanager

@@ -1,8 +1,10 @@
-"""Comparison of Spark results with DuckDB's, by column names, types and rows."""
+"""Looking at Spark results and plans, and comparing results with DuckDB's."""
 
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,11 @@ def duck(folder: str | Path):
     return connection
 
 
+def exact(folder: str | Path, statement: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def bag(rows) -> Counter:
     """Rows without their order, but with their repeats. Floats keep nine decimals."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -34,9 +41,7 @@ def bag(rows) -> Counter:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> int:
     """Returns the number of rows."""
-    with duck(folder) as connection:
-        described = connection.sql(f"DESCRIBE {statement}").fetchall()
-        expected = bag(connection.sql(statement).fetchall())
+    described, expected = exact(folder, f"DESCRIBE {statement}"), bag(exact(folder, statement))
     columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     found = bag(result)
@@ -45,3 +50,20 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
         f"missing: {list((expected - found).items())[:3]}"
     )
     return found.total()
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """The sorted values of a column without nulls."""
+    return sorted(row[0] for row in rows.select(name).collect())
+
+
+def plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    rows.collect()
+    return plan(rows).split("== Initial Plan ==")[0]
