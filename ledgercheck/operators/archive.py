@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.functions.money import credit, debit, total
+from ledgercheck.operators.joins import stack
 
 # Of an order's headers, the greatest in these columns is the current one.
 _HEADER_STATE = ("shard", "add_time", "charge_type", "business_type", "currency_code")
@@ -33,14 +34,20 @@ def landing_totals(flows: DataFrame) -> DataFrame:
 
 
 def flow_changes(archive: DataFrame, live: DataFrame) -> DataFrame:
-    """One row per flow that differs: its ``action``, and the ``old`` and ``new`` row."""
-    row = F.struct(*archive.columns)
+    """One row per flow that differs: its ``action``, and the ``old`` and ``new`` row.
+
+    Grouping by whole rows cancels the unchanged flows and their copies in a single shuffle.
+    """
+    row, is_live = F.struct(*archive.columns), F.col("is_live")
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        archive.select("flow_id", row.alias("old"))
-        .join(live.distinct().select("flow_id", row.alias("new")), "flow_id", "full")
-        .where(~old.eqNullSafe(new))
+        stack(archive.withColumn("is_live", F.lit(False)), live.withColumn("is_live", F.lit(True)))
+        .groupBy(*archive.columns)
+        .agg(F.max(is_live).alias("is_live"), (F.min(is_live) == F.max(is_live)).alias("one_sided"))
+        .where("one_sided")
+        .groupBy("flow_id")
+        .agg(F.max(F.when(~is_live, row)).alias("old"), F.max(F.when(is_live, row)).alias("new"))
         .select("flow_id", action.alias("action"), old, new)
     )
 

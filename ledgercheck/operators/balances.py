@@ -89,16 +89,18 @@ def reconcile_balances(
     A flow counts once for each open header that its order has in the flow's own month. A
     missing bill or current balance counts as 0; of several current balances each is checked.
     """
-    headers = open_header_counts(headers, period)
+    order = ["order_number", "shard"]
+    changes = (
+        flows.where(booked_in(period))
+        .groupBy(*order, *ACCOUNT, "customer_code")
+        .agg(total(balance_change()).alias("change"))
+    )
     movements = (
-        lookup(flows.where(booked_in(period)), headers, ["order_number", "shard"], "inner")
-        # A minimum over text needs a sort, so it waits until the flows have been summed.
-        .groupBy(*ACCOUNT, "customer_code")
-        .agg(total(times(balance_change(), F.col("header_count"))).alias("flow_amount"))
+        lookup(changes, open_header_counts(headers, period), order, "inner")
         .groupBy(*ACCOUNT)
         .agg(
             F.min("customer_code").alias("customer_code"),
-            total("flow_amount").alias("flow_amount"),
+            total(times(F.col("change"), F.col("header_count"))).alias("flow_amount"),
         )
     )
     billed = lookup(movements, latest_bills(balances), ACCOUNT, null_safe=True)

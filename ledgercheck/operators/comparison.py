@@ -108,15 +108,14 @@ def unreversed_estimates(documents: DataFrame, flows: DataFrame) -> DataFrame:
         .groupBy(F.col("bb_refer_code").alias("order_number"))
         .agg(F.min("bb_charge_time").alias("charge_time"))
     )
-    movements = flows.where(moves_money() & filled(*keys))
-    is_estimate = (F.col("add_time") < F.col("charge_time")).alias("is_estimate")
-    charged = lookup(movements, first_charges, "order_number", "inner")
+    movements = each_flow_once(flows.where(moves_money()), *keys, "flow_type", "amount", "add_time")
+    is_estimate = F.col("add_time") < F.col("charge_time")
     return (
-        each_flow_once(charged, *keys, "flow_type", "amount", is_estimate)
+        lookup(movements.where(filled(*keys)), first_charges, "order_number", "inner")
         .groupBy(*keys)
         .agg(
-            total(F.when(F.col("is_estimate"), debit())).alias("estimated"),
-            total(F.when(~F.col("is_estimate"), debit())).alias("actual"),
+            total(F.when(is_estimate, debit())).alias("estimated"),
+            total(F.when(~is_estimate, debit())).alias("actual"),
             total(credit()).alias("credited"),
         )
         .withColumn("refund_due", (F.col("estimated") - F.col("credited")).cast(TOTAL))

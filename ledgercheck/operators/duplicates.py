@@ -61,7 +61,8 @@ def duplicate_alert(findings: DataFrame, since: date) -> DataFrame:
 
 def retried_charges(flows: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Debits that repeat the same charge a little later, each with the time it follows."""
-    debits = flows.where((F.col("flow_type") == codes.DEBIT) & filled(*SAME_FEE, "add_time"))
+    attempt = [*SAME_FEE, "add_time"]
+    debits = flows.where((F.col("flow_type") == codes.DEBIT) & filled(*attempt))
     time = F.col("add_time")
     # A charge's times are compared in short slices, so even an endlessly retried one is spread
     # out. A time near the end of its slice is also shown to the next.
@@ -70,14 +71,14 @@ def retried_charges(flows: DataFrame, within: timedelta = timedelta(minutes=5))
     slices = F.sequence(own_slice, time_bucket(time + F.lit(within), width))
     in_slice = Window.partitionBy(*SAME_FEE, "slice").orderBy("add_time")
     retry_times = (
-        debits.select(*SAME_FEE, "add_time")
+        debits.select(*attempt)
         .distinct()
         .withColumn("slice", F.explode(slices))
         .withColumn("previous_time", F.lag(time).over(in_slice))
         .where((F.col("slice") == own_slice) & (time - F.col("previous_time") <= F.lit(within)))
     )
-    return each_flow_once(
-        lookup(debits, retry_times, [*SAME_FEE, "add_time"], "inner"),
+    return lookup(each_flow_once(debits, *attempt), retry_times, attempt, "inner").select(
+        "flow_id",
         "order_number",
         "types_of_fee",
         "currency_code",

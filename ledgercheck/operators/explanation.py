@@ -122,16 +122,16 @@ def _recent_flows(
         "account_code",
         null_safe=True,
     )
-    recent = (
-        lookup(flows.where(moves_money()), accounts, "account_code", "inner", null_safe=True)
-        .where(
-            booked
-            | _since_closing(time + F.lit(_CUTOFF_MARGIN))
-            | (time.isNull() & (F.col("shard") >= month_of("closed_at")))
-        )
-        .groupBy("flow_id", "shard", "account_code", "closed_at", *SAME_POSTING)
+    movements = (
+        flows.where(moves_money())
+        .groupBy("flow_id", "shard", "account_code", *SAME_POSTING)
         .agg(F.count("*").alias("copies"))
     )
+    recent = lookup(movements, accounts, "account_code", "inner", null_safe=True).where(
+        booked
+        | _since_closing(time + F.lit(_CUTOFF_MARGIN))
+        | (time.isNull() & (F.col("shard") >= month_of("closed_at")))
+    )
     header_counts = reconciliation.open_header_counts(headers, period)
     counted = F.when(booked, F.col("copies") * F.col("header_count"))
     return lookup(recent, header_counts, ["order_number", "shard"]).withColumns(

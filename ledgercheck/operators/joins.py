@@ -5,6 +5,8 @@ when both inputs come straight from the join's own shuffles, which is not so for
 was just aggregated on the join key. And it never splits the right side of a left, semi or
 anti join. The functions here give a join a shape in which neither limit applies.
 
+It goes by compressed size, so it hardly notices a mass of identical rows: combine copies first.
+
 Nothing is hinted for broadcast: Spark broadcasts a side when its measured size allows it.
 Where both sides have one row per key, a plain ``join`` is cheaper and just as safe.
 """

@@ -19,13 +19,11 @@ def flows_without_header(flows: DataFrame, headers: DataFrame) -> DataFrame:
     """
     keys = ["order_number", "shard", "currency_code"]
     shard = F.col("shard")
-    stray = (
-        lookup(flows.where(filled("order_number")), _header_months(headers), "order_number")
+    coded = each_flow_once(flows.where(filled("order_number")), *keys, net_charge().alias("net"))
+    return (
+        lookup(coded, _header_months(headers), "order_number")
         .where(F.col("months").isNull() | ~F.array_contains("months", shard))
         .withColumn("header_shard", F.coalesce(_last_before(shard), _first_from(shard)))
-    )
-    return (
-        each_flow_once(stray, *keys, "header_shard", net_charge().alias("net"))
         .groupBy(*keys, "header_shard")
         .agg(F.count("*").alias("flow_count"), total("net").alias("net_amount"))
         .select(*keys, "flow_count", "net_amount", "header_shard")

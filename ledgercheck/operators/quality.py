@@ -154,5 +154,8 @@ def flows_in_other_currency(flows: DataFrame, headers: DataFrame) -> DataFrame:
         .agg(F.min("currency_code").alias("header_currency"), F.max("currency_code").alias("last"))
         .where(F.col("header_currency") == F.col("last"))
     )
-    differing = lookup(flows, agreed, keys, "inner").where("currency_code <> header_currency")
-    return each_flow_once(differing, *keys, "currency_code", "header_currency", "amount")
+    return (
+        lookup(each_flow_once(flows, *keys, "currency_code", "amount"), agreed, keys, "inner")
+        .where(F.col("currency_code") != F.col("header_currency"))
+        .select("flow_id", *keys, "currency_code", "header_currency", "amount")
+    )

@@ -19,21 +19,23 @@ def tracking_number_suggestions(
     A listed number asks for exactly the entries that undoing one slip would give. So every
     joined row is a true match, and the work grows with the input plus the answer.
     """
-    known = returns.select(F.col("tracking_no").alias("tracking_number")).distinct()
-    unknown = (
-        checks.where(F.length("tracking_number") >= min_length)
-        .select("tracking_number")
-        .distinct()
-        .join(known, "tracking_number", "anti")
-    )
-    candidates = returns.where(F.length("tracking_no") >= min_length - 1)
+    known = returns.select(F.col("tracking_no").alias("tracking_number"))
+    listed = checks.where(F.length("tracking_number") >= min_length).select("tracking_number")
+    unknown = listed.distinct().join(known.distinct(), "tracking_number", "anti")
+    # A pasted block of text is not taken apart if the other side has nothing nearly as long.
+    asked = _corrections(unknown.where(F.length("tracking_number") <= _longest(known) + 1))
+    filed = _filed(returns.where(F.length("tracking_no") <= _longest(listed) + 1))
     return (
-        lookup(_filed(candidates), _corrections(unknown), ["blank", "rest"], "inner")
+        lookup(filed, asked, ["blank", "rest"], "inner")
         .select("tracking_number", "asro_code", "tracking_no", "slip")
         .distinct()
     )
 
 
+def _longest(numbers: DataFrame) -> Column:
+    return numbers.agg(F.max(F.length("tracking_number"))).scalar()
+
+
 def _filed(returns: DataFrame) -> DataFrame:
     number, blank = F.col("tracking_no"), F.col("blank")
     return (

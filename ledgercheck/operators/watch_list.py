@@ -49,11 +49,11 @@ def seed_watch_list(
 ) -> DataFrame:
     """The unsettled flows of a period, by default only of orders that are not deleted."""
     unsettled = flows.where(F.col("charge_type").isin(*charge_types) & period.contains("add_time"))
-    if live_orders_only:
-        live = orders.where(F.col("order_status") != codes.DELETED_ORDER)
-        live_codes = live.select(F.col("order_code").alias("order_number"))
-        unsettled = matching(unsettled, live_codes, "order_number")
-    return unsettled.select(*WATCH_COLUMNS).distinct()
+    watched = unsettled.select(*WATCH_COLUMNS).distinct()
+    if not live_orders_only:
+        return watched
+    live = orders.where(F.col("order_status") != codes.DELETED_ORDER)
+    return matching(watched, live.withColumnRenamed("order_code", "order_number"), "order_number")
 
 
 def roll_watch_list(
@@ -64,7 +64,7 @@ def roll_watch_list(
     An order is looked up in the ledger months of its watched times, or in all months if
     ``match_shard`` is off.
     """
-    open_flows = flows.where(F.col("charge_type") == codes.OPEN)
+    open_flows = _open_flows(flows)
     kept = matching(
         open_flows.where(F.col("add_time") < instant(new_day)),
         watched.withColumn("shard", month_of("add_time")),
@@ -80,8 +80,13 @@ def flows_in_reach(watched: DataFrame, flows: DataFrame, new_days: Period) -> Da
     Rolling over these instead of the ledger gives the same lists, so a backlog of many days
     does not search the ledger once per day.
     """
-    open_flows = flows.where(F.col("charge_type") == codes.OPEN).select(*WATCH_COLUMNS, "shard")
+    open_flows = _open_flows(flows)
     added = open_flows.where(new_days.contains("add_time"))
     older = open_flows.where(F.col("add_time") < instant(new_days.start))
     orders = watched.select("order_number").union(added.select("order_number"))
     return matching(older, orders, "order_number").unionByName(added)
+
+
+def _open_flows(flows: DataFrame) -> DataFrame:
+    is_open = F.col("charge_type") == codes.OPEN
+    return flows.where(is_open).select(*WATCH_COLUMNS, "shard").distinct()

@@ -47,8 +47,8 @@ def ledger_month_archive(
     The newest month still grows during a long first load, so it is loaded once more at the end.
     The archive appears in the catalog as ``name``, by default one made from its location.
     """
-    store = open_store(spark, output)
-    store.replace(ARCHIVE, open_tables(spark, source)["ledger_flows"].distinct(), by="shard")
+    flows, store = open_tables(spark, source)["ledger_flows"], open_store(spark, output)
+    store.replace(ARCHIVE, flows.distinct(), by="shard", sort_by="flow_id")
     if shards := store.locations(ARCHIVE):
         reload_month(store, open_tables(spark, source)["ledger_flows"], max(shards))
     name = name or f"{ARCHIVE}_{sha1(store.folder.location.encode()).hexdigest()[:8]}"

@@ -31,7 +31,7 @@ def ledger_flow_validation(
     clean, faulty = quality.validate_flows(open_tables(spark, source)["ledger_flows"])
     store = open_store(spark, output)
     with store.transaction():
-        store.replace(CLEAN_FLOWS, clean, by="shard")
+        store.replace(CLEAN_FLOWS, clean, by="shard", sort_by="flow_id")
         quarantine = store.replace(QUARANTINED_FLOWS, faulty)
     return quarantine.select("flow_id", "shard", "reasons", "copies")
 

@@ -68,10 +68,17 @@ class ResultStore:
         key = self._layout(table).get("key")
         return latest_revisions(rows, key) if key else rows
 
-    def replace(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Replace a whole table, optionally divided by a column. Returns the rows as stored."""
-        written = self._write(table, rows, by)
-        self._record(table, _layout_of(rows, by), dict.fromkeys(self._parts(table)) | written)
+    def replace(
+        self, table: str, rows: DataFrame, by: str | None = None, sort_by: str | None = None
+    ) -> DataFrame:
+        """Replace a whole table, optionally divided by a column. Returns the rows as stored.
+
+        With ``sort_by``, each file of this and of later writes holds one range of that column,
+        so that a filter on it can skip the other files.
+        """
+        layout = _layout_of(rows, by, sort_by)
+        written = self._write(table, rows, layout)
+        self._record(table, layout, dict.fromkeys(self._parts(table)) | written)
         return self._scan(table, written)
 
     def replace_partitions(
@@ -83,7 +90,7 @@ class ResultStore:
         the partitions that the rows fall into are replaced.
         """
         rows, layout = self._fit(table, rows, by)
-        written = self._write(table, rows, by)
+        written = self._write(table, rows, layout)
         replaced = written.keys() if values is None else _as_text(values)
         if strays := sorted(written.keys() - replaced):
             raise ValueError(f"{table}: rows with {by} {strays} are outside {sorted(replaced)}")
@@ -93,7 +100,7 @@ class ResultStore:
     def append(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add rows by column name, null where they lack one. Returns the new rows as stored."""
         rows, layout = self._fit(table, rows, by)
-        stored, written = self._parts(table), self._write(table, rows, by)
+        stored, written = self._parts(table), self._write(table, rows, layout)
         grown = {value: stored.get(value, []) + written[value] for value in written}
         self._record(table, layout, grown)
         return self._scan(table, written)
@@ -169,13 +176,17 @@ class ResultStore:
             raise SchemaError(f"{table} is divided by {layout['by']}, not by {by}")
         return _by_name(table, rows, StructType.fromJson(layout["schema"])), layout
 
-    def _write(self, table: str, rows: DataFrame, by: str | None) -> Parts:
+    def _write(self, table: str, rows: DataFrame, layout: dict[str, Any]) -> Parts:
+        by, sort_by = layout["by"], layout["sort_by"]
+        # Either way, a small partition gets few files and a large one many tasks.
+        if sort_by:
+            rows = rows.orderBy(*filter(None, [by, sort_by]))
+        elif by:
+            rows = rows.hint("rebalance", by)
         write = f"{table}/write=w{uuid4().hex}"
+        rows.write.parquet(self.folder.path(write), partitionBy=by)
         if not by:
-            rows.write.parquet(self.folder.path(write))
             return {_UNDIVIDED: [write]}
-        # Rebalancing gives a small partition few files, and a large one many tasks.
-        rows.hint("rebalance", by).write.parquet(self.folder.path(write), partitionBy=by)
         names = self.folder.names(f"{write}/{by}=*")
         return {unquote(name.removeprefix(f"{by}=")): [f"{write}/{name}"] for name in names}
 
@@ -193,8 +204,8 @@ def open_store(spark: SparkSession, output: str | None) -> ResultStore:
     return ResultStore(spark, output or new_output_folder(spark))
 
 
-def _layout_of(rows: DataFrame, by: str | None) -> dict[str, Any]:
-    return {"schema": rows.schema.toNullable().jsonValue(), "by": by}
+def _layout_of(rows: DataFrame, by: str | None, sort_by: str | None = None) -> dict[str, Any]:
+    return {"schema": rows.schema.toNullable().jsonValue(), "by": by, "sort_by": sort_by}
 
 
 def _as_text(partitions: Iterable[Any]) -> set[str]:

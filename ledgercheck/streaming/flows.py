@@ -12,10 +12,9 @@ from ledgercheck.functions.nulls import filled
 from ledgercheck.operators.duplicates import SAME_POSTING
 from ledgercheck.operators.entries import ACCOUNT, moves_money, posted_fees, valid_documents
 from ledgercheck.operators.joins import stack
-from ledgercheck.session import shuffle_partitions
 from ledgercheck.sinks import ResultStore
 from ledgercheck.streaming.combiners import first_deliveries, partial_sums
-from ledgercheck.streaming.runner import start
+from ledgercheck.streaming.runner import start, state_partitions
 
 LANDED_FLOWS = "landed_flows"
 LIVE_BALANCES = "live_balances"
@@ -32,15 +31,13 @@ def ingest(flows: DataFrame, store: ResultStore, every: str | None = None) -> St
     """
 
     def append_new(batch: DataFrame) -> None:
-        fresh = batch.distinct()
-        if store.has(LANDED_FLOWS):
-            reach = batch.agg(F.collect_set("shard"), F.min("flow_id"), F.max("flow_id"))
-            shards, first_id, last_id = reach.first()
-            landed = store.read(LANDED_FLOWS, shards)
-            fresh = fresh.join(
-                landed.where(F.col("flow_id").between(first_id, last_id)), "flow_id", "anti"
-            )
-        store.append(LANDED_FLOWS, fresh, by="shard")
+        if not store.has(LANDED_FLOWS):
+            store.replace(LANDED_FLOWS, batch.distinct(), by="shard", sort_by="flow_id")
+            return
+        reach = batch.agg(F.collect_set("shard"), F.min("flow_id"), F.max("flow_id"))
+        shards, first_id, last_id = reach.first()
+        landed = store.read(LANDED_FLOWS, shards).where(F.col("flow_id").between(first_id, last_id))
+        store.append(LANDED_FLOWS, batch.distinct().join(landed, "flow_id", "anti"), by="shard")
 
     return start(LANDED_FLOWS, flows, store, append_new, every)
 
@@ -115,7 +112,7 @@ def document_codes(documents: DataFrame) -> DataFrame:
         valid_documents(documents)
         .where(filled("bb_refer_code"))
         .select("bb_id", F.col("bb_refer_code").alias("code"))
-        .repartition(shuffle_partitions(documents.sparkSession), "bb_id")
+        .repartition(state_partitions(documents.sparkSession), "bb_id")
         .sortWithinPartitions("bb_id")
     )
 

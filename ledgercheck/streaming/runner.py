@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgercheck.session import on_one_machine, shuffle_partitions
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sources.schemas import schema_of
 
@@ -17,6 +20,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_arrivals(
@@ -55,7 +59,7 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction():
-            apply(batch)
+            apply(_in_session(store.spark, batch))
             store.set_note(progress, number)
 
     writer = (
@@ -64,7 +68,7 @@ def start(
         .foreachBatch(apply_once)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(updates.sparkSession):
+    with _stream_settings(updates.sparkSession):
         return writer.start()
 
 
@@ -77,14 +81,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a stream that starts in the block, unless the session has chosen."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def state_partitions(spark: SparkSession) -> int:
+    """Nothing merges a stream's small partitions, so one machine gets no more than it has cores."""
+    context, configured = spark.sparkContext, shuffle_partitions(spark)
+    return min(configured, context.defaultParallelism) if on_one_machine(spark) else configured
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Take a batch out of its stream's session, where adaptive skew handling is switched off."""
+    view = f"batch_{uuid4().hex}"
+    batch.createGlobalTempView(view)
     try:
-        yield
+        return spark.table(f"global_temp.{view}")
     finally:
-        for key in unset:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the session for a stream that starts in the block and so takes a copy of it."""
+    with _STARTING:
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = state_partitions(spark)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        _configure(spark, settings)
+        try:
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | int | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

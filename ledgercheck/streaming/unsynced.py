@@ -85,10 +85,9 @@ def _settle(store: ResultStore, charges: DataFrame, spans: DataFrame, now: datet
         .agg((F.count_if(in_window) > 0).alias("synced"))
     )
     synced, alerted, due = F.col("synced"), F.col("alerted"), F.col("deadline") < instant(now)
-    with cached(judged):
-        store.replace(PENDING_DOCUMENTS, judged.where(~synced & ~alerted & ~due).select(*_CHARGE))
-        changes = judged.where((alerted & synced) | (~alerted & ~synced & due))
-        store.upsert(OVERDUE_DOCUMENTS, changes.drop("alerted"), ["bb_id"], remove="synced")
+    store.replace(PENDING_DOCUMENTS, judged.where(~alerted & ~due & ~synced).select(*_CHARGE))
+    changes = judged.where((alerted & synced) | (~alerted & due & ~synced))
+    store.upsert(OVERDUE_DOCUMENTS, changes.drop("alerted"), ["bb_id"], remove="synced")
 
 
 def _span(time: Column) -> Column:
