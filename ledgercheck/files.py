@@ -12,10 +12,11 @@ class Folder:
     """A folder on any of the session's file systems. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._jvm = spark._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        root = self._path_class(str(location))
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._fs.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -32,12 +33,6 @@ class Folder:
         with closing(self._fs.open(self._hadoop_path(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
-    def first_line(self, name: str) -> str:
-        """A text file up to its first line feed, without any byte order mark."""
-        stream = self._fs.open(self._hadoop_path(name))
-        with closing(self._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\n")) as lines:
-            return lines.next().removeprefix("\N{BYTE ORDER MARK}") if lines.hasNext() else ""
-
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole. If the name is taken, leave it alone and return False."""
         draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")

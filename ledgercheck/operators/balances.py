@@ -15,6 +15,10 @@ from ledgercheck.operators.running import sum_before
 from ledgercheck.scratch import materialize
 
 
+def current_balances(balances: DataFrame) -> DataFrame:
+    return balances.where(F.col("kind") == codes.CURRENT_BALANCE)
+
+
 def latest_bills(balances: DataFrame) -> DataFrame:
     """The end balance, per currency, on each account's newest approved bill.
 
@@ -43,7 +47,7 @@ def last_closings(balances: DataFrame) -> DataFrame:
 def conflicting_records(balances: DataFrame) -> DataFrame:
     """Accounts with several different current balances, or approved balances for one period."""
     stated = stack(
-        _current_balances(balances).drop("period_end"),
+        current_balances(balances).drop("period_end"),
         _approved_bills(balances).where(filled("period_end")),
     )
     return (
@@ -104,7 +108,7 @@ def reconcile_balances(
         )
     )
     billed = lookup(movements, latest_bills(balances), ACCOUNT, null_safe=True)
-    current = _current_balances(balances).select(*ACCOUNT, "balance")
+    current = current_balances(balances).select(*ACCOUNT, "balance")
     balance, end_balance = or_zero("balance"), or_zero("end_balance")
     return (
         fan_out(billed, current, ACCOUNT, null_safe=True)
@@ -127,7 +131,7 @@ def idle_account_differences(flows: DataFrame, balances: DataFrame, period: Peri
     accounts = (
         stack(
             latest_bills(balances),
-            _current_balances(balances).select(*ACCOUNT, "balance"),
+            current_balances(balances).select(*ACCOUNT, "balance"),
             flows.where(period.contains("add_time")).select(*ACCOUNT, F.lit(True).alias("moved")),
         )
         .groupBy(*ACCOUNT)
@@ -200,7 +204,3 @@ def _approved_bills(balances: DataFrame) -> DataFrame:
         & (F.col("examine_status") == codes.APPROVED)
         & filled("bill_id")
     )
-
-
-def _current_balances(balances: DataFrame) -> DataFrame:
-    return balances.where(F.col("kind") == codes.CURRENT_BALANCE)

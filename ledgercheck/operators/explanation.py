@@ -15,12 +15,13 @@ For the rest, the smallest set of suspects that adds up to it exactly is sought:
 ``double_posting``    a second posting of the same charge, which the balance may not have felt
 ``undated``           a flow without a time
 ``other_currency``    a flow whose currency is missing or misspelled
-``not_posted``        a billed fee that the ledger lacks, or holds with another amount
+``not_posted``        a billed fee that the account lacks, or holds with another amount
 ``cutoff``            a flow within a day of either end, which may belong on the other side
 
 Any one or two suspects are tried, and all suspects of any combination of causes. With more
 freedom than that, some set would fit nearly every amount by chance. What no such set covers is
-reported as ``unexplained``, so an account's effects always add up to its difference.
+reported as ``no_balance`` if the account has no current balance, and else as ``unexplained``.
+So an account's effects always add up to its difference.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.functions.money import TOTAL, balance_change, or_zero, times, total
+from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import Period, instant, month_of
 from ledgercheck.functions.text import normal_code
 from ledgercheck.operators import balances as reconciliation
@@ -93,13 +95,11 @@ def explain_differences(
     chosen = _per_account(suspects, solutions, "inner").where(
         F.array_contains("items", F.col("item")) | F.array_contains("causes", F.col("cause"))
     )
-    unexplained = _per_account(open_cases, solutions, "anti").withColumns(
-        {"cause": F.lit("unexplained"), "effect": F.col("rest")}
-    )
-    certain = ~F.col("cause").isin(*SUSPECT_CAUSES, "unexplained")
-    return stack(_per_account(facts, cases, "inner"), chosen, unexplained).select(
-        *ACCOUNT, "dif_amount", *_ITEM, certain.alias("certain")
-    )
+    unsolved = _remainders(_per_account(open_cases, solutions, "anti"), balances)
+    return stack(
+        _per_account(facts, cases, "inner").withColumn("certain", F.lit(True)),
+        stack(chosen, unsolved).withColumn("certain", F.lit(False)),
+    ).select(*ACCOUNT, "dif_amount", *_ITEM, "certain")
 
 
 def _per_account(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -186,36 +186,47 @@ def _suspect_flows(recent: DataFrame, open_cases: DataFrame, period: Period) ->
 def _unposted_fees(
     recent: DataFrame, flows: DataFrame, documents: DataFrame, lines: DataFrame, period: Period
 ) -> DataFrame:
-    """Billed minus posted per fee, under the account that mostly pays for the fee's customer."""
-    payer = ["customer_code", "currency"]
-    fee = [*payer, "code", "fee"]
-    usual_accounts = (
-        recent.withColumnRenamed("currency_code", "currency")
-        .groupBy(*payer, "account_code", "closed_at")
-        .count()
-        .groupBy(*payer)
-        .agg(F.max(F.struct("count", "account_code", "closed_at")).alias("usual"))
-        .select(*payer, "usual.account_code", "usual.closed_at")
-    )
+    """Billed minus posted per fee, under the account that pays for its code or its customer."""
+    fee = ["customer_code", "currency", "code", "fee"]
+    posted = each_flow_once(posted_fees(flows.where(filled("account_code"))), *fee, "posted")
     gaps = (
-        stack(billed_fees(documents, lines), each_flow_once(posted_fees(flows), *fee, "posted"))
+        stack(billed_fees(documents, lines), posted)
         .groupBy(*fee)
-        .agg((total("billed") - total("posted")).alias("gap"), F.max("charge_time").alias("time"))
+        .agg(total("billed") - total("posted"), F.max("charge_time"))
+        .toDF("customer_code", "currency_code", "order_number", "types_of_fee", "gap", "time")
         .where((F.col("gap") != 0) & (F.col("time") < instant(period.end)))
     )
+    gaps = _with_usual_payer(gaps, recent, ["order_number"], "code_payer")
+    gaps = _with_usual_payer(gaps, recent, ["customer_code", "currency_code"], "customer_payer")
     return (
-        lookup(gaps, usual_accounts, payer, "inner")
-        .where(_since_closing(F.col("time")))
-        .groupBy(
-            "account_code",
-            F.col("currency").alias("currency_code"),
-            F.col("code").alias("order_number"),
-            F.col("fee").alias("types_of_fee"),
-        )
+        gaps.withColumn("payer", F.coalesce("code_payer", "customer_payer"))
+        .select("*", "payer.*")
+        .where(filled("account_code") & _since_closing(F.col("time")))
+        .groupBy(*ACCOUNT, "order_number", "types_of_fee")
         .agg(F.lit("not_posted").alias("cause"), total("gap").alias("effect"))
     )
 
 
+def _with_usual_payer(rows: DataFrame, recent: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the account that most of the recent flows with a row's keys belong to."""
+    payers = (
+        recent.where(filled("account_code"))
+        .groupBy(*keys, "account_code", "closed_at")
+        .count()
+        .groupBy(*keys)
+        .agg(F.max(F.struct("count", "account_code", "closed_at")).alias(name))
+    )
+    return lookup(rows, payers, keys)
+
+
+def _remainders(unsolved: DataFrame, balances: DataFrame) -> DataFrame:
+    stated = reconciliation.current_balances(balances).groupBy(*ACCOUNT)
+    cause = F.when(F.col("balances") > 0, "unexplained").otherwise("no_balance")
+    return _per_account(unsolved, stated.agg(F.count("balance").alias("balances"))).withColumns(
+        {"cause": cause, "effect": F.col("rest")}
+    )
+
+
 def _smallest_sets(suspects: DataFrame) -> DataFrame:
     """Per account, the single ``items`` or the whole ``causes`` that add up to its rest."""
     return (

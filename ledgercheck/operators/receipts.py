@@ -105,8 +105,7 @@ def allocate_shared_fees(receipts: DataFrame, documents: DataFrame, lines: DataF
     """
     charges = _charges(valid_documents(documents)).where("by_reservation")
     totals = (
-        lines.where(filled("bi_amount", "create_currency_code"))
-        .join(charges, "bb_id")
+        lookup(lines.where(filled("bi_amount", "create_currency_code")), charges, "bb_id", "inner")
         .groupBy("bb_id", "reference_code", "create_currency_code")
         .agg(total("bi_amount").alias("total"))
     )

@@ -23,6 +23,7 @@ ARCHIVE_CHANGES = "ledger_archive_changes"
 IMPORTED_FLOWS = "imported_flows"
 CURRENT_ORDERS = "current_ledger_orders"
 
+_ARCHIVE_NAME = "ledger_archive/catalog_name"
 _MERGED_DELIVERIES = "current_ledger_orders/deliveries"
 
 
@@ -53,6 +54,7 @@ def ledger_month_archive(
         reload_month(store, open_tables(spark, source)["ledger_flows"], max(shards))
     name = name or f"{ARCHIVE}_{sha1(store.folder.location.encode()).hexdigest()[:8]}"
     catalog.register(store, ARCHIVE, "shard", name)
+    store.set_note(_ARCHIVE_NAME, name)
     return archive.control_totals(spark.table(name))
 
 
@@ -78,7 +80,8 @@ def refresh_archive(store: ResultStore, live: DataFrame, months_per_step: int =
     """
     changes = materialize(archive.flow_changes(store.read(ARCHIVE), live))
     touched = changes.select(F.explode(F.array_compact(F.array("old.shard", "new.shard"))))
-    for shards in batched(_distinct_values(touched), months_per_step):
+    months = sorted(shard for (shard,) in touched.distinct().collect())
+    for shards in batched(months, months_per_step):
         outgoing = changes.where(F.col("old.shard").isin(*shards))
         incoming = changes.where(F.col("new.shard").isin(*shards)).select("new.*")
         kept = store.read(ARCHIVE, shards).join(outgoing, "flow_id", "anti")
@@ -86,6 +89,8 @@ def refresh_archive(store: ResultStore, live: DataFrame, months_per_step: int =
         with store.transaction():
             store.replace_partitions(ARCHIVE, stack(kept, incoming), "shard", shards)
             store.append(ARCHIVE_CHANGES, log)
+    if name := store.note(_ARCHIVE_NAME):
+        catalog.register(store, ARCHIVE, "shard", name)
     return archive.change_log(changes)
 
 
@@ -131,7 +136,3 @@ def merge_headers(store: ResultStore, headers: DataFrame) -> None:
     if store.has(CURRENT_ORDERS):
         delivered = archive.changed_orders(store.read(CURRENT_ORDERS), delivered)
     store.upsert(CURRENT_ORDERS, delivered, ["order_number"])
-
-
-def _distinct_values(months: DataFrame) -> list[str]:
-    return sorted(row[0] for row in months.distinct().collect())

@@ -1,8 +1,8 @@
 """Jobs that bring a stream up to date with the stored tables and return its live table.
 
 The tables are replayed in ``deliveries`` parts, and the stream is stopped and restarted
-between them. With ``then_every``, such as "1 minute", the job does not return but goes on with
-the files that arrive in ``<output>/landing/<table>``.
+between them. With ``then_every``, such as "1 minute", the job then goes on, until its stream is
+stopped, with the files that arrive in ``<output>/landing/<table>``.
 """
 
 from __future__ import annotations

@@ -35,15 +35,15 @@ class Manifest:
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's updates as one version, or not at all if the block raises."""
-        if self._staged is not None:
-            yield
-            return
-        self._staged = {}
+        outer, self._staged = self._staged, dict(self._staged or {})
         try:
             yield
-            self._publish(self._staged)
+            if outer is None:
+                self._publish(self._staged)
+            else:
+                outer.update(self._staged)
         finally:
-            self._staged = None
+            self._staged = outer
 
     def _publish(self, changes: dict[str, Any]) -> None:
         """Claim the next number, moving on past the versions of runs that changed other things."""

@@ -90,8 +90,9 @@ class ResultStore:
         the partitions that the rows fall into are replaced.
         """
         rows, layout = self._fit(table, rows, by)
-        written = self._write(table, rows, layout)
-        replaced = written.keys() if values is None else _as_text(values)
+        named = None if values is None else _as_text(values)
+        written = self._write(table, rows, layout, one_partition=len(named or ()) == 1)
+        replaced = written.keys() if named is None else named
         if strays := sorted(written.keys() - replaced):
             raise ValueError(f"{table}: rows with {by} {strays} are outside {sorted(replaced)}")
         self._record(table, layout, dict.fromkeys(replaced) | written)
@@ -176,13 +177,15 @@ class ResultStore:
             raise SchemaError(f"{table} is divided by {layout['by']}, not by {by}")
         return _by_name(table, rows, StructType.fromJson(layout["schema"])), layout
 
-    def _write(self, table: str, rows: DataFrame, layout: dict[str, Any]) -> Parts:
+    def _write(
+        self, table: str, rows: DataFrame, layout: dict[str, Any], one_partition: bool = False
+    ) -> Parts:
         by, sort_by = layout["by"], layout["sort_by"]
         # Either way, a small partition gets few files and a large one many tasks.
         if sort_by:
             rows = rows.orderBy(*filter(None, [by, sort_by]))
         elif by:
-            rows = rows.hint("rebalance", by)
+            rows = rows.hint("rebalance") if one_partition else rows.hint("rebalance", by)
         write = f"{table}/write=w{uuid4().hex}"
         rows.write.parquet(self.folder.path(write), partitionBy=by)
         if not by:

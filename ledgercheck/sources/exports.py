@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,57 +19,61 @@ _MONTH_FOLDER = "*" + "[0-9]" * 6
 _SHARD_IN_PATH = r"([0-9]{6})/[^/]*$"
 
 
-@dataclass(frozen=True)
-class _Layout:
-    columns: tuple[str, ...]
-    line_end: str
-
-
 def read_exports(spark: SparkSession, location: str, table: str = "ledger_flows") -> DataFrame:
     """Read every subfolder of CSV files whose name ends in ``yyyyMM`` as that ledger month.
 
-    Columns are recognised by their header, in any case and order; one that a month lacks is
-    null. The files of a month must share their header. A file that does not, or a malformed
-    record, fails the read with the file's name. An empty field is null and ``""`` is empty text.
+    Columns are recognised by their header, in any case and order; one that a file lacks is
+    null. An empty field is null and ``""`` is empty text. A file without a header, or with a
+    malformed record, fails the read with the file's name.
     """
     exports = Folder(spark, location)
-    months = defaultdict(list)
-    for month in exports.names(_MONTH_FOLDER):
-        if layout := _layout(exports, month, table):
-            months[layout].append(exports.path(month))
-    if not months:
+    months = [exports.path(name) for name in exports.names(_MONTH_FOLDER)]
+    layouts = months and _files_by_header(spark, months, key=schema_of(table).names[0])
+    if not layouts:
         raise FileNotFoundError(f"no monthly folder of CSV files in {location}")
-    return stack(*(_read(spark, paths, layout, table) for layout, paths in months.items()))
+    return stack(*(_read(spark, files, header, table) for header, files in layouts.items()))
 
 
-def _layout(exports: Folder, month: str, table: str) -> _Layout | None:
-    files = (f"{month}/{name}" for name in exports.names(f"{month}/*.csv"))
-    header = next(filter(None, map(exports.first_line, files)), None)
-    if header is None:
-        return None
-    columns = tuple(name.lower() for name in next(csv.reader([header])))
-    key = schema_of(table).names[0]
-    if key not in columns or len(set(columns)) < len(columns):
-        raise SchemaError(f"{month}: the header must name {key}, and no column twice: {header}")
-    return _Layout(columns, "\r\n" if header.endswith("\r") else "\n")
+def _files_by_header(spark: SparkSession, folders: list[str], key: str) -> dict[str, list[str]]:
+    """The files that are not empty, by their first line. Only their first splits are read."""
+    line = F.col("value")
+    first_lines = (
+        spark.read.text(folders, lineSep="\n")
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(
+            "_metadata.file_path",
+            F.when(F.lower(line).contains(key), line).alias("header"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        .groupBy("file_path", "header")
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", "position"))
+    )
+    files = defaultdict(list)
+    for path, header in first_lines.collect():
+        if header is None:
+            raise SchemaError(f"{path}: the first line must name {key}")
+        files[header].append(unquote(path))
+    return files
 
 
-def _read(spark: SparkSession, folders: list[str], layout: _Layout, table: str) -> DataFrame:
+def _read(spark: SparkSession, files: list[str], header: str, table: str) -> DataFrame:
+    columns = [name.lower() for name in next(csv.reader([header]))]
+    if len(set(columns)) < len(columns):
+        raise SchemaError(f"{files[0]}: the header names a column twice")
     declared = {field.name: field.dataType for field in schema_of(table)}
-    fields = [StructField(name, declared.get(name, StringType())) for name in layout.columns]
     rows = spark.read.csv(
-        folders,
-        StructType(fields),
+        files,
+        StructType([StructField(name, declared.get(name, StringType())) for name in columns]),
         header=True,
-        enforceSchema=False,
         mode="FAILFAST",
         multiLine=True,
         escape='"',
-        lineSep=layout.line_end,
+        lineSep="\r\n" if header.endswith("\r") else "\n",
         # By default, quoted empty text would be taken for null as well.
         nullValue=uuid4().hex,
-        pathGlobFilter="*.csv",
     )
-    absent = {name: F.lit(None).cast(declared[name]) for name in declared.keys() - layout.columns}
+    absent = {name: F.lit(None).cast(declared[name]) for name in declared.keys() - columns}
     shard = F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1)
     return rows.withColumns({**absent, "shard": shard}).select(*declared)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgercheck.files import Folder
 from ledgercheck.functions.text import normal_code
+from ledgercheck.session import side_by_side
 from ledgercheck.sources.schemas import CODE_COLUMNS, DECLARED, as_declared, check_schema, schema_of
 
 
@@ -31,13 +30,7 @@ class Tables(ABC):
         return self._opened[table]
 
     def several(self, *tables: str) -> list[DataFrame]:
-        """Open tables side by side, since listing files and fetching schemas is mostly waiting."""
-        with ThreadPoolExecutor() as pool:
-            opening = [
-                pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), table)
-                for table in tables
-            ]
-        return [table.result() for table in opening]
+        return side_by_side(self.spark, self.__getitem__, tables)
 
     @abstractmethod
     def _open(self, table: str) -> DataFrame: ...

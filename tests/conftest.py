@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.sql.shuffle.partitions": "8",
+        # A join that would pair all rows with all is an error.
+        "spark.sql.crossJoin.enabled": "false",
         # Clocks change at midnight in this zone. No result may depend on that.
         "spark.sql.session.timeZone": "America/Asuncion",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -30,6 +30,7 @@ CASES = {
         [("other_currency", -4), ("other_currency", 4), ("undated", 1), ("undated", 2)],
     ),
     "lost fee": ([], 87, [("not_posted", 3)]),
+    "without balance": ([], None, [("no_balance", 90)]),
     "partly explained": ([flow(1, 5)] * 2, 84, [("doubled", -5), ("unexplained", 1)]),
 }
 

@@ -25,7 +25,7 @@ def comparisons(request, spark, extract, messy, empty):
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

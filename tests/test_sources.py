@@ -1,3 +1,4 @@
+import gzip
 import re
 from datetime import date
 
@@ -94,13 +95,19 @@ class TestMonthlyExports:
             (2, "202002", None, at("2020-02-03 04:05:06.000007")),
         ]
 
+    def test_the_files_of_one_month_may_differ_and_be_compressed(self, spark, tmp_path, export):
+        export("ledger 202001/a.csv", 'flow_id,order_number\n1,"two lines\nflow_id"\n')
+        (tmp_path / "ledger 202001/b.csv.gz").write_bytes(gzip.compress(b"FLOW_TYPE,flow_id\n0,2"))
+        flows = read_exports(spark, tmp_path).select("flow_id", "flow_type")
+        assert dict(flows.collect()) == {1: None, 2: 0}
+
     def test_text_survives_unchanged(self, spark, tmp_path, export):
         export("202001/a.csv", 'flow_id,order_number\n1,\n2,""\n3, k \n4,"a,""b""\r\n\\单"\n')
         flows = read_exports(spark, tmp_path).select("flow_id", "order_number")
         assert dict(flows.collect()) == {1: None, 2: "", 3: " k ", 4: 'a,"b"\r\n\\单'}
 
     # The records are broken on purpose.
-    @pytest.mark.parametrize("text", ["flow_id,amount\n2,x", "flow_id,amount\n2", "amount,flow_id"])
+    @pytest.mark.parametrize("text", ["flow_id,amount\n2,x", "flow_id,amount\n2", "2,1"])
     def test_a_malformed_file_is_named(self, spark, tmp_path, export, text):
         export("202001/a.csv", "flow_id,amount\n1,1\n")
         export("202001/broken.csv", text)

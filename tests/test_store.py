@@ -47,6 +47,24 @@ def test_a_transaction_publishes_all_or_nothing(spark, store, rows, output):
         assert (view.tables(), view.note("done")) == ([], None)
 
 
+def test_a_failed_inner_transaction_is_undone_alone(spark, store, output):
+    with store.transaction():
+        store.set_note("outer", True)
+        with pytest.raises(KeyboardInterrupt), store.transaction():
+            store.set_note("inner", True)
+            raise KeyboardInterrupt
+    reopened = ResultStore(spark, output)
+    assert (reopened.note("outer"), reopened.note("inner")) == (True, None)
+
+
+def test_the_files_of_a_sorted_table_hold_separate_ranges(spark, store, many_partitions):
+    shuffled = spark.range(1000).selectExpr("'a' AS shard", "id * 7 % 1000 AS value")
+    store.replace("t", shuffled.limit(0), by="shard", sort_by="value")
+    stored = store.append("t", shuffled, by="shard").withColumn("file", F.input_file_name())
+    files = stored.groupBy("file").agg(F.max("value") - F.min("value") + 1, F.count("*")).collect()
+    assert len(files) > 1 and all(width == count for _, width, count in files)
+
+
 def test_replacing_a_partition_keeps_the_others_and_their_type(store, rows, published):
     store.replace("t", rows(("001", 1), ("002", 2), ("a/b=c", 3)), by="shard")
     store.replace_partitions("t", rows(("002", 9)), "shard")
@@ -109,7 +127,7 @@ def test_compacting_keeps_the_rows_and_reports_the_old_folders(store, rows, publ
     first, second = store.locations("t")["a"]
     store.compact("t", ["a"])
     assert column(published("t"), "value") == [1, 2, 3]
-    assert set(store.superseded("t")) == {first, str(Path(second).parent)}
+    assert set(store.superseded("t")) == {first, second.removesuffix("/shard=a")}
 
 
 def test_runs_that_change_different_partitions_both_succeed(spark, output, rows, published):
@@ -142,7 +160,7 @@ def test_a_catalog_table_follows_its_partitions(spark, store, rows):
     store.replace("t", rows(("01", 1), ("02", 2)), by="shard")
     catalog.register(store, "t", "shard", "followed")
     assert column(spark.table("followed"), "value") == [1, 2]
-    dropped = Path(store.locations("t")["01"][0])
+    dropped = Path(store.locations("t")["01"][0].removeprefix("file:"))
 
     store.replace("t", rows(("02", 3), ("03", 4)), by="shard")
     catalog.register(store, "t", "shard", "followed")

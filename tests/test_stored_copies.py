@@ -23,6 +23,13 @@ def test_the_archive_is_a_catalog_table_with_each_flow_once(spark, messy, output
     assert [shard for shard in after if after[shard] != before[shard]] == ["202007"]
 
 
+def test_the_catalog_table_follows_a_refresh(spark, source, output):
+    ledger.ledger_month_archive(spark, source(ledger_flows=[flow(1)]), output, name="refreshed")
+    changes = ledger.ledger_archive_refresh(spark, source(ledger_flows=[flow(2)]), output)
+    assert dict(changes.select("flow_id", "action").collect()) == {1: "delete", 2: "insert"}
+    assert column(spark.table("refreshed"), "flow_id") == [2]
+
+
 def test_a_stopped_refresh_leaves_whole_months_and_a_restart_finishes(spark, store, monkeypatch):
     old = [flow(n, time=f"2020-0{n}-01") for n in (1, 2, 3, 4)]
     moved = old[3] | {"shard": "202005"}

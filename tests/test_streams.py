@@ -1,5 +1,8 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,6 +127,32 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, source, output, monke
     assert next(batches) == 5
 
 
+def test_a_stream_goes_live_after_the_replay(spark, source, output):
+    def wait_for_balance(amount):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not job.done():
+            store = ResultStore(spark, output)
+            if store.tables() and column(store.read(flows.LIVE_BALANCES), "balance") == [amount]:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the balance never became {amount}")
+
+    history, arrival = source(ledger_flows=[flow(1, 1)]), source(ledger_flows=[flow(2, 10)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            streams.stream_account_balances, spark, history, output, then_every="1 second"
+        )
+        try:
+            wait_for_balance(-1)
+            Path(arrival, "ledger_flows.parquet").rename(f"{output}/landing/ledger_flows/new")
+            wait_for_balance(-11)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert column(job.result(), "flow_count") == [2]
+
+
 def test_a_hot_key_is_summed_where_it_is_read(spark):
     ids = spark.range(40_000, numPartitions=4)
     rows = ids.selectExpr("nullif(id % 2, 1) AS key", "0.01 AS fee")
