@@ -1,20 +1,25 @@
-"""Run a reconciliation job, or look at published results."""
+"""Run a reconciliation job, or show or export its published results."""
 
 from __future__ import annotations
 
 import inspect
+import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercheck.functions.periods import Period
 from ledgercheck.jobs import JOBS
 from ledgercheck.session import build_session
-from ledgercheck.sinks import ResultStore
+from ledgercheck.sinks import ResultStore, database
 from ledgercheck.sources import CatalogTables, FileTables, NormalizedTables, Source
+from ledgercheck.sources.database import Database, DatabaseTables
+
+_FORMATS = ("parquet", "orc", "catalog", "jdbc")
 
 
 def _period(text: str) -> Period:
@@ -41,37 +46,38 @@ _OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    spark = build_session()
-    if arguments.command in JOBS:
-        _run_job(spark, arguments).show(arguments.rows, truncate=60)
-    elif arguments.table:
-        ResultStore(spark, arguments.output).read(arguments.table).show(arguments.rows, truncate=60)
-    else:
-        print(*ResultStore(spark, arguments.output).tables(), sep="\n")
+    arguments.action(build_session(), arguments)
 
 
 def build_parser() -> ArgumentParser:
-    common = ArgumentParser(add_help=False)
-    common.add_argument("--output", required=True, help="location of the result tables")
-    common.add_argument("--rows", type=int, default=20, help="how many rows to print")
-
     parser = ArgumentParser(prog="ledgercheck", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    show = commands.add_parser("show", parents=[common], help="Print a table, or list them all.")
+
+    def add_command(name: str, about: str, action: Callable[..., None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.add_argument("--output", required=True, help="location of the result tables")
+        command.set_defaults(action=action)
+        return command
+
+    show = add_command("show", _show.__doc__, _show)
     show.add_argument("table", nargs="?")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
+    export = add_command("export", _export.__doc__, _export)
+    export.add_argument("table")
+    export.add_argument("--databases", required=True, help="TOML file that names the target")
+    export.add_argument("--date", help="replace only this dtdate", **_OPTIONS[date])
+
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[common], help=about.splitlines()[0], description=about
-        )
-        _add_job_options(command, job)
+        _add_job_options(add_command(name, inspect.getdoc(job), _run_job), job)
     return parser
 
 
 def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("--source", required=True, help="folder or catalog database to read")
+    command.add_argument("--source", required=True, help="folder, catalog database or TOML file")
+    command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     if _reads_tables(job):
-        command.add_argument("--format", choices=["parquet", "orc", "catalog"], default="parquet")
+        command.add_argument("--format", choices=_FORMATS, default="parquet")
         command.add_argument(
             "--normalize-codes", action="store_true", help="ignore case and trailing spaces"
         )
@@ -87,25 +93,54 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
         )
 
 
-def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
+def _run_job(spark: SparkSession, arguments: Namespace) -> None:
     """Run a job. One that keeps no tables of its own has its result published under its name."""
     job = JOBS[arguments.command]
     source = _open_source(spark, arguments) if _reads_tables(job) else arguments.source
     settings = {setting.name: getattr(arguments, setting.name) for setting in _settings(job)}
     if "output" in _parameters(job):
-        return job(spark, source, arguments.output, **settings)
-    result = job(spark, source, **settings)
-    return ResultStore(spark, arguments.output).replace(arguments.command, result)
+        result = job(spark, source, arguments.output, **settings)
+    else:
+        store = ResultStore(spark, arguments.output)
+        result = store.replace(arguments.command, job(spark, source, **settings))
+    result.show(arguments.rows, truncate=60)
+
+
+def _show(spark: SparkSession, arguments: Namespace) -> None:
+    """Print a published table, or list them all."""
+    store = ResultStore(spark, arguments.output)
+    if arguments.table:
+        store.read(arguments.table).show(arguments.rows, truncate=60)
+    else:
+        print(*store.tables(), sep="\n")
+
+
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace a database table, or one of its dates, with the published table of that name."""
+    target = Database(**_read_toml(arguments.databases)["target"])
+    store, table, day = ResultStore(spark, arguments.output), arguments.table, arguments.date
+    if day:
+        database.replace_date(target, table, store.read(table, [day]), "dtdate", day)
+    else:
+        database.replace_table(target, table, store.read(table))
 
 
 def _open_source(spark: SparkSession, arguments: Namespace) -> Source:
     if arguments.format == "catalog":
         tables = CatalogTables(spark, arguments.source)
+    elif arguments.format == "jdbc":
+        config = _read_toml(arguments.source)
+        ledger, warehouse = Database(**config["ledger"]), Database(**config["warehouse"])
+        tables = DatabaseTables(spark, ledger, warehouse, **config.get("months", {}))
     else:
         tables = FileTables(spark, arguments.source, arguments.format)
     return NormalizedTables(tables) if arguments.normalize_codes else tables
 
 
+def _read_toml(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parameters(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     return dict(inspect.signature(job, eval_str=True).parameters)
 

@@ -35,8 +35,9 @@ def test_the_mismatch_monitor_reads_one_days_orders_and_lines(tables):
     assert columns == ["bb_id", "bi_amount", "create_currency_code"]
 
 
-def test_the_sync_monitor_reads_only_the_lines_near_its_documents(tables):
+def test_the_sync_monitor_reads_only_recent_headers_and_lines(tables):
     rows = presence.orders_not_in_ledger(*tables.several(*ORDER_TABLES), date(2020, 11, 1))
+    assert "GreaterThanOrEqual(add_time,2020-10-22" in scan(rows, "ledger_orders")[0]
     filters, columns = scan(rows, "billing_lines")
     assert "LessThanOrEqual(bb_id" in filters
     assert columns == ["bb_id", "create_currency_code"]
