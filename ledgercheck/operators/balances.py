@@ -30,6 +30,7 @@ def latest_bills(balances: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("bill_id", F.col("balance").alias("end_balance"))).alias("bill"))
         .select(*ACCOUNT, "bill.*")
     )
+    # However many bills an account has, its window holds one row per currency.
     newest = F.max("bill_id").over(Window.partitionBy("account_code"))
     return (
         newest_per_currency.withColumn("newest", newest)
@@ -164,6 +165,7 @@ def bill_rollforward_differences(flows: DataFrame, balances: DataFrame) -> DataF
     closings = sum_before(timeline, ACCOUNT, ["time", "is_flow"], moved=F.col("change"))
 
     def previous(column: str) -> Column:
+        # The flows are gone by now, so the window holds one row per billing period.
         return or_zero(F.lag(column).over(Window.partitionBy(*ACCOUNT).orderBy("time")))
 
     difference = F.col("previous_balance") + F.col("flow_amount") - F.col("end_balance")

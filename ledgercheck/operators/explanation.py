@@ -27,7 +27,6 @@ So an account's effects always add up to its difference.
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +45,7 @@ from ledgercheck.operators.entries import (
     posted_fees,
 )
 from ledgercheck.operators.joins import lookup, stack
+from ledgercheck.operators.subsets import smallest_sets
 from ledgercheck.scratch import materialize
 
 # From the most to the least likely; the order breaks ties between sets of one size.
@@ -91,7 +91,7 @@ def explain_differences(
             "item", F.struct(rank, "flow_id", "order_number", "types_of_fee")
         )
     )
-    solutions = materialize(_smallest_sets(suspects))
+    solutions = materialize(smallest_sets(suspects, ACCOUNT, SUSPECT_CAUSES))
     chosen = _per_account(suspects, solutions, "inner").where(
         F.array_contains("items", F.col("item")) | F.array_contains("causes", F.col("cause"))
     )
@@ -225,51 +225,3 @@ def _remainders(unsolved: DataFrame, balances: DataFrame) -> DataFrame:
     return _per_account(unsolved, stated.agg(F.count("balance").alias("balances"))).withColumns(
         {"cause": cause, "effect": F.col("rest")}
     )
-
-
-def _smallest_sets(suspects: DataFrame) -> DataFrame:
-    """Per account, the single ``items`` or the whole ``causes`` that add up to its rest."""
-    return (
-        stack(_ones_and_twos(suspects), _whole_causes(suspects))
-        .groupBy(*ACCOUNT)
-        .agg(F.min(F.struct("size", "causes", "items")).alias("best"))
-        .select(*ACCOUNT, "best.items", "best.causes")
-    )
-
-
-def _ones_and_twos(suspects: DataFrame) -> DataFrame:
-    """Pairs are found by looking up each effect's complement, not by trying them all."""
-    effects = suspects.groupBy(*ACCOUNT, "rest", "effect").agg(
-        F.min("item").alias("first"), F.max("item").alias("last")
-    )
-    ones = effects.where("effect = rest").select(*ACCOUNT, F.array("first").alias("items"))
-    complements = effects.select(
-        *ACCOUNT,
-        (F.col("rest") - F.col("effect")).cast(TOTAL).alias("effect"),
-        F.when(F.col("effect") * 2 == F.col("rest"), F.col("last"))
-        .otherwise(F.col("first"))
-        .alias("other"),
-    )
-    twos = (
-        lookup(effects, complements, [*ACCOUNT, "effect"], "inner", null_safe=True)
-        .where(F.col("first") < F.col("other"))
-        .select(*ACCOUNT, F.array("first", "other").alias("items"))
-    )
-    return stack(ones, twos).withColumn("size", F.size("items"))
-
-
-def _whole_causes(suspects: DataFrame) -> DataFrame:
-    choices = [
-        F.lit(list(choice))
-        for count in range(1, len(SUSPECT_CAUSES) + 1)
-        for choice in combinations(SUSPECT_CAUSES, count)
-    ]
-    return (
-        suspects.groupBy(*ACCOUNT, "rest", "cause")
-        .agg(F.count("*").alias("size"), total("effect").alias("effect"))
-        .withColumn("causes", F.explode(F.array(*choices)))
-        .where(F.array_contains("causes", F.col("cause")))
-        .groupBy(*ACCOUNT, "rest", "causes")
-        .agg(F.sum("size").alias("size"), total("effect").alias("effect"))
-        .where("effect = rest")
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgercheck import codes
 from ledgercheck.functions.money import AMOUNT, total
-from ledgercheck.functions.periods import Period, instant, month_of, shard_of
+from ledgercheck.functions.periods import Period, month_of, shard_of
 from ledgercheck.operators.entries import valid_documents
 from ledgercheck.operators.joins import lookup, matching
 from ledgercheck.operators.labels import with_label
@@ -184,11 +185,6 @@ def fee_rollup(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def preview_orders(orders: DataFrame, since: date, size: int = 10) -> DataFrame:
-    """The first few orders since a date by code, the same however the table is split."""
-    return (
-        orders.where(F.col("add_time") >= instant(since))
-        .orderBy(F.col("order_code").asc_nulls_last(), "order_id")
-        .limit(size)
-        .select("order_code", "customer_code")
-    )
+def preview(rows: DataFrame, order: Sequence[str], columns: Sequence[str], size: int) -> DataFrame:
+    """The first few rows of any table, nulls last: the same however the table is split."""
+    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(size).select(*columns)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercheck.functions.periods import instant
 from ledgercheck.operators import audit, duplicates, reports
 from ledgercheck.plans.defaults import RECEIVABLES_MONTH, RUN_DATE
 from ledgercheck.sinks import open_store
@@ -56,7 +57,9 @@ def recent_orders_sample(
 ) -> DataFrame:
     """A small, repeatable preview of recent warehouse orders."""
     orders = open_tables(spark, source)["wms_orders"]
-    return reports.preview_orders(orders, run_date - timedelta(days=days), size)
+    recent = orders.where(F.col("add_time") >= instant(run_date - timedelta(days=days)))
+    columns = ["order_code", "customer_code"]
+    return reports.preview(recent, ["order_code", "order_id"], columns, size)
 
 
 def monthly_fee_rollup(spark: SparkSession, source: Source) -> DataFrame:

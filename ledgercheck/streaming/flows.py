@@ -26,22 +26,28 @@ DEBIT_BURSTS = "debit_bursts"
 def ingest(flows: DataFrame, store: ResultStore, every: str | None = None) -> StreamingQuery:
     """Append each flow once to a table divided by month.
 
-    The table itself is the record of what has landed. A batch is compared only with the months
-    and the id range that it touches, which the files' statistics narrow down to few files.
+    The table itself is the record of what has landed. A batch is compared only with the id
+    range that it has in each month, which the files' statistics narrow down to few files.
     """
 
     def append_new(batch: DataFrame) -> None:
-        if not store.has(LANDED_FLOWS):
+        if store.has(LANDED_FLOWS):
+            fresh = batch.distinct().join(_landed_near(store, batch), "flow_id", "anti")
+            store.append(LANDED_FLOWS, fresh, by="shard")
+        else:
             store.replace(LANDED_FLOWS, batch.distinct(), by="shard", sort_by="flow_id")
-            return
-        reach = batch.agg(F.collect_set("shard"), F.min("flow_id"), F.max("flow_id"))
-        shards, first_id, last_id = reach.first()
-        landed = store.read(LANDED_FLOWS, shards).where(F.col("flow_id").between(first_id, last_id))
-        store.append(LANDED_FLOWS, batch.distinct().join(landed, "flow_id", "anti"), by="shard")
 
     return start(LANDED_FLOWS, flows, store, append_new, every)
 
 
+def _landed_near(store: ResultStore, batch: DataFrame) -> DataFrame:
+    months = batch.groupBy("shard").agg(F.min("flow_id"), F.max("flow_id")).collect()
+    near = F.lit(False)
+    for _, first_id, last_id in months:
+        near |= F.col("flow_id").between(first_id, last_id)
+    return store.read(LANDED_FLOWS, [month.shard for month in months]).where(near)
+
+
 def track_balances(
     flows: DataFrame, store: ResultStore, every: str | None = None
 ) -> StreamingQuery:
