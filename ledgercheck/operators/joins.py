@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Keys = str | Sequence[str]
 
@@ -35,7 +36,8 @@ def lookup(
     # No input is already partitioned by this extra key, so each side gets its own shuffle. The
     # seed tells it from the extra key of an earlier join on the same columns.
     seed = F.lit(crc32(" ".join(rows.columns).encode()))
-    condition = F.xxhash64(seed, *keys) == F.xxhash64(seed, *partners)
+    left, right = rows.select(keys).schema, table.select(partners).schema
+    condition = F.xxhash64(seed, *_widened(left, right)) == F.xxhash64(seed, *_widened(right, left))
     for key, partner in zip(map(F.col, keys), map(F.col, partners)):
         condition &= key.eqNullSafe(partner) if null_safe else key == partner
     return rows.join(table, condition, how).drop(*partners)
@@ -75,5 +77,12 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def _widened(keys: StructType, others: StructType) -> list[Column]:
+    """Keys in the type that they share with the other side's, since a hash depends on the type."""
+    return [
+        F.coalesce(key.name, F.lit(None).cast(other.dataType)) for key, other in zip(keys, others)
+    ]
+
+
 def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

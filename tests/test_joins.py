@@ -38,6 +38,13 @@ def test_a_table_can_be_joined_with_a_summary_of_itself(rows):
     assert bag(joined) == {("a", 1, 2): 2, ("b", 2, 1): 1}
 
 
+@pytest.mark.parametrize("other_type", ["bigint", "decimal(5,2)", "decimal(28,2)"])
+def test_equal_keys_of_different_types_match(spark, other_type):
+    rows = spark.range(3).select(F.col("id").cast("int"))
+    other = spark.range(1, 9).select(F.col("id").cast(other_type))
+    assert bag(joins.matching(rows, other, "id")) == {(1,): 1, (2,): 1}
+
+
 class TestHotKey:
     """One key holds a third of the rows, and nothing is small enough to broadcast."""
 
