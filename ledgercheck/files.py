@@ -33,6 +33,10 @@ class Folder:
         with closing(self._fs.open(self._hadoop_path(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._hadoop_path(name), False)) as stream:
+            stream.write(content)
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole. If the name is taken, leave it alone and return False."""
         draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")
@@ -49,13 +53,25 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._hadoop_path(name), target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._hadoop_path(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return self.path(name)
+    def physical_location(self) -> str:
+        """Make the folder, and tell where it really lies once mounts and links are followed."""
+        root = self._path_class(self.location)
+        self._fs.mkdirs(root)
+        return self._fs.resolvePath(root).toString()
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder, which goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._root = self._path_class(self.location)
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.operators.joins import lookup
-from ledgercheck.scratch import materialize
+from ledgercheck.scratch import WorkingSpace, materialize, supersede
 
 
 def linked_groups(links: DataFrame, member: str, link: str) -> DataFrame:
@@ -24,27 +24,33 @@ def linked_groups(links: DataFrame, member: str, link: str) -> DataFrame:
     # Tying each member to its link's first member connects them all without listing pairs.
     first = links.groupBy(link).agg(F.min(member).alias("low"))
     edges = lookup(links.select(link, F.col(member).alias("high")), first, link, "inner")
-    roots = _roots(edges)
+    roots = component_roots(edges)
     names = roots.groupBy("root").agg(F.min("node").alias("group_code"))
     return lookup(roots, names, "root").select(F.col("node").alias(member), "group_code")
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge to another, one ``root`` that its whole component shares."""
-    passes = []
-    while True:
-        edges = materialize(edges.select("low", "high").where("low <> high").distinct())
-        if edges.isEmpty():
-            break
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = _contract(edges, passes[-1])
-
-    roots = edges.toDF("node", "root")
-    for leaders in reversed(passes):
-        roots = lookup(leaders, roots.withColumnRenamed("node", "leader"), "leader").select(
-            "node", F.coalesce("root", "leader").alias("root")
-        )
-    return materialize(roots)
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For each ``node`` on an edge to another, one ``root`` that its whole component shares.
+
+    An edge's ends are ``low`` and ``high``.
+    """
+    with WorkingSpace() as space:
+        passes = []
+        edges = materialize(_proper(edges))
+        while not edges.isEmpty():
+            passes.append(materialize(_leaders(edges, seed=len(passes))))
+            edges = supersede(edges, _proper(_contract(edges, passes[-1])))
+
+        roots = (passes.pop() if passes else edges).toDF("node", "root")
+        for leaders in reversed(passes):
+            roots = lookup(leaders, roots.withColumnRenamed("node", "leader"), "leader").select(
+                "node", F.coalesce("root", "leader").alias("root")
+            )
+        return space.keep(roots)
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.select("low", "high").where("low <> high").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

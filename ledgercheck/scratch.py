@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import tempfile
+from contextvars import ContextVar
+from typing import Self
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercheck.files import Folder
+from ledgercheck.files import TemporaryFolder
 from ledgercheck.session import on_one_machine
 
+_OPEN_SPACE: ContextVar[WorkingSpace | None] = ContextVar("working_space", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The cluster's shared folder or, where none is set, a place in the session's warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not on_one_machine(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgercheck-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/ledgercheck-scratch"
 
 
 def new_output_folder(spark: SparkSession) -> str:
@@ -33,9 +37,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy can be read column by column and tells the optimizer
     its true size: if it turns out small, a join broadcasts it and never shuffles the other
-    side. The copy is removed when the application ends.
+    side. The copy is removed with the enclosing ``WorkingSpace``, or when the application ends.
     """
+    return _write_copy(rows, _OPEN_SPACE.get())
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and free the materialized state before it."""
+    successor = materialize(rows)
+    release(copy)
+    return successor
+
+
+def release(copy: DataFrame) -> None:
+    """Free a materialized copy that nothing will read again."""
+    _FOLDERS.pop(copy).remove()
+
+
+class WorkingSpace:
+    """A ``with`` block that frees, at its end, every copy which its thread materialized in it."""
+
+    def __enter__(self) -> Self:
+        self.folders: list[TemporaryFolder] = []
+        self._outer = _OPEN_SPACE.get()
+        _OPEN_SPACE.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _OPEN_SPACE.set(self._outer)
+        for folder in self.folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that is to outlive this block."""
+        return _write_copy(rows, self._outer)
+
+
+def _write_copy(rows: DataFrame, owner: WorkingSpace | None) -> DataFrame:
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).temporary_child("ledgercheck-step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "ledgercheck-step")
+    if owner:
+        owner.folders.append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    copy = spark.read.schema(rows.schema).parquet(folder.location)
+    _FOLDERS[copy] = folder
+    return copy

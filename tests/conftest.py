@@ -54,6 +54,8 @@ def many_partitions(configure) -> None:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

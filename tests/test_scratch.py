@@ -1,26 +1,61 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ledgercheck import scratch
 
 
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session(master, settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
+def folder_of(copy) -> Path:
+    return Path(urlparse(copy.inputFiles()[0]).path).parent
+
+
 def test_the_clusters_shared_folder_is_used():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    assert scratch.new_output_folder(session).startswith("hdfs:///shared/")
+    cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.new_output_folder(cluster).startswith("hdfs:///shared/")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster_session({}))
+        scratch.shared_folder(session("yarn", {"spark.sql.warehouse.dir": "file:/warehouse"}))
+
+
+@pytest.mark.parametrize("master, warehouse", [("yarn", "hdfs:/w"), ("local[2]", "file:/w")])
+def test_without_the_setting_the_warehouse_is_used(master, warehouse):
+    folder = scratch.shared_folder(session(master, {"spark.sql.warehouse.dir": warehouse}))
+    assert folder.startswith(f"{warehouse}/")
 
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows = scratch.materialize(spark.range(5))
     assert rows.count() == 5
     assert all(scratch.shared_folder(spark).split(":")[-1] in file for file in rows.inputFiles())
+
+
+def test_a_working_space_frees_all_but_what_it_keeps(spark):
+    with scratch.WorkingSpace():
+        with scratch.WorkingSpace() as inner:
+            step = scratch.materialize(spark.range(5))
+            result = inner.keep(step.where("id > 1"))
+        assert not folder_of(step).exists()
+        assert result.count() == 3
+    assert not folder_of(result).exists()
+
+
+def test_a_superseded_state_is_freed(spark):
+    first = scratch.materialize(spark.range(5))
+    second = scratch.supersede(first, first.where("id > 1"))
+    assert not folder_of(first).exists()
+    assert second.count() == 3
+
+
+def test_only_own_copies_can_be_released(spark, output):
+    spark.range(5).write.parquet(output)
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(output))
