@@ -121,16 +121,14 @@ def _originals(examples: DataFrame) -> DataFrame:
 
     Copies of one toxic text would otherwise make each of its rare words look like an insult.
     """
-    words = F.col("words")
-    triples = F.transform(
-        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-    )
+    shifted = (F.slice("words", first, F.size("words")) for first in (1, 2, 3))
+    triples = F.transform(F.arrays_zip(*shifted), lambda triple: F.xxhash64(triple))
     sketch = F.slice(F.sort_array(F.array_distinct(triples)), 1, _SKETCH_SIZE)
     holder = F.struct("doc_id", F.size("sketch").alias("size"))
     originals = (
         examples.select("doc_id", _words().alias("words"))
         .select("doc_id", sketch.alias("sketch"))
-        .select(holder.alias("holder"), F.explode("sketch").alias("triple"))
+        .select(holder.alias("holder"), F.explode_outer("sketch").alias("triple"))
         .groupBy("triple")
         .agg(F.min("holder").alias("first"))
         .groupBy("first.doc_id", "first.size")
