@@ -33,8 +33,8 @@ def dedup_lines(documents: DataFrame, *, min_length: int = 10, min_documents: in
     split = lookup(wrapped(documents), dropped, DOCUMENT_KEY).select(
         "row", "dropped", _lines(F.coalesce("row.text", F.lit(""))).alias("lines")
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
+    kept = F.zip_with("lines", _marks("dropped"), lambda line, mark: F.when(mark.isNull(), line))
+    rebuilt = F.array_join(kept, "\n")
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rebuilt)
     return split.select(
         F.col("row").withField("text", text).alias("row"),
@@ -60,10 +60,20 @@ def _dropped_positions(documents: DataFrame, min_length: int, min_documents: int
         salted_join(lines, shared, "line", hot_keys(shared, "line", "holders"), F.col("doc_id"))
         .where("doc_id <> owner")
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_set("position").alias("dropped"))
+        .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
     )
 
 
+def _marks(positions: str) -> Column:
+    """An array that is true at the given ascending positions and null between them."""
+
+    def run(position: Column, previous: Column) -> Column:
+        gap = F.zeroifnull(position - previous - 1)
+        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), gap), position >= 0)
+
+    return F.flatten(F.zip_with(positions, F.array_prepend(positions, -1), run))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
