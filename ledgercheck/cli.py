@@ -6,7 +6,7 @@ import inspect
 import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercheck.functions.periods import Period
 from ledgercheck.jobs import JOBS
+from ledgercheck.scratch import WorkingSpace
 from ledgercheck.session import build_session
 from ledgercheck.sinks import ResultStore, database
 from ledgercheck.sources import CatalogTables, FileTables, NormalizedTables, Source
@@ -46,7 +47,8 @@ _OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.action(build_session(), arguments)
+    with WorkingSpace():
+        arguments.action(build_session(), arguments)
 
 
 def build_parser() -> ArgumentParser:
@@ -68,6 +70,9 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--databases", required=True, help="TOML file that names the target")
     export.add_argument("--date", help="replace only this dtdate", **_OPTIONS[date])
 
+    expired = add_command("expired", _expired.__doc__, _expired)
+    expired.add_argument("--days", type=float, required=True, help="how long old results are kept")
+
     for name, job in JOBS.items():
         _add_job_options(add_command(name, inspect.getdoc(job), _run_job), job)
     return parser
@@ -115,6 +120,14 @@ def _show(spark: SparkSession, arguments: Namespace) -> None:
         print(*store.tables(), sep="\n")
 
 
+def _expired(spark: SparkSession, arguments: Namespace) -> None:
+    """List the folders of replaced results whose retention time is over."""
+    store = ResultStore(spark, arguments.output)
+    for table in store.tables():
+        for folder in store.superseded(table, timedelta(days=arguments.days)):
+            print(folder)
+
+
 def _export(spark: SparkSession, arguments: Namespace) -> None:
     """Replace a database table, or one of its dates, with the published table of that name."""
     target = Database(**_read_toml(arguments.databases)["target"])

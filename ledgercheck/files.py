@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import closing
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems that check for the new name and rename in one atomic step.
+_RENAME_NEVER_REPLACES = ("hdfs", "webhdfs", "swebhdfs")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run got in the way; this run's change was not published."""
+
 
 class Folder:
     """A folder on any of the session's file systems. Names are relative to it."""
@@ -37,15 +46,38 @@ class Folder:
         with closing(self._fs.create(self._hadoop_path(name), False)) as stream:
             stream.write(content)
 
+    def modified_at(self, name: str) -> datetime:
+        status = self._fs.getFileStatus(self._hadoop_path(name))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole. If the name is taken, leave it alone and return False."""
-        draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if not self.exists(name) and self._fs.rename(draft, self._hadoop_path(name)):
+        """Make a file appear whole. If the name is taken, leave it alone and return False.
+
+        Of several callers at once, at most one succeeds.
+        """
+        draft = f"{name}.{uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
+        try:
+            return self._claim(draft, name)
+        finally:
+            self._fs.delete(self._hadoop_path(draft), False)
+
+    def _claim(self, draft: str, name: str) -> bool:
+        scheme, _, folder = self.physical_location().partition(":")
+        if scheme == "file":
+            # A local rename would replace the file of a faster run; a hard link never does.
+            try:
+                os.link(f"{folder}/{draft}", f"{folder}/{name}")
+            except FileExistsError:
+                return False
             return True
-        self._fs.delete(draft, False)
-        return False
+        if scheme not in _RENAME_NEVER_REPLACES:
+            # Each writer puts down its draft before it looks, so of two at least one backs off.
+            if len(drafts := self.names(f"{name}.*.draft")) > 1:
+                raise ConcurrentWriteError(f"{self.location} takes one writer at a time: {drafts}")
+            if self.exists(name):
+                return False
+        return self._fs.rename(self._hadoop_path(draft), self._hadoop_path(name))
 
     def move(self, name: str, new_name: str) -> None:
         target = self._hadoop_path(new_name)

@@ -48,6 +48,14 @@ def matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool = F
     return lookup(rows, other.select(*_names(on)).distinct(), on, "semi", null_safe=null_safe)
 
 
+def having_keys(rows: DataFrame, other: DataFrame, key: str, most_listed: int = 256) -> DataFrame:
+    """Like ``matching``, but a few keys are handed to the scan, which can then skip files."""
+    keys = other.select(key).distinct().take(most_listed + 1)
+    if len(keys) > most_listed:
+        return matching(rows, other, key)
+    return rows.where(F.col(key).isin([value for (value,) in keys]))
+
+
 def lacking(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return lookup(rows, other.select(*_names(on)).distinct(), on, "anti", null_safe=null_safe)

@@ -5,13 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 
-from ledgercheck.files import Folder
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another run changed the same thing first; this run's change was not published."""
+from ledgercheck.files import ConcurrentWriteError, Folder
 
 
 class Manifest:
@@ -27,6 +24,13 @@ class Manifest:
         entries = _merged(self._published, self._staged or {})
         return {key.removeprefix(prefix): entries[key] for key in entries if key.startswith(prefix)}
 
+    def versions_since(self, moment: datetime) -> Iterator[dict[str, Any]]:
+        """The entries of each version that was the latest at some time since the moment."""
+        for version in range(self._version, 0, -1):
+            yield json.loads(self._folder.read_text(_name(version)))
+            if self._folder.modified_at(_name(version)) <= moment:
+                return
+
     def update(self, changes: Mapping[str, Any]) -> None:
         """Set entries. A value of None removes its entry."""
         with self.transaction():

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime, timedelta
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercheck.files import Folder
+from ledgercheck.operators.joins import having_keys
 from ledgercheck.scratch import new_output_folder
 from ledgercheck.sinks.manifest import Manifest
 from ledgercheck.sinks.revisions import as_revision, latest_revisions
@@ -68,6 +70,11 @@ class ResultStore:
         key = self._layout(table).get("key")
         return latest_revisions(rows, key) if key else rows
 
+    def read_keys(self, table: str, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows of an upserted table that share a column of its key with ``wanted``."""
+        rows = having_keys(self._scan(table, self._parts(table)), wanted, column)
+        return latest_revisions(rows, self._layout(table)["key"])
+
     def replace(
         self, table: str, rows: DataFrame, by: str | None = None, sort_by: str | None = None
     ) -> DataFrame:
@@ -132,17 +139,25 @@ class ResultStore:
         rows = self.read(table, partitions)
         self.replace_partitions(table, rows, self._layout(table)["by"])
 
-    def superseded(self, table: str) -> list[str]:
-        """The folders of a table that it no longer uses, for a retention policy to expire.
+    def superseded(self, table: str, retention: timedelta = timedelta(0)) -> list[str]:
+        """The folders of a table that were neither in use nor written to for ``retention``.
 
-        The list includes the folder of any write that is still running.
+        They can be deleted if no reader or writer of the table runs for longer than that.
         """
-        in_use = {name for names in self._parts(table).values() for name in names}
+        cutoff = datetime.now(UTC) - retention
+        in_use = {
+            name
+            for entries in Manifest(self.folder).versions_since(cutoff)
+            for key, names in entries.items()
+            if key.startswith(f"part/{table}/")
+            for name in names
+        }
         unused = []
         for name in self.folder.names(f"{table}/write=*"):
             write = f"{table}/{name}"
-            inside = {f"{write}/{part}" for part in self.folder.names(f"{write}/*=*")}
-            unused += inside - in_use if inside & in_use else {write} - in_use
+            if self.folder.modified_at(write) <= cutoff:
+                inside = {f"{write}/{part}" for part in self.folder.names(f"{write}/*=*")}
+                unused += inside - in_use if inside & in_use else {write} - in_use
         return sorted(map(self.folder.path, unused))
 
     def note(self, name: str, default: Any = None) -> Any:

@@ -45,3 +45,12 @@ def test_a_report_is_published_under_its_name_and_can_be_shown(source, output, c
     assert capsys.readouterr().out == "ledger_id_gaps\n"
     cli.main(["show", "ledger_id_gaps", "--output", output])
     assert "4242" in capsys.readouterr().out
+
+
+def test_replaced_folders_are_listed_once_their_time_is_over(spark, store, output, capsys):
+    store.replace("t", spark.range(1))
+    (replaced,) = store.locations("t")[""]
+    store.replace("t", spark.range(2))
+    for days, listed in (("1", []), ("0", [replaced])):
+        cli.main(["expired", "--output", output, "--days", days])
+        assert capsys.readouterr().out.split() == listed

@@ -1,10 +1,15 @@
-from datetime import date
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from ledgercheck.files import Folder
 from ledgercheck.sinks import ConcurrentWriteError, ResultStore, catalog
 from ledgercheck.sources import SchemaError
 from tests.compare import bag, column
@@ -145,6 +150,43 @@ def test_the_later_of_two_runs_on_one_table_fails(spark, output, rows, published
     assert column(published("t"), "value") == [1]
 
 
+@pytest.mark.parametrize("object_store", [False, True])
+def test_four_writers_lose_no_acknowledged_commit(spark, output, monkeypatch, object_store):
+    if object_store:
+        monkeypatch.setattr(Folder, "physical_location", lambda folder: "s3a://made-up")
+    together = Barrier(4)
+
+    def commit(number):
+        store = ResultStore(spark, output)
+        together.wait(timeout=60)
+        try:
+            store.set_note(str(number), True)
+        except ConcurrentWriteError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(4) as pool:
+        acknowledged = list(pool.map(commit, range(120)))
+    store = ResultStore(spark, output)
+    assert [store.note(str(number), False) for number in range(120)] == acknowledged
+    assert all(acknowledged) or object_store
+
+
+def test_a_folder_expires_by_the_time_since_it_was_replaced(store, rows, output):
+    def let_days_pass(days):
+        for path in Path(output).rglob("*"):
+            os.utime(path, (time.time(), path.stat().st_mtime - days * 86400))
+
+    folders = []
+    for value in (1, 2, 3):
+        store.replace("t", rows(("a", value)))
+        folders += store.locations("t")[""]
+        let_days_pass(5)
+    assert store.superseded("t", timedelta(days=11)) == []
+    assert store.superseded("t", timedelta(days=7)) == folders[:1]
+    assert store.superseded("t", timedelta(days=1)) == sorted(folders[:2])
+
+
 def test_a_new_instance_finds_the_latest_of_many_versions(spark, store, output):
     for number in range(20):
         store.set_note("number", number)
