@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from ledgercheck.functions.nulls import filled
 
 ACCOUNT = ("account_code", "currency_code")
 
+_MOST_RANGES = 64
+
 
 def each_flow_once(flows: DataFrame, *columns: Column | str) -> DataFrame:
     """``flow_id`` and the given columns, without the rows that were delivered again.
@@ -37,13 +42,22 @@ def valid_documents(documents: DataFrame) -> DataFrame:
 
 
 def lines_near(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines within the id range of some documents, which includes all of their own.
+    """The lines within the id ranges of some documents, which include all of their own."""
+    return lines.where(near_ids(documents, "bb_id"))
+
+
+def near_ids(rows: DataFrame, column: str) -> Column:
+    """A condition of a few ranges that holds for all ids of the rows, and for few others.
 
-    Ids run with time, so for one day's documents the scan can skip nearly all of history by
-    its files' statistics instead of shuffling it for the join.
+    Ids run with time, so with it a scan can skip nearly all of history by its files' statistics.
+    A stray old id gets a range of its own instead of stretching the others.
     """
-    first, last = documents.agg(F.min("bb_id"), F.max("bb_id")).first()
-    return lines.where(F.col("bb_id").between(first, last))
+    for block_bits in range(16, 64, 4):
+        block = F.shiftright(column, block_bits)
+        ranges = rows.groupBy(block).agg(F.min(column), F.max(column)).take(_MOST_RANGES + 1)
+        if len(ranges) <= _MOST_RANGES:
+            break
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 def billed_fees(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def billed_fees(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def posted_fees(flows: DataFrame) -> DataFrame:
+def posted_fees(flows: DataFrame, *further: str) -> DataFrame:
     """The ledger rows that charge or refund a fee, copies included. Top-ups are no fees."""
     is_fee = ~F.col("types_of_fee").eqNullSafe(codes.TOP_UP_FEE)
     return flows.where(moves_money() & filled("order_number") & is_fee).select(
@@ -74,6 +88,7 @@ def posted_fees(flows: DataFrame) -> DataFrame:
         F.col("types_of_fee").alias("fee"),
         F.col("currency_code").alias("currency"),
         net_charge().alias("posted"),
+        *further,
     )
 
 

@@ -18,15 +18,17 @@ For the rest, the smallest set of suspects that adds up to it exactly is sought:
 ``not_posted``        a billed fee that the account lacks, or holds with another amount
 ``cutoff``            a flow within a day of either end, which may belong on the other side
 
-Any one or two suspects are tried, and all suspects of any combination of causes. With more
-freedom than that, some set would fit nearly every amount by chance. What no such set covers is
-reported as ``no_balance`` if the account has no current balance, and else as ``unexplained``.
-So an account's effects always add up to its difference.
+What no set covers is a remainder: ``no_balance`` if the account has no current balance,
+``too_many_suspects`` if not all sets could be tried, and else ``unexplained``. All suspects of
+such an account are then listed for a person to go through.
+
+A row's ``finding`` is ``fact``, ``match``, ``ambiguous_match`` (another set fits as well),
+``remainder`` or ``suspect``. Without the last, the effects always add up to the difference.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +43,20 @@ from ledgercheck.operators.entries import (
     ACCOUNT,
     billed_fees,
     each_flow_once,
+    lines_near,
     moves_money,
     posted_fees,
 )
-from ledgercheck.operators.joins import lookup, stack
-from ledgercheck.operators.subsets import smallest_sets
-from ledgercheck.scratch import materialize
+from ledgercheck.operators.joins import lookup, matching, stack
+from ledgercheck.operators.salting import join_scan
+from ledgercheck.operators.subsets import MAX_HALF_SETS, smallest_sets
+from ledgercheck.scratch import WorkingSpace, materialize
 
 # From the most to the least likely; the order breaks ties between sets of one size.
 SUSPECT_CAUSES = ("double_posting", "undated", "other_currency", "not_posted", "cutoff")
 
 _CUTOFF_MARGIN = timedelta(days=1)
+_CASE = (*ACCOUNT, "dif_amount")
 _ITEM = ("cause", "flow_id", "order_number", "types_of_fee", "effect")
 
 
@@ -62,44 +67,53 @@ def explain_differences(
     documents: DataFrame,
     lines: DataFrame,
     period: Period,
+    max_half_sets: int = MAX_HALF_SETS,
 ) -> DataFrame:
-    """One row per item that contributes its ``effect`` to an account's ``dif_amount``.
+    """One row per item that has, or may have, an ``effect`` on an account's ``dif_amount``.
 
-    Of several current balances of one account and currency, the closest is explained.
+    An account with several current balances has several differences, and each is explained.
     """
-    closest = F.min(F.struct(F.abs("dif_amount"), "dif_amount")).dif_amount
-    cases = materialize(
-        reconciliation.reconcile_balances(flows, headers, balances, period)
-        .groupBy(*ACCOUNT)
-        .agg(closest.alias("dif_amount"))
-    )
-    recent = materialize(_recent_flows(cases, flows, headers, balances, period))
-    facts = _miscounted(recent, period)
-    known = facts.groupBy(*ACCOUNT).agg(total("effect").alias("known"))
-    open_cases = materialize(
-        _per_account(cases, known)
-        .withColumn("rest", (F.col("dif_amount") - or_zero("known")).cast(TOTAL))
-        .where(F.col("rest") != 0)
-    )
-    candidates = stack(
-        _suspect_flows(recent, open_cases, period),
-        _unposted_fees(recent, flows, documents, lines, period),
-    )
-    rank = F.array_position(F.lit(list(SUSPECT_CAUSES)), F.col("cause")).alias("rank")
-    suspects = materialize(
-        _per_account(candidates.where(F.col("effect") != 0), open_cases, "inner").withColumn(
-            "item", F.struct(rank, "flow_id", "order_number", "types_of_fee")
+    with WorkingSpace() as space:
+        differences = reconciliation.reconcile_balances(flows, headers, balances, period)
+        cases = materialize(differences.select(*_CASE).distinct())
+        recent = materialize(_recent_flows(cases, flows, headers, balances, period))
+        facts = _miscounted(recent, period)
+        known = facts.groupBy(*ACCOUNT).agg(total("effect").alias("known"))
+        open_cases = materialize(
+            _per_account(cases, known)
+            .withColumn("rest", (F.col("dif_amount") - or_zero("known")).cast(TOTAL))
+            .where(F.col("rest") != 0)
         )
+        candidates = stack(
+            _suspect_flows(recent, open_cases, period),
+            _unposted_fees(recent, flows, documents, lines, period),
+        )
+        rank = F.array_position(F.lit(list(SUSPECT_CAUSES)), F.col("cause")).alias("rank")
+        suspects = materialize(
+            _per_account(candidates.where(F.col("effect") != 0), open_cases, "inner").withColumn(
+                "item", F.struct(rank, "flow_id", "order_number", "types_of_fee")
+            )
+        )
+        searches = materialize(smallest_sets(suspects, _CASE, SUSPECT_CAUSES, max_half_sets))
+        unsolved = lookup(open_cases, searches, _CASE, null_safe=True).where(F.isnull("size"))
+        findings = stack(
+            _per_account(facts, cases, "inner").withColumn("finding", F.lit("fact")),
+            _judged(suspects, searches),
+            _remainders(unsolved, balances),
+        )
+        return space.keep(findings.select(*_CASE, *_ITEM, "finding"))
+
+
+def _judged(suspects: DataFrame, searches: DataFrame) -> DataFrame:
+    """The chosen suspects of each solved case, and all suspects of the others."""
+    chosen = F.array_contains("items", F.col("item")) | F.array_contains("causes", F.col("cause"))
+    finding = (
+        F.when(F.isnull("size"), "suspect")
+        .when(chosen & F.col("ambiguous"), "ambiguous_match")
+        .when(chosen, "match")
     )
-    solutions = materialize(smallest_sets(suspects, ACCOUNT, SUSPECT_CAUSES))
-    chosen = _per_account(suspects, solutions, "inner").where(
-        F.array_contains("items", F.col("item")) | F.array_contains("causes", F.col("cause"))
-    )
-    unsolved = _remainders(_per_account(open_cases, solutions, "anti"), balances)
-    return stack(
-        _per_account(facts, cases, "inner").withColumn("certain", F.lit(True)),
-        stack(chosen, unsolved).withColumn("certain", F.lit(False)),
-    ).select(*ACCOUNT, "dif_amount", *_ITEM, "certain")
+    searched = lookup(suspects, searches, _CASE, "inner", null_safe=True)
+    return searched.withColumn("finding", finding).where(filled("finding"))
 
 
 def _per_account(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -122,16 +136,20 @@ def _recent_flows(
         "account_code",
         null_safe=True,
     )
-    movements = (
-        flows.where(moves_money())
-        .groupBy("flow_id", "shard", "account_code", *SAME_POSTING)
+    # As a struct, a missing account code is a key like any other.
+    account = F.struct("account_code").alias("account")
+    flow = ["flow_id", "shard", "account_code", *SAME_POSTING]
+    movements = flows.where(moves_money()).select(account, *flow)
+    recent = (
+        join_scan(movements, materialize(accounts.select(account, "closed_at")), "account", "inner")
+        .where(
+            booked
+            | _since_closing(time + F.lit(_CUTOFF_MARGIN))
+            | (time.isNull() & (F.col("shard") >= month_of("closed_at")))
+        )
+        .groupBy(*flow, "closed_at")
         .agg(F.count("*").alias("copies"))
     )
-    recent = lookup(movements, accounts, "account_code", "inner", null_safe=True).where(
-        booked
-        | _since_closing(time + F.lit(_CUTOFF_MARGIN))
-        | (time.isNull() & (F.col("shard") >= month_of("closed_at")))
-    )
     header_counts = reconciliation.open_header_counts(headers, period)
     counted = F.when(booked, F.col("copies") * F.col("header_count"))
     return lookup(recent, header_counts, ["order_number", "shard"]).withColumns(
@@ -166,7 +184,7 @@ def _suspect_flows(recent: DataFrame, open_cases: DataFrame, period: Period) ->
     reposted = lookup(due, first_ids, posting, "inner", null_safe=True).where("flow_id > first_id")
     # A flow with a faulty currency is too much where it stands, and missing where it belongs.
     misfiled = due.where(currency.isNull() | (currency != normal_code(currency)))
-    rightful = open_cases.where(currency == normal_code(currency)).select(*ACCOUNT)
+    rightful = open_cases.where(currency == normal_code(currency)).select(*ACCOUNT).distinct()
     refiled = (
         misfiled.withColumnRenamed("currency_code", "written")
         .join(rightful, "account_code")
@@ -188,9 +206,14 @@ def _unposted_fees(
 ) -> DataFrame:
     """Billed minus posted per fee, under the account that pays for its code or its customer."""
     fee = ["customer_code", "currency", "code", "fee"]
-    posted = each_flow_once(posted_fees(flows.where(filled("account_code"))), *fee, "posted")
+    in_question = materialize(_codes_in_question(recent, documents, lines))
+    charges = documents.select("bb_id", "bb_status", "bb_refer_code", "bb_charge_time")
+    charges = materialize(matching(charges, in_question.toDF("bb_refer_code"), "bb_refer_code"))
+    billed = billed_fees(charges, lines_near(charges, lines))
+    posted = posted_fees(flows.where(filled("account_code")))
+    posted = join_scan(posted, in_question, "code", "semi")
     gaps = (
-        stack(billed_fees(documents, lines), posted)
+        stack(billed, each_flow_once(posted, *fee, "posted"))
         .groupBy(*fee)
         .agg(total("billed") - total("posted"), F.max("charge_time"))
         .toDF("customer_code", "currency_code", "order_number", "types_of_fee", "gap", "time")
@@ -207,6 +230,15 @@ def _unposted_fees(
     )
 
 
+def _codes_in_question(recent: DataFrame, documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The codes of the recent flows, and those billed to their customers since the last bill."""
+    since = F.min(F.coalesce("closed_at", instant(date.min))).alias("since")
+    customers = materialize(recent.groupBy("customer_code").agg(since))
+    fees = billed_fees(documents, matching(lines, customers, "customer_code"))
+    billed = lookup(fees, customers, "customer_code", "inner").where("charge_time >= since")
+    return billed.select("code").union(recent.select("order_number")).distinct()
+
+
 def _with_usual_payer(rows: DataFrame, recent: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add the account that most of the recent flows with a row's keys belong to."""
     payers = (
@@ -221,7 +253,11 @@ def _with_usual_payer(rows: DataFrame, recent: DataFrame, keys: list[str], name:
 
 def _remainders(unsolved: DataFrame, balances: DataFrame) -> DataFrame:
     stated = reconciliation.current_balances(balances).groupBy(*ACCOUNT)
-    cause = F.when(F.col("balances") > 0, "unexplained").otherwise("no_balance")
+    cause = (
+        F.when(F.zeroifnull("balances") == 0, "no_balance")
+        .when(~F.col("complete"), "too_many_suspects")
+        .otherwise("unexplained")
+    )
     return _per_account(unsolved, stated.agg(F.count("balance").alias("balances"))).withColumns(
-        {"cause": cause, "effect": F.col("rest")}
+        {"cause": cause, "effect": F.col("rest"), "finding": F.lit("remainder")}
     )

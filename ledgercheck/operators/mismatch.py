@@ -73,10 +73,12 @@ def charged_order_mismatches(
     """Charges of a day whose fees differ from the net under that day's header in their currency."""
     day = Period.day(charge_day)
     in_month = F.col("shard") == shard_of(charge_day)
+    charges = materialize(_by_order(documents.where(day.contains("bb_charge_time"))))
     operated = (
-        orders.where(filled("operation")).groupBy(*_ORDER).agg(F.count("*").alias("order_count"))
+        matching(orders.where(filled("operation")), charges, "order_code")
+        .groupBy(*_ORDER)
+        .agg(F.count("*").alias("order_count"))
     )
-    charges = _by_order(documents.where(day.contains("bb_charge_time")))
     posted = _ledger_totals(
         _header_counts(headers.where(in_month & day.contains("add_time")), ["currency_code"]),
         flows.where(in_month),

@@ -12,8 +12,9 @@ from ledgercheck import codes
 from ledgercheck.functions.money import AMOUNT, total
 from ledgercheck.functions.periods import Period, month_of, shard_of
 from ledgercheck.operators.entries import valid_documents
-from ledgercheck.operators.joins import lookup, matching
+from ledgercheck.operators.joins import lookup
 from ledgercheck.operators.labels import with_label
+from ledgercheck.operators.salting import join_scan
 
 
 def manual_receivables(
@@ -98,12 +99,13 @@ def fee_split(
     selected = orders.where(F.col("order_type") == order_type).select(
         F.col("order_code").alias("cbl_refer_code")
     )
-    return matching(balance_log.where(F.col("ft_code") == fee), selected, "cbl_refer_code").select(
+    entries = balance_log.where(F.col("ft_code") == fee).select(
         "cbl_refer_code",
         "currency_code",
         value_if(codes.LOG_DEBIT).alias("out_amount"),
         value_if(codes.LOG_CREDIT).alias("in_amount"),
     )
+    return join_scan(entries, selected.distinct(), "cbl_refer_code", "semi")
 
 
 def battery_stock(products: DataFrame, *, own_stock_only: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgercheck.scratch import materialize
 from ledgercheck.session import shuffle_partitions
 
-_LANES, _LANE = "_lanes", "_lane"
+_LANES, _LANE, _SPLIT = "_lanes", "_lane", "_split"
 
 
 def hot_keys(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
@@ -44,3 +44,16 @@ def salted_join(
     dealt = with_lane(rows, F.pmod(F.xxhash64(salt), lanes))
     repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [on, _LANE], how).drop(_LANE)
+
+
+def join_scan(
+    rows: DataFrame, table: DataFrame, on: str, how: str, *, probed_share: float = 0.01
+) -> DataFrame:
+    """A salted join for rows straight from a source, among which may be masses of copies.
+
+    Only its place in the source tells a row from its copies, so that is the salt. The hot keys
+    are counted on a sample, which decides how the work is spread but never what is returned.
+    """
+    hot = hot_keys(rows.select(on).sample(probed_share, seed=0).groupBy(on).count(), on)
+    placed = rows.withColumn(_SPLIT, F.spark_partition_id())
+    return salted_join(placed, table, on, hot, F.col(_SPLIT), how).drop(_SPLIT)

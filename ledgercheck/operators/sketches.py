@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgercheck.functions.bits import WORD_SHIFT, single_bit
 from ledgercheck.functions.nulls import filled
 from ledgercheck.operators.joins import lookup
+from ledgercheck.operators.running import sum_before
+from ledgercheck.scratch import materialize
 
 # 2**14 buckets give a standard error of 0.8% in 8 KB.
 _LOG_BUCKETS = 14
@@ -76,6 +78,25 @@ def quantiles(
     )
 
 
+def money_quantiles(
+    rows: DataFrame, by: Sequence[str], amount: str, percents: Sequence[int], count_name: str
+) -> DataFrame:
+    """Like ``quantiles``, from a histogram of the amounts, as a sketch of doubles loses cents.
+
+    Prices repeat, so the histogram is far smaller than the rows, and it is summed where they are.
+    """
+    histogram = materialize(rows.groupBy(*by, amount).count())
+    sizes = histogram.groupBy(*by).agg(F.sum("count").alias(count_name))
+    ranked = sum_before(histogram, by, [amount], before=F.col("count"))
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("before") * 100 < F.col(count_name) * percent
+        return F.max(F.when(reached, F.col(amount))).alias(f"p{percent}")
+
+    sized = lookup(ranked, sizes, by, "inner", null_safe=True)
+    return sized.groupBy(*by, count_name).agg(*map(percentile, percents))
+
+
 def heavy_accounts(flows: DataFrame, min_share: float = 0.02, error: float = 0.005) -> DataFrame:
     """Per ledger month, every account with ``min_share`` of the rows, by a frequent-items sketch.
 

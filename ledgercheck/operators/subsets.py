@@ -1,50 +1,164 @@
-"""Small sets of amounts that add up to a target, found by joins instead of by trying all sets."""
+"""The smallest set of amounts that adds up to a target.
+
+Sets are searched in order of size by meeting in the middle: the sums of all sets of half the size
+are matched with each other. Their number grows exponentially, so a search that would have to hold
+more than ``max_half_sets`` of them ends there, and says that it is incomplete.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import comb
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgercheck.functions.money import TOTAL, total
 from ledgercheck.operators.joins import lookup, stack
+from ledgercheck.shipping import ship_library
+
+# Enough to try all sets of 20 suspects, sets of up to 6 of 100, and of up to 4 of 700.
+MAX_HALF_SETS = 250_000
+
+
+class Search(NamedTuple):
+    """The first smallest set by position, how many of that size fit, and if all were tried."""
+
+    positions: list[int]
+    ways: int
+    complete: bool
+
 
+class _Sets(NamedTuple):
+    """All sets of one size, in lexical order, as ascending positions after a leading -1."""
 
-def smallest_sets(suspects: DataFrame, by: Sequence[str], causes: Sequence[str]) -> DataFrame:
+    members: np.ndarray
+    sums: np.ndarray
+
+    def grown(self, values: np.ndarray) -> Self:
+        rows, added = np.nonzero(self.members[:, -1:] < np.arange(len(values)))
+        return _Sets(np.column_stack([self.members[rows], added]), self.sums[rows] + values[added])
+
+
+def smallest_sets(
+    suspects: DataFrame,
+    by: Sequence[str],
+    causes: Sequence[str],
+    max_half_sets: int = MAX_HALF_SETS,
+) -> DataFrame:
     """Per group, the fewest suspects whose ``effect`` adds up to the group's ``rest``.
 
-    The answer is one or two ``items``, or else some whole ``causes``, meaning all suspects with
-    such a ``cause``. ``item`` identifies a suspect, and the lower one wins a tie. A group that
-    has no such set gives no row.
+    ``item`` identifies a suspect, and lower ones win a tie. The answer is some ``items``, and is
+    ``ambiguous`` if another set of that ``size`` fits as well. A search that is not ``complete``
+    may still end with whole ``causes``, meaning all suspects with such a ``cause``. Without any
+    answer, ``size`` is null. A group too large for one task is searched with joins.
     """
+    counts = suspects.groupBy(*by).agg(F.count("*").alias("suspects"))
+    counted = lookup(suspects, counts, by, "inner", null_safe=True)
+    pairs_fit = F.col("suspects") * (F.col("suspects") - 1) <= 2 * max_half_sets
+    answers = stack(
+        _searched(counted.where(pairs_fit), by, max_half_sets),
+        _ones_and_twos(counted.where(~pairs_fit), by),
+        _whole_causes(suspects, by, causes),
+        counts,
+    )
+    answer = F.when(F.col("size") > 0, F.struct("size", "causes", "items", "ambiguous"))
     return (
-        stack(_ones_and_twos(suspects, by), _whole_causes(suspects, by, causes))
-        .groupBy(*by)
-        .agg(F.min(F.struct("size", "causes", "items")).alias("best"))
-        .select(*by, "best.items", "best.causes")
+        answers.groupBy(*by)
+        .agg(F.min(answer).alias("best"), (F.count_if("complete") > 0).alias("complete"))
+        .select(*by, "best.*", "complete")
     )
 
 
+def smallest_subset(amounts: Sequence[int], target: int, max_half_sets: int) -> Search:
+    """Sums wrap around at 64 bits, so that amounts of any size can take part."""
+    values = np.array([amount % 2**64 for amount in amounts], np.uint64)
+    levels = [_Sets(np.array([[-1]]), np.zeros(1, np.uint64))]
+    for size in range(1, len(values) + 1):
+        if size % 2:
+            if size > 1 and comb(len(values), len(levels)) > max_half_sets:
+                return Search([], 0, False)
+            levels.append(levels[-1].grown(values))
+        positions, ways = _meet(levels[size // 2], levels[-1], target % 2**64, len(values))
+        if ways:
+            return Search(positions, ways, True)
+    return Search([], 0, True)
+
+
+def _meet(heads: _Sets, tails: _Sets, target: int, n_values: int) -> tuple[list[int], int]:
+    """Match each head with the tails that complete its sum and start after its last member."""
+    wanted = np.concatenate([np.uint64(target) - heads.sums, tails.sums])
+    ranks = np.unique(wanted, return_inverse=True)[1] * n_values
+    head_ranks, tail_ranks = np.split(ranks, [len(heads.sums)])
+    keys = tail_ranks + tails.members[:, 1]
+    order = np.argsort(keys, kind="stable")
+    first = np.searchsorted(keys[order], head_ranks + heads.members[:, -1] + 1)
+    counts = np.searchsorted(keys[order], head_ranks + n_values) - first
+    if not counts.any():
+        return [], 0
+    head = np.flatnonzero(counts)[0]
+    return [*heads.members[head, 1:], *tails.members[order[first[head]], 1:]], int(counts.sum())
+
+
+def _searched(suspects: DataFrame, by: Sequence[str], max_half_sets: int) -> DataFrame:
+    ship_library(suspects.sparkSession)
+    schema = suspects.select(*by, F.array("item").alias("items")).schema.toNullable()
+    schema = schema.add("ambiguous", "boolean").add("complete", "boolean")
+
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        *amounts, target = (
+            int(amount * 100) for amount in (*group["effect"].to_pylist(), group["rest"][0].as_py())
+        )
+        found = smallest_subset(amounts, target, max_half_sets)
+        answer = {name: group[name][0].as_py() for name in by} | {
+            "items": [group["item"][position].as_py() for position in found.positions],
+            "ambiguous": found.ways > 1,
+            "complete": found.complete,
+        }
+        return pa.Table.from_pylist([answer], to_arrow_schema(schema))
+
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("item"))
+    ordered = suspects.select(*by, "rest", "effect", "item", place.alias("place"))
+    return ordered.groupBy(*by).applyInArrow(search, schema).withColumn("size", F.size("items"))
+
+
 def _ones_and_twos(suspects: DataFrame, by: Sequence[str]) -> DataFrame:
-    effect, rest = F.col("effect"), F.col("rest")
+    effect, rest, count = F.col("effect"), F.col("rest"), F.col("count")
     effects = suspects.groupBy(*by, rest, effect).agg(
-        F.min("item").alias("first"), F.max("item").alias("last")
+        F.min("item").alias("first"), F.max("item").alias("last"), F.count("*").alias("count")
+    )
+    ones = effects.where(effect == rest).withColumns(
+        {"items": F.array("first"), "involved": count}
     )
-    ones = effects.where(effect == rest).select(*by, F.array("first").alias("items"))
     # An effect that is its own complement needs a second suspect of the same size.
-    other = F.when(effect * 2 == rest, F.col("last")).otherwise(F.col("first")).alias("other")
-    complements = effects.select(*by, (rest - effect).cast(TOTAL).alias("effect"), other)
+    is_half = effect * 2 == rest
+    complements = effects.select(
+        *by,
+        (rest - effect).cast(TOTAL).alias("effect"),
+        F.when(is_half, F.col("last")).otherwise(F.col("first")).alias("other"),
+        F.when(is_half, 0).otherwise(count).alias("others"),
+    )
     twos = (
         lookup(effects, complements, [*by, "effect"], "inner", null_safe=True)
         .where(F.col("first") < F.col("other"))
-        .select(*by, F.array("first", "other").alias("items"))
+        .withColumns({"items": F.array("first", "other"), "involved": count + F.col("others")})
+    )
+    return (
+        stack(ones, twos)
+        .groupBy(*by, F.size("items").alias("size"))
+        .agg(F.min("items").alias("items"), F.sum("involved").alias("involved"))
+        .withColumns({"ambiguous": F.col("involved") > F.col("size"), "complete": F.lit(True)})
     )
-    return stack(ones, twos).withColumn("size", F.size("items"))
 
 
 def _whole_causes(suspects: DataFrame, by: Sequence[str], causes: Sequence[str]) -> DataFrame:
+    """These count only beyond the sizes that were searched, where other sets may fit as well."""
     choices = [
         F.lit(list(choice))
         for count in range(1, len(causes) + 1)
@@ -58,4 +172,5 @@ def _whole_causes(suspects: DataFrame, by: Sequence[str], causes: Sequence[str])
         .groupBy(*by, "rest", "causes")
         .agg(F.sum("size").alias("size"), total("effect").alias("effect"))
         .where(F.col("effect") == F.col("rest"))
+        .withColumn("ambiguous", F.lit(True))
     )

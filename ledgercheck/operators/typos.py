@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercheck.operators.joins import lookup
+from ledgercheck.operators.joins import lookup, matching
+from ledgercheck.scratch import materialize
 
 _WHOLE = 0
 
@@ -16,36 +17,60 @@ def tracking_number_suggestions(
     """For each listed number that no return has, the returns that are one slip away.
 
     A return is filed under its whole number and under each way of leaving one position blank.
-    A listed number asks for exactly the entries that undoing one slip would give. So every
-    joined row is a true match, and the work grows with the input plus the answer.
+    A listed number asks for exactly the entries that undoing one slip would give. Entries meet as
+    hashes, so a number adds bytes in proportion to its length; the texts then confirm each match.
     """
-    known = returns.select(F.col("tracking_no").alias("tracking_number"))
-    listed = checks.where(F.length("tracking_number") >= min_length).select("tracking_number")
-    unknown = listed.distinct().join(known.distinct(), "tracking_number", "anti")
-    # A pasted block of text is not taken apart if the other side has nothing nearly as long.
-    asked = _corrections(unknown.where(F.length("tracking_number") <= _longest(known) + 1))
-    filed = _filed(returns.where(F.length("tracking_no") <= _longest(listed) + 1))
-    return (
-        lookup(filed, asked, ["blank", "rest"], "inner")
-        .select("tracking_number", "asro_code", "tracking_no", "slip")
-        .distinct()
+    typed, real = F.col("tracking_number"), F.col("tracking_no")
+    known = returns.where(real.isNotNull()).select(real).distinct()
+    listed = checks.where(F.length(typed) >= min_length).select(typed).distinct()
+    unknown = materialize(listed.join(known, typed == real, "anti"))
+    asked = _corrections(_of_similar_length(unknown, known))
+    filed = _filed(_of_similar_length(known, unknown))
+    matches = (
+        lookup(filed, asked, "entry", "inner")
+        .groupBy("typed_id", "real_id", "slip")
+        .agg(F.min("place").alias("place"))
+    )
+    typed_texts = unknown.withColumn("typed_id", F.xxhash64(typed))
+    real_texts = returns.select("asro_code", real, F.xxhash64(real).alias("real_id"))
+    paired = lookup(lookup(matches, typed_texts, "typed_id"), real_texts, "real_id", "inner")
+    confirmed = F.exists(
+        _undone_slips(),
+        lambda undone: (undone.slip == F.col("slip")) & (undone.rest == _rest(undone.blank)),
     )
+    return paired.where(confirmed).select(typed, "asro_code", real, "slip").distinct()
 
 
-def _longest(numbers: DataFrame) -> Column:
-    return numbers.agg(F.max(F.length("tracking_number"))).scalar()
+def _of_similar_length(numbers: DataFrame, others: DataFrame) -> DataFrame:
+    """A slip changes the length by one at most, so other numbers need not be taken apart."""
+    other_length = F.length(others.columns[0])
+    lengths = others.select(F.explode(F.sequence(other_length - 1, other_length + 1)).alias("size"))
+    return matching(numbers.withColumn("size", F.length(numbers.columns[0])), lengths, "size")
 
 
-def _filed(returns: DataFrame) -> DataFrame:
-    number, blank = F.col("tracking_no"), F.col("blank")
-    return (
-        returns.select("asro_code", number)
-        .withColumn("blank", F.explode(F.sequence(F.lit(_WHOLE), F.length(number))))
-        .withColumn("rest", F.when(blank == _WHOLE, number).otherwise(_without(number, blank)))
+def _filed(known: DataFrame) -> DataFrame:
+    return known.withColumn("blank", F.explode(F.sequence(F.lit(_WHOLE), "size"))).select(
+        F.xxhash64("tracking_no").alias("real_id"),
+        F.xxhash64("blank", _rest(F.col("blank"))).alias("entry"),
     )
 
 
+def _rest(blank: Column) -> Column:
+    number = F.col("tracking_no")
+    return F.when(blank == _WHOLE, number).otherwise(_without(number, blank))
+
+
 def _corrections(listed: DataFrame) -> DataFrame:
+    return (
+        listed.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("size") + 1)))
+        .select(F.xxhash64("tracking_number").alias("typed_id"), "place", F.inline(_undone_slips()))
+        .where(F.col("rest").isNotNull())
+        .select("typed_id", "place", "slip", F.xxhash64("blank", "rest").alias("entry"))
+    )
+
+
+def _undone_slips() -> Column:
+    """The entries that a listed number asks for if the slip was made at ``place``."""
     number, place = F.col("tracking_number"), F.col("place")
     length = F.length(number)
     exchanged = F.overlay(number, F.reverse(F.substring(number, place, 2)), place)
@@ -55,14 +80,12 @@ def _corrections(listed: DataFrame) -> DataFrame:
             F.lit(slip).alias("slip"), blank.alias("blank"), F.when(possible, rest).alias("rest")
         )
 
-    corrections = F.array(
+    return F.array(
         correction("changed", place <= length, place, _without(number, place)),
         correction("dropped", F.lit(True), place, number),
         correction("extra", place <= length, F.lit(_WHOLE), _without(number, place)),
         correction("swapped", place < length, F.lit(_WHOLE), exchanged),
     )
-    places = F.explode(F.sequence(F.lit(1), length + 1))
-    return listed.withColumn("place", places).select(number, F.inline(corrections))
 
 
 def _without(text: Column, place: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercheck.functions.periods import settlement_period
 from ledgercheck.operators import accounts, balances, explanation
+from ledgercheck.operators.subsets import MAX_HALF_SETS
 from ledgercheck.plans.defaults import RUN_DATE
 from ledgercheck.sources import Source, open_tables
 
@@ -37,13 +38,20 @@ def bill_rollforward_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def balance_difference_explanation(
-    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = RUN_DATE,
+    max_half_sets: int = MAX_HALF_SETS,
 ) -> DataFrame:
-    """The doubled, missing and misdated flows behind each account that does not reconcile."""
+    """The doubled, missing and misdated flows behind each account that does not reconcile.
+
+    ``max_half_sets`` bounds the memory of one account's search; see ``operators.subsets``.
+    """
     sources = open_tables(spark, source).several(
         "ledger_flows", "ledger_orders", "ledger_balances", "billing_documents", "billing_lines"
     )
-    return explanation.explain_differences(*sources, settlement_period(run_date))
+    return explanation.explain_differences(*sources, settlement_period(run_date), max_half_sets)
 
 
 def settlement_statements(spark: SparkSession, source: Source) -> DataFrame:

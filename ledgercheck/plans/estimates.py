@@ -27,7 +27,7 @@ def approx_active_orders(
 def approx_fee_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The usual and the extreme size of each fee type, as a basis for review thresholds."""
     fees = audit.positive_fees(open_tables(spark, source)["billing_lines"])
-    return sketches.quantiles(fees, audit.FEE_TYPE, "bi_amount", [50, 90, 99], "line_count")
+    return sketches.money_quantiles(fees, audit.FEE_TYPE, "bi_amount", [50, 90, 99], "line_count")
 
 
 def approx_heavy_accounts(spark: SparkSession, source: Source) -> DataFrame:

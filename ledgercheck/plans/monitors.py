@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgercheck.functions.periods import settlement_period, shard_of
 from ledgercheck.operators import balances, duplicates, mismatch, presence
 from ledgercheck.plans.defaults import RUN_DATE
+from ledgercheck.scratch import WorkingSpace
 from ledgercheck.sinks import ResultStore, open_store
 from ledgercheck.sources import Source, Tables, open_tables
 
@@ -31,9 +32,11 @@ class Monitor:
 
     def run(self, tables: Tables, store: ResultStore, run_date: date, **options: bool) -> DataFrame:
         day = self.dtdate(run_date)
-        findings = self.check(tables, day, **options)
-        dated = findings.withColumn("dtdate", F.lit(day))
-        return store.replace_partitions(self.table, dated, "dtdate", [day]).select(findings.columns)
+        with WorkingSpace():
+            findings = self.check(tables, day, **options)
+            dated = findings.withColumn("dtdate", F.lit(day))
+            published = store.replace_partitions(self.table, dated, "dtdate", [day])
+        return published.select(findings.columns)
 
 
 def _balance_differences(tables: Tables, day: date) -> DataFrame:

@@ -29,6 +29,11 @@ CASES = {
         83,
         [("other_currency", -4), ("other_currency", 4), ("undated", 1), ("undated", 2)],
     ),
+    "three of four": (
+        [flow(n, amount, None) for n, amount in enumerate((1, 2, 4, 50), 1)],
+        83,
+        [("undated", 1), ("undated", 2), ("undated", 4)],
+    ),
     "lost fee": ([], 87, [("not_posted", 3)]),
     "without balance": ([], None, [("no_balance", 90)]),
     "partly explained": ([flow(1, 5)] * 2, 84, [("doubled", -5), ("unexplained", 1)]),
@@ -56,16 +61,31 @@ def explained(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", CASES)
 def test_a_planted_fault_is_found(explained, name):
-    found = sorted((row.cause, row.effect) for row in explained if row.account_code == name)
-    assert found == CASES[name][2]
+    own = [row for row in explained if row.account_code == name and row.finding != "suspect"]
+    assert sorted((row.cause, row.effect) for row in own) == CASES[name][2]
+
+
+@pytest.mark.parametrize(
+    "name, findings",
+    [
+        ("delivered twice", ["fact"]),
+        ("three of four", ["match"] * 3),
+        ("an equal pair", ["ambiguous_match"] * 2),
+        ("not one flow twice", ["remainder", "suspect"]),
+    ],
+)
+def test_each_row_says_how_sure_it_is(explained, name, findings):
+    assert sorted(row.finding for row in explained if row.account_code == name) == findings
 
 
 @pytest.mark.parametrize("tables", ["extract", "messy"])
 def test_the_effects_add_up_to_every_difference(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    differences, effects = defaultdict(list), defaultdict(int)
-    for row in monitors.balance_reconciliation(spark, folder).collect():
-        differences[row.account_code, row.currency_code].append(row.dif_amount)
+    differences = {
+        (row.account_code, row.currency_code, row.dif_amount): row.dif_amount
+        for row in monitors.balance_reconciliation(spark, folder).collect()
+    }
+    effects = defaultdict(int)
     for row in accounts.balance_difference_explanation(spark, folder).collect():
-        effects[row.account_code, row.currency_code] += row.effect
-    assert effects == {key: min(sorted(found), key=abs) for key, found in differences.items()}
+        effects[row[:3]] += row.effect * (row.finding != "suspect")
+    assert effects == differences

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
-from ledgercheck.operators import duplicates, mismatch, presence, quality
+from ledgercheck.functions.periods import settlement_period
+from ledgercheck.operators import duplicates, entries, explanation, mismatch, presence, quality
+from ledgercheck.scratch import materialize
 from ledgercheck.sources import FileTables
 from tests.compare import plan
 
@@ -17,6 +19,20 @@ def tables(spark, extract):
     return FileTables(spark, extract)
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """The intermediate results that the operators materialize, as they were defined."""
+    seen = []
+
+    def noting(rows):
+        seen.append(rows)
+        return materialize(rows)
+
+    for module in (explanation, presence):
+        monkeypatch.setattr(module, "materialize", noting)
+    return seen
+
+
 def scan(rows, table):
     """The filters pushed into a table's one scan, and the columns it reads."""
     nodes = plan(rows, "formatted").split("\n\n")
@@ -35,14 +51,53 @@ def test_the_mismatch_monitor_reads_one_days_orders_and_lines(tables):
     assert columns == ["bb_id", "bi_amount", "create_currency_code"]
 
 
-def test_the_sync_monitor_reads_only_recent_headers_and_lines(tables):
-    rows = presence.orders_not_in_ledger(*tables.several(*ORDER_TABLES), date(2020, 11, 1))
+def test_the_sync_monitor_reads_only_recent_headers_and_lines(tables, steps):
+    presence.orders_not_in_ledger(*tables.several(*ORDER_TABLES), date(2020, 11, 1))
+    (rows,) = steps
     assert "GreaterThanOrEqual(add_time,2020-10-22" in scan(rows, "ledger_orders")[0]
     filters, columns = scan(rows, "billing_lines")
     assert "LessThanOrEqual(bb_id" in filters
     assert columns == ["bb_id", "create_currency_code"]
 
 
+def first_readers(rows, table):
+    """For each scan of a table, whether a join or an aggregate is the first to get its rows."""
+
+    def walk(node, above):
+        if node.nodeName() == "LogicalRelation":
+            if f"{table}.parquet" in node.relation().location().toString():
+                yield above
+        for number in range(node.children().size()):
+            step = node.nodeName() if node.nodeName() in ("Join", "Aggregate") else above
+            yield from walk(node.children().apply(number), step)
+
+    return set(walk(rows._jdf.queryExecution().optimizedPlan(), None))
+
+
+def test_whole_tables_are_narrowed_by_a_join_before_they_are_grouped(tables):
+    *sources, flows = tables.several(*ORDER_TABLES, "ledger_flows")
+    day = date(2020, 11, 1)
+    for rows, table in [
+        (presence.orders_not_in_ledger(*sources, day), "wms_orders"),
+        (mismatch.charged_order_mismatches(*sources, flows, day), "wms_orders"),
+        (presence.cancelled_orders_still_charged(sources[0], flows), "ledger_flows"),
+    ]:
+        assert first_readers(rows, table) == {"Join"}
+
+
+def test_the_explanation_picks_its_accounts_before_it_groups_the_ledger(tables, steps):
+    sources = tables.several("ledger_flows", "ledger_orders", "ledger_balances", *ORDER_TABLES[1:3])
+    explanation.explain_differences(*sources, settlement_period(date(2020, 11, 4)))
+    # The first step is the reconciliation itself, which sums up one period.
+    assert set().union(*(first_readers(rows, "ledger_flows") for rows in steps[1:])) == {"Join"}
+
+
+def test_one_old_id_does_not_open_all_history(spark):
+    ids = spark.range(1_000_000)
+    near = entries.near_ids(ids.where("id = 5 OR id >= 999990"), "id")
+    assert ids.where(near).count() == 11
+
+
 def test_several_run_dates_share_one_scan_and_one_shuffle(tables):
     run_dates = [date(2020, 11, 3), date(2020, 11, 4)]
     rows = duplicates.duplicate_postings(tables["ledger_flows"], run_dates)

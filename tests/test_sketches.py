@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgercheck.operators import sketches
 from ledgercheck.plans import estimates, sync
 from tests.compare import exact
-from tests.samples import flow, frame
+from tests.samples import flow, frame, line
 
 
 @pytest.fixture(params=["large_extract", "messy", "empty"])
@@ -73,6 +73,13 @@ def test_fee_quantiles(spark, tables):
     assert_quantiles(found, groups, [0.5, 0.9, 0.99])
 
 
+def test_fee_quantiles_keep_all_eighteen_digits(spark, source):
+    amounts = ["99999999999999.99"] * 5 + ["9999999999999999.98"] * 4 + ["9999999999999999.99"]
+    folder = source(billing_lines=[line(n, 1, amount) for n, amount in enumerate(amounts)])
+    (found,) = estimates.approx_fee_quantiles(spark, folder).collect()
+    assert [str(amount) for amount in found[3:]] == list(dict.fromkeys(amounts))
+
+
 def test_lag_quantiles(spark, tables):
     groups = exact(
         tables,

@@ -2,22 +2,16 @@ import random
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
-from ledgercheck.operators.subsets import smallest_sets
+from ledgercheck.operators.subsets import smallest_sets, smallest_subset
 from tests.samples import money
 
 CAUSES = ("a", "b", "c")
 
 
-def allowed_sets(suspects):
-    for count in (1, 2):
-        yield from combinations(suspects, count)
-    for count in (1, 2, 3):
-        for causes in combinations(CAUSES, count):
-            yield [suspect for suspect in suspects if suspect["cause"] in causes]
-
-
-def test_the_search_finds_what_trying_every_allowed_set_finds(spark, many_partitions):
+@pytest.fixture(scope="module")
+def groups():
     draw, groups = random.Random(5), {}
     for owner in [None, *range(200)]:
         shared = {"owner": owner, "rest": money(draw.randint(1, 20))}
@@ -25,18 +19,49 @@ def test_the_search_finds_what_trying_every_allowed_set_finds(spark, many_partit
             dict(shared, item=item, cause=draw.choice(CAUSES), effect=money(draw.randint(-4, 9)))
             for item in range(draw.randint(1, 8))
         ]
+    return groups
+
+
+def search(spark, groups, **settings):
     rows = spark.createDataFrame(pa.Table.from_pylist(sum(groups.values(), [])))
-    found = {row.owner: row for row in smallest_sets(rows, ["owner"], CAUSES).collect()}
+    return {row.owner: row for row in smallest_sets(rows, ["owner"], CAUSES, **settings).collect()}
+
+
+def sets_up_to(suspects, size):
+    return [list(chosen) for count in range(size) for chosen in combinations(suspects, count + 1)]
+
+
+def smallest_fitting(sets, rest):
+    fitting = [chosen for chosen in sets if sum(suspect["effect"] for suspect in chosen) == rest]
+    return [chosen for chosen in fitting if len(chosen) == min(map(len, fitting))]
 
-    assert 0 < len(found) < len(groups)
+
+def test_the_search_finds_what_trying_every_set_finds(spark, groups, many_partitions):
+    found = search(spark, groups)
     for owner, suspects in groups.items():
-        fitting = [
-            list(chosen)
-            for chosen in allowed_sets(suspects)
-            if sum(suspect["effect"] for suspect in chosen) == suspects[0]["rest"]
-        ]
-        assert (owner in found) == bool(fitting)
-        if fitting:
-            items, causes = found[owner]["items"] or [], found[owner]["causes"] or []
-            chosen = [row for row in suspects if row["item"] in items or row["cause"] in causes]
-            assert chosen in fitting and len(chosen) == min(map(len, fitting))
+        smallest = smallest_fitting(sets_up_to(suspects, len(suspects)), suspects[0]["rest"])
+        first = [suspect["item"] for suspect in smallest[0]] if smallest else None
+        assert found[owner]["items"] == first
+        assert bool(found[owner].ambiguous) == (len(smallest) > 1)
+        assert found[owner].complete
+    assert {row.size for row in found.values()} >= {None, 1, 2, 3, 4}
+
+
+def test_groups_too_large_for_a_task_are_tried_by_ones_twos_and_causes(spark, groups):
+    found = search(spark, groups, max_half_sets=0)
+    for owner, suspects in groups.items():
+        small, rest = sets_up_to(suspects, 2), suspects[0]["rest"]
+        choices = sets_up_to(CAUSES, 3)
+        whole = [[row for row in suspects if row["cause"] in choice] for choice in choices]
+        items, causes = found[owner]["items"] or [], found[owner]["causes"] or []
+        chosen = [row for row in suspects if row["item"] in items or row["cause"] in causes]
+        assert chosen in (smallest_fitting(small + whole, rest) or [[]])
+        assert found[owner].complete == (bool(items) or len(suspects) == 1)
+        if items:
+            assert found[owner].ambiguous == (len(smallest_fitting(small, rest)) > 1)
+
+
+def test_a_search_that_would_outgrow_its_memory_says_so():
+    amounts = [1 << bit for bit in range(20)]
+    assert smallest_subset(amounts, 0b11111, max_half_sets=200) == ([], 0, False)
+    assert smallest_subset(amounts, sum(amounts), 250_000) == (list(range(20)), 1, True)

@@ -1,7 +1,7 @@
 import random
 
 from ledgercheck.operators.typos import tracking_number_suggestions
-from tests.compare import bag
+from tests.compare import bag, plan
 from tests.samples import frame
 
 ALPHABET = "a \N{GRINNING FACE}"
@@ -38,3 +38,15 @@ def test_suggestions_equal_those_of_making_every_slip(spark):
     )
     assert {slip for *_, slip in expected} == {"extra", "changed", "dropped", "swapped"}
     assert bag(found) == bag(expected)
+
+
+def test_very_long_numbers_match_without_their_variants_being_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    number = "".join(random.Random(1).choices("0123456789", k=10_000))
+    checks = frame(spark, "return_checks", [{"tracking_number": number[:-9] + "x" + number[-8:]}])
+    returns = frame(spark, "return_orders", [{"asro_code": "R1", "tracking_no": number}])
+    found = tracking_number_suggestions(checks, returns)
+    assert [(row.asro_code, row.slip) for row in found.collect()] == [("R1", "changed")]
+    exchanges = [node for node in plan(found, "formatted").split("\n\n") if ") Exchange" in node]
+    assert exchanges and not any("rest#" in node for node in exchanges)
+    assert not any("entry#" in node and "tracking_n" in node for node in exchanges)
