@@ -12,6 +12,7 @@ from ledgercheck.plans import (
     daily_run,
     estimates,
     ledger,
+    loading,
     monitors,
     orders,
     quality,
@@ -33,6 +34,7 @@ _MODULES = (
     returns,
     reports,
     ledger,
+    loading,
     quality,
     sync,
     estimates,

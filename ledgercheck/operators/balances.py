@@ -15,6 +15,23 @@ from ledgercheck.operators.running import sum_before
 from ledgercheck.scratch import materialize
 
 
+def stack_balances(
+    live: DataFrame, funds: DataFrame, bills: DataFrame, tasks: DataFrame
+) -> DataFrame:
+    """The live balances and the bills' funds in one table, as the balance checks read them.
+
+    ``missing`` names the link, ``bill`` or ``task``, for lack of which funds reach no account.
+    """
+    present = F.lit(True)
+    owned = lookup(bills, tasks.withColumn("has_task", present), "task_id")
+    missing = F.when(F.isnull("has_bill"), "bill").when(F.isnull("has_task"), "task")
+    billed = lookup(funds, owned.withColumn("has_bill", present), "bill_id").withColumns(
+        {"kind": F.lit(codes.BILL_BALANCE), "missing": missing}
+    )
+    current = live.withColumn("kind", F.lit(codes.CURRENT_BALANCE))
+    return stack(current, billed.drop("has_bill", "has_task", "task_id"))
+
+
 def current_balances(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("kind") == codes.CURRENT_BALANCE)
 

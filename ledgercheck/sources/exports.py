@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from collections.abc import Sequence
+from itertools import islice
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,55 +15,63 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgercheck.files import Folder
 from ledgercheck.operators.joins import stack
-from ledgercheck.sources.schemas import SchemaError, schema_of
+from ledgercheck.sources.schemas import SchemaError, plain_name, schema_of
 
 _MONTH_FOLDER = "*" + "[0-9]" * 6
 _SHARD_IN_PATH = r"([0-9]{6})/[^/]*$"
+_MORE_THAN_ANY_FILE = 1 << 40
 
 
-def read_exports(spark: SparkSession, location: str, table: str = "ledger_flows") -> DataFrame:
+def read_exports(
+    spark: SparkSession, location: str, table: str = "ledger_flows", ignore: Sequence[str] = ()
+) -> DataFrame:
     """Read every subfolder of CSV files whose name ends in ``yyyyMM`` as that ledger month.
 
-    Columns are recognised by their header, in any case and order; one that a file lacks is
-    null. An empty field is null and ``""`` is empty text. A file without a header, or with a
-    malformed record, fails the read with the file's name.
+    Columns are recognised by their header, in any order and case, with or without underscores.
+    One that a file lacks is null; one that is neither known nor named in ``ignore`` is an error.
+    An empty field is null and ``""`` is empty text. A file without a header, or with a malformed
+    record, fails the read with the file's name.
     """
     exports = Folder(spark, location)
     months = [exports.path(name) for name in exports.names(_MONTH_FOLDER)]
-    layouts = months and _files_by_header(spark, months, key=schema_of(table).names[0])
+    layouts = months and _files_by_header(spark, months)
     if not layouts:
         raise FileNotFoundError(f"no monthly folder of CSV files in {location}")
-    return stack(*(_read(spark, files, header, table) for header, files in layouts.items()))
+    return stack(*(_read(spark, files, header, table, ignore) for header, files in layouts.items()))
 
 
-def _files_by_header(spark: SparkSession, folders: list[str], key: str) -> dict[str, list[str]]:
-    """The files that are not empty, by their first line. Only their first splits are read."""
-    line = F.col("value")
-    first_lines = (
-        spark.read.text(folders, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            "_metadata.file_path",
-            F.when(F.lower(line).contains(key), line).alias("header"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        .groupBy("file_path", "header")
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("header", "position"))
-    )
+def _files_by_header(spark: SparkSession, folders: list[str]) -> dict[str, list[str]]:
+    """The files that are not empty, by their first line. A task per file stops after that line."""
+    file_by_file = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        file_by_file.conf.set(f"spark.sql.files.{setting}", _MORE_THAN_ANY_FILE)
+    file_by_file.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = file_by_file.read.text(folders, lineSep="\n").select("_metadata.file_path", "value")
     files = defaultdict(list)
-    for path, header in first_lines.collect():
-        if header is None:
-            raise SchemaError(f"{path}: the first line must name {key}")
+    for path, header in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect():
         files[header].append(unquote(path))
     return files
 
 
-def _read(spark: SparkSession, files: list[str], header: str, table: str) -> DataFrame:
-    columns = [name.lower() for name in next(csv.reader([header]))]
+def _columns(file: str, header: str, table: str, ignore: Sequence[str]) -> list[str]:
+    """The declared name of each column of a header."""
+    key, *others = schema_of(table).names
+    known = {plain_name(name): name for name in (*ignore, key, *others)}
+    written = next(csv.reader([header]))
+    columns = [known.get(plain_name(name)) for name in written]
+    if key not in columns:
+        raise SchemaError(f"{file}: the first line must name {key}")
+    if unknown := [name for name, column in zip(written, columns) if column is None]:
+        raise SchemaError(f"{file}: {table} has no column {', '.join(unknown)}")
     if len(set(columns)) < len(columns):
-        raise SchemaError(f"{files[0]}: the header names a column twice")
+        raise SchemaError(f"{file}: the header names a column twice")
+    return columns
+
+
+def _read(
+    spark: SparkSession, files: list[str], header: str, table: str, ignore: Sequence[str]
+) -> DataFrame:
+    columns = _columns(files[0], header, table, ignore)
     declared = {field.name: field.dataType for field in schema_of(table)}
     rows = spark.read.csv(
         files,

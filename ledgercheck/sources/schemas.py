@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    ByteType,
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructType,
+)
 
 DECLARED = {
     "ledger_flows": """
@@ -71,6 +81,14 @@ DECLARED = {
     "wms_labels": "entry_id bigint, kind string, code string, label string",
 }
 
+# The tables in which the ledger itself keeps what ledger_balances stacks.
+BILL_TABLES = {
+    "ledger_live_balances": "account_code string, currency_code string, balance decimal(18,2)",
+    "ledger_bill_funds": "bill_id bigint, currency_code string, balance decimal(18,2)",
+    "ledger_bills": "bill_id bigint, examine_status int, task_id bigint",
+    "ledger_bill_tasks": "task_id bigint, account_code string, period_end timestamp_ntz",
+}
+
 # The text columns and fields by which rows are matched or grouped.
 CODE_COLUMNS = frozenset(
     """
@@ -80,6 +98,8 @@ CODE_COLUMNS = frozenset(
     """.split()
 )
 
+_INTEGER_DIGITS = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
+
 
 class SchemaError(ValueError):
     """A table's columns are not the ones that a job relies on."""
@@ -87,25 +107,66 @@ class SchemaError(ValueError):
 
 @cache
 def schema_of(table: str) -> StructType:
-    return StructType.fromDDL(DECLARED[table])
+    return StructType.fromDDL((DECLARED | BILL_TABLES)[table])
 
 
-def check_schema(table: str, found: StructType, untyped: Collection[str] = ()) -> None:
+def plain_name(column: str) -> str:
+    """What ``OrderNumber``, ``ORDER_NUMBER`` and ``order_number`` have in common."""
+    return column.lower().replace("_", "")
+
+
+def check_schema(table: str, found: StructType) -> None:
     """Raise a ``SchemaError`` that names every missing or mistyped column.
 
-    Names are compared without case, and further columns are allowed. ``untyped`` columns
-    come from folder names, so they have no stored type to compare.
+    Names are compared without case, and further columns are allowed. A number may have a type
+    that widens to the declared one without loss.
     """
-    declared = StructType([field for field in schema_of(table) if field.name not in untyped])
-    problems = list(_differences(table, declared, found))
+    types = {field.name.lower(): field.dataType for field in found}
+    problems = [
+        problem
+        for field in schema_of(table)
+        if not _widens(types.get(field.name), field.dataType)
+        for problem in _differences(f"{table}.{field.name}", field.dataType, types.get(field.name))
+    ]
     if problems:
         raise SchemaError("; ".join(problems))
 
 
-def as_declared(table: str, rows: DataFrame) -> DataFrame:
-    """Check rows against a table's schema, and keep just its columns, in their order."""
+def as_declared(table: str, rows: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Check rows against a table's schema, and keep just its columns, in their order and types.
+
+    ``renames`` leads from the rows' own column names to the declared ones. It need not list
+    names that differ only in case and underscores.
+    """
+    declared = schema_of(table)
+    if rows.schema == declared and not renames:
+        return rows
+    names = {plain_name(name): name for name in declared.names}
+    names |= {plain_name(own): name for own, name in (renames or {}).items()}
+    rows = rows.toDF(*(names.get(plain_name(own), own) for own in rows.columns))
+    if twice := [name for name in declared.names if rows.columns.count(name) > 1]:
+        raise SchemaError(f"{table} has more than one column for {', '.join(twice)}")
     check_schema(table, rows.schema)
-    return rows.select(*schema_of(table).names)
+    widened = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in declared
+        if _widens(rows.schema[field.name].dataType, field.dataType)
+    }
+    return rows.select(*declared.names).withColumns(widened)
+
+
+def _widens(found: DataType | None, declared: DataType) -> bool:
+    """Whether every number of one type is also a number of the other."""
+    if type(found) in _INTEGER_DIGITS:
+        digits = _INTEGER_DIGITS[type(found)]
+        if type(declared) in _INTEGER_DIGITS:
+            return digits <= _INTEGER_DIGITS[type(declared)]
+        found = DecimalType(digits, 0)
+    return (
+        isinstance(found, DecimalType)
+        and isinstance(declared, DecimalType)
+        and 0 <= declared.scale - found.scale <= declared.precision - found.precision
+    )
 
 
 def _differences(name: str, declared: DataType, found: DataType | None) -> Iterator[str]:

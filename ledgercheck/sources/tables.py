@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,21 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from ledgercheck.files import Folder
 from ledgercheck.functions.text import normal_code
 from ledgercheck.session import side_by_side
-from ledgercheck.sources.schemas import CODE_COLUMNS, DECLARED, as_declared, check_schema, schema_of
+from ledgercheck.sources.schemas import CODE_COLUMNS, DECLARED, as_declared, schema_of
+
+Renames = Mapping[str, Mapping[str, str]]
 
 
 class Tables(ABC):
     """Source tables by name: ``tables["ledger_flows"]``.
 
-    A table is opened once, so all results of a run come from the same list of files.
+    A table is opened once, so all results of a run come from the same list of files. Per table,
+    ``renames`` leads from the source's own column names to the declared ones.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, renames: Renames | None = None):
         self.spark = spark
+        self._renames = renames or {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -32,6 +37,9 @@ class Tables(ABC):
     def several(self, *tables: str) -> list[DataFrame]:
         return side_by_side(self.spark, self.__getitem__, tables)
 
+    def _as_declared(self, table: str, rows: DataFrame) -> DataFrame:
+        return as_declared(table, rows, self._renames.get(table))
+
     @abstractmethod
     def _open(self, table: str) -> DataFrame: ...
 
@@ -42,19 +50,26 @@ class FileTables(Tables):
     Where a ledger table has ``shard=yyyyMM`` subfolders, a job reads only the months it needs.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
-        super().__init__(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        file_format: str = "parquet",
+        renames: Renames | None = None,
+    ):
+        super().__init__(spark, renames)
         self._folder = Folder(spark, location)
         self._format = file_format
 
     def _open(self, table: str) -> DataFrame:
         name = f"{table}.{self._format}"
         path = self._folder.path(name)
-        found = self.spark.read.load(path, self._format).schema
-        divided = "shard" in found.names and self._folder.names(f"{name}/shard=*")
-        check_schema(table, found, untyped=["shard"] if divided else [])
-        rows = self.spark.read.load(path, self._format, schema_of(table))
-        return as_declared(table, rows) if divided else rows
+        rows = self.spark.read.load(path, self._format)
+        if "shard" in rows.columns and self._folder.names(f"{name}/shard=*"):
+            # Spark would take the months in the folder names for numbers.
+            stored = StructType([field for field in rows.schema if field.name != "shard"])
+            rows = self.spark.read.load(path, self._format, stored.add("shard", "string"))
+        return self._as_declared(table, rows)
 
     def names(self) -> list[str]:
         """The declared tables that are present."""
@@ -64,12 +79,12 @@ class FileTables(Tables):
 class CatalogTables(Tables):
     """The tables or views of one database in the session's catalog, such as a Hive metastore."""
 
-    def __init__(self, spark: SparkSession, database: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, database: str, renames: Renames | None = None):
+        super().__init__(spark, renames)
         self._database = database
 
     def _open(self, table: str) -> DataFrame:
-        return as_declared(table, self.spark.table(f"{self._database}.{table}"))
+        return self._as_declared(table, self.spark.table(f"{self._database}.{table}"))
 
     def names(self) -> list[str]:
         """The declared tables that are present."""

@@ -44,6 +44,16 @@ def test_case_order_and_extra_columns_do_not_matter(spark, tmp_path, file_format
     assert bag(tables["ledger_flows"]) == bag(flows)
 
 
+def test_own_names_and_narrower_numbers_are_accepted(spark, tmp_path):
+    flows = frame(spark, "ledger_flows", [flow(1, "2.5")])
+    narrow = {"flow_id": F.expr("int(flow_id)"), "amount": F.col("amount").cast("decimal(12,1)")}
+    own = {"flow_id": "Id", "order_number": "OrderNumber"}
+    stored = flows.withColumns(narrow).withColumnsRenamed(own)
+    stored.write.parquet(f"{tmp_path}/ledger_flows.parquet")
+    read = FileTables(spark, tmp_path, renames={"ledger_flows": {"Id": "flow_id"}})["ledger_flows"]
+    assert (read.dtypes, bag(read)) == (flows.dtypes, bag(flows))
+
+
 def test_only_the_needed_months_of_a_divided_ledger_are_scanned(spark, tmp_path):
     flows = frame(spark, "ledger_flows", [flow(1, time="2020-01-05"), flow(2, time="2020-11-05")])
     flows.write.partitionBy("shard").parquet(f"{tmp_path}/ledger_flows.parquet")
@@ -89,12 +99,21 @@ class TestMonthlyExports:
         export("ledger_202002/a.csv", "")
         export("ledger_202002/b.csv", "flow_id,add_time\n2,2020-02-03 04:05:06.000007\n")
         export("notes/a.csv", "not a month")
-        flows = read_exports(spark, tmp_path).select("flow_id", "shard", "amount", "add_time")
-        assert sorted(flows.collect()) == [
+        flows = read_exports(spark, tmp_path, ignore=["extra"])
+        assert sorted(flows.select("flow_id", "shard", "amount", "add_time").collect()) == [
             (1, "202001", money("1.5"), None),
             (2, "202002", None, at("2020-02-03 04:05:06.000007")),
         ]
 
+    def test_names_may_be_written_without_underscores(self, spark, tmp_path, export):
+        export("202001/a.csv", "FlowId,OrderNumber\n1,K1\n")
+        assert read_exports(spark, tmp_path).first().order_number == "K1"
+
+    def test_an_unknown_column_is_refused(self, spark, tmp_path, export):
+        export("202001/a.csv", "flow_id,OrderNo\n1,K1\n")
+        with pytest.raises(SchemaError, match="a.csv: ledger_flows has no column OrderNo"):
+            read_exports(spark, tmp_path)
+
     def test_the_files_of_one_month_may_differ_and_be_compressed(self, spark, tmp_path, export):
         export("ledger 202001/a.csv", 'flow_id,order_number\n1,"two lines\nflow_id"\n')
         (tmp_path / "ledger 202001/b.csv.gz").write_bytes(gzip.compress(b"FLOW_TYPE,flow_id\n0,2"))
