@@ -6,12 +6,15 @@ rows is summed where it is read and no side needs an outer join.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercheck import codes
 from ledgercheck.functions.money import TOTAL, credit, debit, total
 from ledgercheck.functions.nulls import filled
+from ledgercheck.functions.periods import instant
 from ledgercheck.operators.entries import (
     billed_fees,
     each_flow_once,
@@ -97,6 +100,34 @@ def top_disputed_customers(
     ).where(F.col("position") <= top)
 
 
+def adjustments(
+    documents: DataFrame,
+    lines: DataFrame,
+    flows: DataFrame,
+    run_date: date,
+    journal: DataFrame | None = None,
+) -> DataFrame:
+    """What must be debited per code so that, with the ``journal`` so far, posted equals billed."""
+    keys, start = ["code", "currency"], instant(run_date)
+    billed = billed_fees(documents, lines.where(F.col("bi_add_time") < start))
+    posted = each_flow_once(posted_fees(flows.where(F.col("add_time") < start)), *keys, "posted")
+    amounts = stack(billed, posted).withColumn("adjustment", F.lit(None).cast(TOTAL))
+    if journal is not None:
+        amounts = stack(amounts, journal.select(*keys, "adjustment"))
+    missing = F.col("billed") - F.col("posted") - F.col("adjusted_before")
+    return (
+        amounts.where(filled(*keys))
+        .groupBy(*keys)
+        .agg(
+            total("billed").alias("billed"),
+            total("posted").alias("posted"),
+            total("adjustment").alias("adjusted_before"),
+        )
+        .select(F.lit(run_date).alias("run_date"), "*", missing.cast(TOTAL).alias("adjustment"))
+        .where(F.col("adjustment") != 0)
+    )
+
+
 def unreversed_estimates(documents: DataFrame, flows: DataFrame) -> DataFrame:
     """Fees paid twice, because an estimate was not credited back when the real fee came.
 

@@ -59,6 +59,11 @@ def duplicate_alert(findings: DataFrame, since: date) -> DataFrame:
     )
 
 
+def alert_payloads(alerts: DataFrame) -> DataFrame:
+    """Each alert as a JSON object in the column ``value``, as message sinks expect it."""
+    return alerts.select(F.to_json(F.struct("*")).alias("value"))
+
+
 def retried_charges(flows: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Debits that repeat the same charge a little later, each with the time it follows."""
     attempt = [*SAME_FEE, "add_time"]

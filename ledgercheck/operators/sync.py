@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant, month_of, seconds_between
 from ledgercheck.operators.entries import ledger_codes, valid_documents
-from ledgercheck.operators.joins import flag_matches, lookup
+from ledgercheck.operators.joins import flag_matches, lookup, stack
 from ledgercheck.scratch import materialize
 
 TRAITS = ("warehouse_id", "ds_code", "hour")
@@ -68,18 +68,10 @@ def sync_lags(documents: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def case_changes(
-    documents: DataFrame,
-    headers: DataFrame,
-    run_date: date,
-    cases: DataFrame | None = None,
-    deadline_days: int = 3,
+def cases_as_of(
+    documents: DataFrame, headers: DataFrame, run_date: date, deadline_days: int = 3
 ) -> DataFrame:
-    """The cases to open or resolve as of a date, given the ``cases`` recorded so far.
-
-    A code has a case if its first header had not come ``deadline_days`` after the day of its
-    first charge. A resolved case is final, so repeating an old date does not reopen it.
-    """
+    """The codes whose first header had not come ``deadline_days`` after their first charge day."""
     resolved_time, due_date = F.col("resolved_time"), F.col("due_date")
     arrivals = _arrivals(headers.where(F.col("add_time") < instant(run_date)))
     due = (
@@ -92,15 +84,13 @@ def case_changes(
         .withColumn("status", F.when(resolved_time.isNull(), "open").otherwise("resolved"))
     )
     late = resolved_time.isNull() | (F.to_date(resolved_time) >= due_date)
-    if cases is None:
-        return due.where(late)
-    recorded = F.col("recorded")
-    statuses = cases.select("bb_refer_code", F.col("status").alias("recorded"))
-    return (
-        due.join(statuses, "bb_refer_code", "left")
-        .where((recorded.isNull() & late) | ((recorded == "open") & resolved_time.isNotNull()))
-        .drop("recorded")
-    )
+    return due.where(late)
+
+
+def case_changes(recorded: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases that are new or differ from the recorded ones, and those now ``withdrawn``."""
+    gone = recorded.join(cases, "bb_refer_code", "anti").withColumn("withdrawn", F.lit(True))
+    return stack(cases.subtract(recorded), gone)
 
 
 def _arrivals(headers: DataFrame) -> DataFrame:

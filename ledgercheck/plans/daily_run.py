@@ -27,24 +27,11 @@ FINISHED = "finished"
 
 
 def daily_monitor_run(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    run_date: date = RUN_DATE,
-    monitors_per_start: int = 2,
+    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run the day's unfinished monitors and return the number of findings of all four.
-
-    The run stops after every ``monitors_per_start`` monitors and starts again from nothing but
-    the stored record, so it also skips what another run has finished in the meantime.
-    """
-    if monitors_per_start < 1:
-        raise ValueError("each start must run at least one monitor")
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    while unfinished(store, run_date):
-        run_monitors(tables, store, run_date, stop_after=monitors_per_start)
-        store = ResultStore(spark, store.folder.location)
+    """Run the day's unfinished monitors and return the number of findings of all four."""
+    store = open_store(spark, output)
+    run_monitors(open_tables(spark, source), store, run_date)
     return stack(*(_finding_count(store, monitor, run_date) for monitor in DAILY_MONITORS))
 
 

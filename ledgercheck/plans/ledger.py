@@ -24,7 +24,7 @@ IMPORTED_FLOWS = "imported_flows"
 CURRENT_ORDERS = "current_ledger_orders"
 
 _ARCHIVE_NAME = "ledger_archive/catalog_name"
-_MERGED_DELIVERIES = "current_ledger_orders/deliveries"
+_MERGED_IN_THIS_RUN = "current_ledger_orders/unfinished_run"
 
 
 def ledger_range_extract(
@@ -95,10 +95,13 @@ def refresh_archive(store: ResultStore, live: DataFrame, months_per_step: int =
 
 
 def ledger_shard_file_import(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, ignore: Sequence[str] = ()
 ) -> DataFrame:
-    """Load a folder of monthly CSV exports into one typed table, replacing just those months."""
-    flows = read_exports(spark, source)
+    """Load a folder of monthly CSV exports into one typed table, replacing just those months.
+
+    A column that the table does not have stops the load, unless ``ignore`` names it.
+    """
+    flows = read_exports(spark, source, ignore=ignore)
     return open_store(spark, output).replace_partitions(IMPORTED_FLOWS, flows, "shard")
 
 
@@ -111,19 +114,18 @@ def ledger_order_upsert(
 ) -> DataFrame:
     """Keep one current row per ledger order, merging in the headers delivery by delivery.
 
-    The months are cut into deliveries at ``delivery_starts``, and a restart skips those that
-    are merged. The last one is still open, so every run ends by merging it once more.
+    The months are cut into deliveries at ``delivery_starts``. The restart of a stopped run skips
+    those that it has merged. Old months change too, so every new run merges all of them.
     """
     headers, store = open_tables(spark, source)["ledger_orders"], open_store(spark, output)
     shard = F.col("shard")
     for start, end in pairwise(["", *delivery_starts, None]):
         delivery = headers.where((shard >= start) & (shard < end) if end else shard >= start)
-        merged = store.note(_MERGED_DELIVERIES, [])
+        merged = store.note(_MERGED_IN_THIS_RUN, [])
         if [start, end] not in merged:
             with store.transaction():
                 merge_headers(store, delivery)
-                store.set_note(_MERGED_DELIVERIES, [*merged, [start, end]])
-    merge_headers(store, delivery)
+                store.set_note(_MERGED_IN_THIS_RUN, [*merged, [start, end]] if end else None)
     return store.read(CURRENT_ORDERS)
 
 

@@ -12,6 +12,11 @@ from ledgercheck.plans.defaults import RUN_DATE, STAGED_SHARDS, STAGED_SINCE
 from ledgercheck.sinks import open_store
 from ledgercheck.sources import Source, open_tables
 
+ADJUSTMENTS = "settlement_adjustment_journal"
+
+_STAGED = "ledger_first_order_times"
+_STAGED_UNCHECKED = "ledger_first_order_times/unchecked"
+_ADJUSTED_UNTIL = "settlement_adjustment_journal/last_run"
 _BILLING_TABLES = ("billing_documents", "billing_lines")
 _FEE_TABLES = (*_BILLING_TABLES, "ledger_flows")
 
@@ -26,8 +31,10 @@ def ledger_first_order_times(
 ) -> DataFrame:
     """Stage, per ledger month, the earliest order time of outbound orders with recent flows."""
     sources = open_tables(spark, source).several("ledger_flows", "ledger_orders")
-    staged = presence.first_order_times(*sources, shards, since)
-    return open_store(spark, output).append("ledger_first_order_times", staged)
+    store = open_store(spark, output)
+    with store.transaction():
+        store.set_note(_STAGED_UNCHECKED, True)
+        return store.append(_STAGED, presence.first_order_times(*sources, shards, since))
 
 
 def ledger_orders_missing_in_wms(
@@ -38,13 +45,20 @@ def ledger_orders_missing_in_wms(
     shards: Sequence[str] = STAGED_SHARDS,
     since: date = STAGED_SINCE,
 ) -> DataFrame:
-    """Outbound orders that the ledger has charged but the warehouse system does not know."""
+    """Outbound orders that the ledger has charged but the warehouse system does not know.
+
+    If ``ledger_first_order_times`` has run since the last check, its table is checked as it
+    stands. Otherwise this run stages its own rows first.
+    """
     tables, store = open_tables(spark, source), open_store(spark, output)
-    flows, headers, orders = tables.several("ledger_flows", "ledger_orders", "wms_orders")
-    staged = presence.first_order_times(flows, headers, shards, since)
     with store.transaction():
-        staged = store.append("ledger_first_order_times", staged)
-        missing = presence.orders_missing_in_wms(staged, orders)
+        if store.note(_STAGED_UNCHECKED):
+            staged = store.read(_STAGED)
+            store.set_note(_STAGED_UNCHECKED, None)
+        else:
+            sources = tables.several("ledger_flows", "ledger_orders")
+            staged = store.append(_STAGED, presence.first_order_times(*sources, shards, since))
+        missing = presence.orders_missing_in_wms(staged, tables["wms_orders"])
         return store.append("ledger_orders_missing_in_wms", missing)
 
 
@@ -107,3 +121,22 @@ def unreversed_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates that were not credited back when the real fee was debited."""
     sources = open_tables(spark, source).several("billing_documents", "ledger_flows")
     return comparison.unreversed_estimates(*sources)
+
+
+def settlement_adjustment_journal(
+    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Journal the entries that bring the ledger to the billed amounts, and return the journal.
+
+    An entry is taken back by a later one once the ledger has caught up. What is booked stays:
+    a run for the last booked date, or an earlier one, adds nothing.
+    """
+    store, day = open_store(spark, output), run_date.isoformat()
+    if day > store.note(_ADJUSTED_UNTIL, ""):
+        sources = open_tables(spark, source).several(*_FEE_TABLES)
+        journal = store.read(ADJUSTMENTS) if store.has(ADJUSTMENTS) else None
+        entries = comparison.adjustments(*sources, run_date, journal)
+        with store.transaction():
+            store.append(ADJUSTMENTS, entries, by="run_date")
+            store.set_note(_ADJUSTED_UNTIL, day)
+    return store.read(ADJUSTMENTS)

@@ -1,116 +1,106 @@
-"""Jobs that bring a stream up to date with the stored tables and return its live table.
+"""Jobs that run a stream over a landing folder and return its live table.
 
-The tables are replayed in ``deliveries`` parts, and the stream is stopped and restarted
-between them. With ``then_every``, such as "1 minute", the job then goes on, until its stream is
-stopped, with the files that arrive in ``<output>/landing/<table>``.
+A table's Parquet files arrive at or below ``<source>/<table>`` or ``<source>/<table>.parquet``. A
+job works off the files that are new since its last run with the same output, and stops. With
+``every``, such as "1 minute", it keeps looking for more until its stream is stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgercheck.operators import archive
 from ledgercheck.plans.defaults import RUN_DATE
-from ledgercheck.sinks import open_store
-from ledgercheck.sources import Source, open_tables
+from ledgercheck.sinks import ResultStore, open_store
+from ledgercheck.sources import open_tables
 from ledgercheck.streaming import flows, unsynced
-from ledgercheck.streaming.replay import replay
-from ledgercheck.streaming.runner import cached
-
-DELIVERIES = 3
+from ledgercheck.streaming.runner import read_arrivals
 
 
 def stream_ledger_ingest(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Land each arriving flow exactly once in a table by month, and return its control totals."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    replay(tables, ["ledger_flows"], store, flows.ingest, deliveries, then_every)
+    store = _follow(flows.ingest, spark, source, output, every)
     return archive.landing_totals(store.read(flows.LANDED_FLOWS))
 
 
 def stream_account_balances(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep a live balance per account and currency."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    replay(tables, ["ledger_flows"], store, flows.track_balances, deliveries, then_every)
-    return store.read(flows.LIVE_BALANCES)
+    return _follow(flows.track_balances, spark, source, output, every).read(flows.LIVE_BALANCES)
 
 
 def stream_duplicate_charges(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Flag double postings as they arrive instead of the next morning."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    replay(tables, ["ledger_flows"], store, flows.flag_duplicates, deliveries, then_every)
-    return store.read(flows.LIVE_DUPLICATES)
+    return _follow(flows.flag_duplicates, spark, source, output, every).read(flows.LIVE_DUPLICATES)
 
 
 def stream_debit_bursts(
     spark: SparkSession,
-    source: Source,
+    source: str,
     output: str | None = None,
     *,
     min_debits: int = 8,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Warn of runaway charging: accounts debited many times within a sliding hour."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
     start = partial(flows.flag_debit_bursts, min_debits=min_debits)
-    replay(tables, ["ledger_flows"], store, start, deliveries, then_every)
-    return store.read(flows.DEBIT_BURSTS)
+    return _follow(start, spark, source, output, every).read(flows.DEBIT_BURSTS)
 
 
 def stream_amount_mismatch(
     spark: SparkSession,
-    source: Source,
+    source: str,
     output: str | None = None,
     *,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    documents_source: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep a live list of the codes whose billed and posted amounts differ."""
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    with cached(flows.document_codes(tables["billing_documents"])) as documents:
-        start = partial(flows.track_mismatches, documents=documents)
-        replay(tables, ["billing_lines", "ledger_flows"], store, start, deliveries, then_every)
-    return store.read(flows.LIVE_MISMATCHES)
+    """Keep a live list of the codes whose billed and posted amounts differ.
+
+    The fixed table of billing documents lies in ``documents_source``, or else in ``source``.
+    """
+    documents = open_tables(spark, documents_source or source)["billing_documents"]
+    start = partial(flows.track_mismatches, documents=documents)
+    feeds = ["billing_lines", "ledger_flows"]
+    return _follow(start, spark, source, output, every, feeds).read(flows.LIVE_MISMATCHES)
 
 
 def stream_unsynced_documents(
     spark: SparkSession,
-    source: Source,
+    source: str,
     output: str | None = None,
     *,
     run_date: date = RUN_DATE,
-    deliveries: int = DELIVERIES,
-    then_every: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Alert on charges whose ledger order has not shown up within three days.
 
     Deadlines are held against the start of ``run_date``, or the wall clock in a live stream.
     """
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    start = partial(unsynced.flag_unsynced, clock=datetime.now if then_every else lambda: run_date)
-    replay(tables, ["billing_documents", "ledger_orders"], store, start, deliveries, then_every)
-    return store.read(unsynced.OVERDUE_DOCUMENTS)
+    start = partial(unsynced.flag_unsynced, clock=datetime.now if every else lambda: run_date)
+    feeds = ["billing_documents", "ledger_orders"]
+    return _follow(start, spark, source, output, every, feeds).read(unsynced.OVERDUE_DOCUMENTS)
+
+
+def _follow(
+    start: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    landing: str,
+    output: str | None,
+    every: str | None,
+    feeds: Sequence[str] = ("ledger_flows",),
+) -> ResultStore:
+    store = open_store(spark, output)
+    streams = [read_arrivals(spark, landing, table) for table in feeds]
+    start(*streams, store=store, every=every).awaitTermination()
+    return store

@@ -9,19 +9,20 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercheck.functions.periods import instant, settlement_period
+from ledgercheck.functions.periods import instant
 from ledgercheck.models import sync_risk
 from ledgercheck.operators import sketches, sync
 from ledgercheck.operators.entries import valid_documents
 from ledgercheck.plans.defaults import RUN_DATE, TRAINING_END
 from ledgercheck.scratch import materialize
 from ledgercheck.sinks import ResultStore, open_store
-from ledgercheck.sources import Source, Tables, open_tables
+from ledgercheck.sources import Source, open_tables
 
 CASES = "unsynced_code_cases"
 ORDER_FILTER = "ledger_order_filter"
 
 _TABLES = ("billing_documents", "ledger_orders")
+_CASES_AS_OF = "unsynced_code_cases/as_of"
 _FILTER_SIZE = "ledger_order_filter/size"
 _RISK_MODEL = "sync_risk_model/folder"
 
@@ -31,22 +32,20 @@ def unsynced_code_cases(
 ) -> DataFrame:
     """Keep a case for each code that missed the ledger's deadline, resolving it on arrival.
 
-    A new case table is opened as of the start of the run date's settlement period.
+    The stored table becomes what a first run on that date would give, so rows that came late
+    correct or withdraw cases. A date before the last one applied changes nothing.
     """
-    tables, store = open_tables(spark, source), open_store(spark, output)
-    if not store.has(CASES):
-        update_cases(tables, store, settlement_period(run_date).start)
-    update_cases(tables, store, run_date)
+    store, day = open_store(spark, output), run_date.isoformat()
+    if day >= store.note(_CASES_AS_OF, day):
+        sources = open_tables(spark, source).several(*_TABLES)
+        cases = materialize(sync.cases_as_of(*sources, run_date))
+        recorded = store.read(CASES) if store.has(CASES) else cases.limit(0)
+        with store.transaction():
+            store.upsert(CASES, sync.case_changes(recorded, cases), ["bb_refer_code"], "withdrawn")
+            store.set_note(_CASES_AS_OF, day)
     return store.read(CASES)
 
 
-def update_cases(tables: Tables, store: ResultStore, run_date: date) -> None:
-    """Open and resolve the stored cases as of a date."""
-    cases = store.read(CASES) if store.has(CASES) else None
-    changes = sync.case_changes(*tables.several(*_TABLES), run_date, cases)
-    store.upsert(CASES, changes, ["bb_refer_code"])
-
-
 def sync_failure_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """Warehouses, kinds of business and hours in which charges go missing unusually often."""
     return sync.failure_hotspots(sync.sync_outcomes(*open_tables(spark, source).several(*_TABLES)))

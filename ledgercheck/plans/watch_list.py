@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from ledgercheck.sources import Source, Tables, open_tables
 
 WATCH_LIST = "watch_list"
 _LAST_RUN = "watch_list/last_run"
+_SEEDED_UNTIL = "watch_list/seeded_until"
 
 
 def watch_list_seed(
@@ -68,13 +70,17 @@ def watch_list_catch_up(
     """Apply every daily run of the watch list that is missing up to a date.
 
     Each day's list is published together with its date, so a restart goes on after the last
-    one. ``first_run`` says where to begin with a list that has only been seeded.
+    one. A new list is seeded at least up to the new day of ``first_run``, and a list that was
+    seeded up to an earlier day goes on from there, so no day is ever passed over.
     """
     tables, store = open_tables(spark, source), open_store(spark, output)
+    first_day = watch_list.newly_old_day(first_run)
     if not store.has(WATCH_LIST):
-        _seed(tables, store, seed_period)
+        _seed(tables, store, replace(seed_period, end=max(seed_period.end, first_day)))
     if applied := last_run(store):
         first_run = applied + timedelta(days=1)
+    elif seeded_until := store.note(_SEEDED_UNTIL):
+        first_run -= max(first_day - date.fromisoformat(seeded_until), timedelta(0))
     missing = [first_run + timedelta(days=day) for day in range((run_date - first_run).days + 1)]
 
     flows = tables["ledger_flows"]
@@ -97,7 +103,9 @@ def last_run(store: ResultStore) -> date | None:
 def _seed(tables: Tables, store: ResultStore, period: Period, live_only: bool = True) -> None:
     sources = tables.several("ledger_flows", "wms_orders")
     seed = watch_list.seed_watch_list(*sources, period, live_orders_only=live_only)
-    _publish(store, seed, None)
+    with store.transaction():
+        _publish(store, seed, None)
+        store.set_note(_SEEDED_UNTIL, period.end.isoformat())
 
 
 def _publish(store: ResultStore, watched: DataFrame, run_date: date | None) -> None:

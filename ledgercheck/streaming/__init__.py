@@ -1,5 +1,5 @@
 """Continuous versions of the checks, on Structured Streaming.
 
-Ledger rows can be weeks late and none may be lost, so no stream here has a watermark. Their
-state lies in RocksDB, on disk, and each batch writes only what it changed.
+Ledger rows can be weeks late and none may be lost, so no stream here has a watermark. A batch
+looks up only the history of its own keys, and writes only what it changed.
 """

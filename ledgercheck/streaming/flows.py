@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,18 @@ from ledgercheck import codes
 from ledgercheck.functions.money import TOTAL, balance_change, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.operators.duplicates import SAME_POSTING
-from ledgercheck.operators.entries import ACCOUNT, moves_money, posted_fees, valid_documents
-from ledgercheck.operators.joins import stack
+from ledgercheck.operators.entries import (
+    ACCOUNT,
+    moves_money,
+    near_ids,
+    posted_fees,
+    valid_documents,
+)
+from ledgercheck.operators.joins import matching, stack
+from ledgercheck.scratch import materialize
 from ledgercheck.sinks import ResultStore
-from ledgercheck.streaming.combiners import first_deliveries, partial_sums
-from ledgercheck.streaming.runner import start, state_partitions
+from ledgercheck.streaming.history import land_once, with_related
+from ledgercheck.streaming.runner import start
 
 LANDED_FLOWS = "landed_flows"
 LIVE_BALANCES = "live_balances"
@@ -22,105 +31,88 @@ LIVE_DUPLICATES = "live_duplicates"
 LIVE_MISMATCHES = "live_mismatches"
 DEBIT_BURSTS = "debit_bursts"
 
+_CODE_TOTALS = "live_code_totals"
 
-def ingest(flows: DataFrame, store: ResultStore, every: str | None = None) -> StreamingQuery:
-    """Append each flow once to a table divided by month.
 
-    The table itself is the record of what has landed. A batch is compared only with the id
-    range that it has in each month, which the files' statistics narrow down to few files.
-    """
+def ingest(flows: DataFrame, store: ResultStore, every: str | None = None) -> StreamingQuery:
+    """Append each flow once to a table divided by month."""
 
     def append_new(batch: DataFrame) -> None:
-        if store.has(LANDED_FLOWS):
-            fresh = batch.distinct().join(_landed_near(store, batch), "flow_id", "anti")
-            store.append(LANDED_FLOWS, fresh, by="shard")
-        else:
-            store.replace(LANDED_FLOWS, batch.distinct(), by="shard", sort_by="flow_id")
+        land_once(store, LANDED_FLOWS, batch)
 
     return start(LANDED_FLOWS, flows, store, append_new, every)
 
 
-def _landed_near(store: ResultStore, batch: DataFrame) -> DataFrame:
-    months = batch.groupBy("shard").agg(F.min("flow_id"), F.max("flow_id")).collect()
-    near = F.lit(False)
-    for _, first_id, last_id in months:
-        near |= F.col("flow_id").between(first_id, last_id)
-    return store.read(LANDED_FLOWS, [month.shard for month in months]).where(near)
-
-
 def track_balances(
     flows: DataFrame, store: ResultStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's balance, number of flows and latest time per currency."""
-    movements = flows.where(moves_money() & filled(*ACCOUNT))
-    balances = (
-        first_deliveries(movements, *ACCOUNT, "flow_type", "amount", "add_time")
-        .groupBy(*ACCOUNT)
-        .agg(
-            total(balance_change()).alias("balance"),
-            F.count("*").alias("flow_count"),
-            F.max("add_time").alias("last_time"),
-        )
+    movements = flows.where(moves_money() & filled(*ACCOUNT)).select(
+        "flow_id",
+        "shard",
+        *ACCOUNT,
+        balance_change().alias("balance"),
+        F.col("add_time").alias("last_time"),
     )
 
     def upsert(batch: DataFrame) -> None:
-        store.upsert(LIVE_BALANCES, batch, ACCOUNT)
+        parts = land_once(store, f"{LIVE_BALANCES}_flows", batch).withColumn("flow_count", F.lit(1))
+        if store.has(LIVE_BALANCES):
+            parts = stack(parts, store.read_keys(LIVE_BALANCES, parts, "account_code"))
+        balances = parts.groupBy(*ACCOUNT).agg(
+            total("balance").alias("balance"),
+            F.sum("flow_count").alias("flow_count"),
+            F.max("last_time").alias("last_time"),
+        )
+        store.upsert(LIVE_BALANCES, balances, ACCOUNT)
 
-    return start(LIVE_BALANCES, balances, store, upsert, every)
+    return start(LIVE_BALANCES, movements, store, upsert, every)
 
 
 def flag_duplicates(
     flows: DataFrame, store: ResultStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the postings that were made under more than one flow id."""
-    postings = (
-        first_deliveries(flows.where(filled("add_time")), *SAME_POSTING)
-        .groupBy(*SAME_POSTING)
-        .agg(
-            F.count("*").alias("repeat_cnt"),
-            F.min("flow_id").alias("first_id"),
-            F.max("flow_id").alias("last_id"),
-        )
-    )
 
     def upsert(batch: DataFrame) -> None:
-        store.upsert(LIVE_DUPLICATES, batch.where(F.col("repeat_cnt") > 1), SAME_POSTING)
+        arrived = materialize(batch.distinct())
+        postings = (
+            with_related(store, f"{LIVE_DUPLICATES}_flows", arrived, SAME_POSTING)
+            .groupBy(*SAME_POSTING)
+            .agg(
+                F.count("*").alias("repeat_cnt"),
+                F.min("flow_id").alias("first_id"),
+                F.max("flow_id").alias("last_id"),
+            )
+        )
+        store.upsert(LIVE_DUPLICATES, postings.where(F.col("repeat_cnt") > 1), SAME_POSTING)
 
-    return start(LIVE_DUPLICATES, postings, store, upsert, every)
+    dated = flows.where(filled("add_time")).select("flow_id", *SAME_POSTING)
+    return start(LIVE_DUPLICATES, dated, store, upsert, every)
 
 
 def flag_debit_bursts(
     flows: DataFrame, store: ResultStore, every: str | None = None, min_debits: int = 8
 ) -> StreamingQuery:
     """Keep the hours, starting each quarter hour, in which an account had ``min_debits``."""
-    debits = flows.where(
-        (F.col("flow_type") == codes.DEBIT) & filled(*ACCOUNT, "amount", "add_time")
-    )
-    hours = (
-        first_deliveries(debits, *ACCOUNT, "amount", "add_time")
-        .groupBy(*ACCOUNT, F.window("add_time", "1 hour", "15 minutes").start.alias("window_start"))
-        .agg(F.count("*").alias("debit_count"), total("amount").alias("debit_amount"))
-    )
+    key, columns = [*ACCOUNT, "window_start"], [*ACCOUNT, "amount", "add_time"]
 
-    def upsert(batch: DataFrame) -> None:
-        bursts = batch.where(F.col("debit_count") >= min_debits)
-        store.upsert(DEBIT_BURSTS, bursts, [*ACCOUNT, "window_start"])
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", F.window("add_time", "1 hour", "15 minutes").start)
 
-    return start(DEBIT_BURSTS, hours, store, upsert, every)
+    def upsert(batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct())
+        near = with_related(store, f"{DEBIT_BURSTS}_flows", arrived, ACCOUNT, timedelta(hours=1))
+        bursts = (
+            in_windows(near)
+            .groupBy(*key)
+            .agg(F.count("*").alias("debit_count"), total("amount").alias("debit_amount"))
+            .where(F.col("debit_count") >= min_debits)
+        )
+        store.upsert(DEBIT_BURSTS, matching(bursts, in_windows(arrived), key), key)
 
-
-def document_codes(documents: DataFrame) -> DataFrame:
-    """The code of each valid document, partitioned and sorted as a join by ``bb_id`` needs it.
-
-    Cached in this form, the table is not shuffled again for every batch of lines.
-    """
-    return (
-        valid_documents(documents)
-        .where(filled("bb_refer_code"))
-        .select("bb_id", F.col("bb_refer_code").alias("code"))
-        .repartition(state_partitions(documents.sparkSession), "bb_id")
-        .sortWithinPartitions("bb_id")
-    )
+    debits = flows.where((F.col("flow_type") == codes.DEBIT) & filled(*columns))
+    return start(DEBIT_BURSTS, debits.select("flow_id", *columns), store, upsert, every)
 
 
 def track_mismatches(
@@ -132,23 +124,33 @@ def track_mismatches(
 ) -> StreamingQuery:
     """Keep the codes whose billed and posted totals differ, dropping those that catch up.
 
-    Lines and flows are streams; ``documents`` is the fixed result of ``document_codes``.
+    Lines and flows are streams. ``documents`` is a fixed table, read only near a batch's ids.
     """
     key = ["code", "currency"]
     amounts = lines.where(filled("bb_id", "create_currency_code", "bi_amount")).select(
         "bb_id", F.col("create_currency_code").alias("currency"), F.col("bi_amount").alias("billed")
     )
-    billed = partial_sums(amounts, ["bb_id", "currency"], "billed").join(documents, "bb_id")
-    posted = first_deliveries(posted_fees(flows).where(filled("currency")), *key, "posted")
-    totals = (
-        stack(billed, posted)
-        .groupBy(*key)
-        .agg(total("billed").alias("billed"), total("posted").alias("posted"))
-        .withColumn("difference", (F.col("posted") - F.col("billed")).cast(TOTAL))
-    )
+    postings = posted_fees(flows, "shard").where(filled("currency"))
+    postings = postings.select("flow_id", "shard", *key, "posted")
+    coded = valid_documents(documents).select("bb_id", F.col("bb_refer_code").alias("code"))
 
     def upsert(batch: DataFrame) -> None:
-        changes = batch.withColumn("agreed", F.col("difference") == 0)
+        new_lines = batch.where(filled("bb_id")).groupBy("bb_id", "currency")
+        billed = materialize(new_lines.agg(total("billed").alias("billed")))
+        billed = billed.join(coded.where(filled("code") & near_ids(billed, "bb_id")), "bb_id")
+        new_flows = batch.where(filled("flow_id")).select(postings.columns)
+        posted = land_once(store, f"{LIVE_MISMATCHES}_flows", new_flows)
+        totals = _code_totals(stack(billed, posted))
+        if store.has(_CODE_TOTALS):
+            totals = _code_totals(stack(totals, store.read_keys(_CODE_TOTALS, totals, "code")))
+        store.upsert(_CODE_TOTALS, totals, key, compact_after=256)
+        difference = (F.col("posted") - F.col("billed")).cast(TOTAL)
+        changes = totals.withColumns({"difference": difference, "agreed": difference == 0})
         store.upsert(LIVE_MISMATCHES, changes, key, remove="agreed")
 
-    return start(LIVE_MISMATCHES, totals, store, upsert, every)
+    return start(LIVE_MISMATCHES, stack(amounts, postings), store, upsert, every)
+
+
+def _code_totals(amounts: DataFrame) -> DataFrame:
+    sums = total("billed").alias("billed"), total("posted").alias("posted")
+    return materialize(amounts.groupBy("code", "currency").agg(*sums))

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgercheck.scratch import WorkingSpace
 from ledgercheck.session import on_one_machine, shuffle_partitions
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sources.schemas import schema_of
@@ -28,15 +29,21 @@ _STARTING = Lock()
 def read_arrivals(
     spark: SparkSession, landing: str, table: str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below ``<landing>/<table>``, as a stream."""
+    """As a stream, the Parquet files at or below ``<landing>/<table>`` or ``<table>.parquet``."""
     return (
         spark.readStream.schema(schema_of(table))
         # By default, a file a week older than the newest would be ignored.
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        .parquet(f"{landing}/{table}")
+        .parquet(f"{landing}/{{{table},{table}.parquet}}")
     )
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A row without columns per trigger, so that a stream has a batch even when nothing arrives."""
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return source.load().select()
+
+
 def start(
     name: str,
     updates: DataFrame,
@@ -60,7 +67,7 @@ def start(
             # The results are in place, but the stream's state must still take the batch in.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction():
+        with WorkingSpace(), store.transaction():
             apply(_in_session(store.spark, batch))
             store.set_note(progress, number)
 
@@ -74,15 +81,6 @@ def start(
         return writer.start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while the block uses them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def state_partitions(spark: SparkSession) -> int:
     """Nothing merges a stream's small partitions, so one machine gets no more than it has cores."""
     context, configured = spark.sparkContext, shuffle_partitions(spark)

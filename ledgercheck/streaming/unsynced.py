@@ -19,8 +19,9 @@ from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant, time_bucket
 from ledgercheck.operators.joins import lookup, stack
 from ledgercheck.operators.sync import expected_in_ledger
+from ledgercheck.scratch import materialize
 from ledgercheck.sinks import ResultStore
-from ledgercheck.streaming.runner import cached, start
+from ledgercheck.streaming.runner import start, ticks
 
 OVERDUE_DOCUMENTS = "overdue_documents"
 PENDING_DOCUMENTS = "pending_documents"
@@ -41,8 +42,9 @@ def flag_unsynced(
 ) -> StreamingQuery:
     """Keep the charges without a header whose deadline has passed by ``clock``.
 
-    The clock is read after each batch. Charges whose deadline is still ahead wait in a second
-    table. An alert is withdrawn when a header that was entered in time is delivered late.
+    The clock is read at every trigger, also while both feeds are silent. Charges whose deadline
+    is still ahead wait in a second table. An alert is withdrawn when a header that was entered in
+    time is delivered late.
     """
     charges = (
         expected_in_ledger(documents)
@@ -62,32 +64,38 @@ def flag_unsynced(
     )
 
     def settle(batch: DataFrame) -> None:
-        with cached(batch):
-            new_charges = batch.where(filled("bb_id")).select(*_CHARGE)
-            new_spans = batch.where(filled("first_time")).select(*spans.columns)
-            _settle(store, new_charges, new_spans, clock())
+        batch = materialize(batch)
+        new_charges = batch.where(filled("bb_id")).select(*_CHARGE)
+        new_spans = batch.where(filled("first_time")).select(*spans.columns)
+        _settle(store, new_charges, new_spans, clock())
 
-    return start(OVERDUE_DOCUMENTS, stack(charges, spans), store, settle, every)
+    updates = stack(charges, spans, ticks(documents.sparkSession))
+    return start(OVERDUE_DOCUMENTS, updates, store, settle, every)
 
 
 def _settle(store: ResultStore, charges: DataFrame, spans: DataFrame, now: datetime) -> None:
+    """Judge the new and the waiting charges, and those alerts whose code got a header."""
+    synced, alerted, due = F.col("synced"), F.col("alerted"), F.col("deadline") < instant(now)
     watched = charges.withColumn("alerted", F.lit(False))
     if store.has(PENDING_DOCUMENTS):
+        pending = store.read(PENDING_DOCUMENTS)
+        if stack(charges, spans, pending.where(due)).isEmpty():
+            return
+        alerts = store.read_keys(OVERDUE_DOCUMENTS, spans, "bb_refer_code")
         watched = stack(
             watched,
-            store.read(PENDING_DOCUMENTS).withColumn("alerted", F.lit(False)),
-            store.read(OVERDUE_DOCUMENTS).withColumn("alerted", F.lit(True)),
+            pending.withColumn("alerted", F.lit(False)),
+            alerts.withColumn("alerted", F.lit(True)),
         )
     in_window = (F.col("last_time") >= _window_start()) & (F.col("first_time") <= F.col("deadline"))
-    judged = (
+    judged = materialize(
         lookup(_with_spans(watched), spans, ["bb_refer_code", "span"])
         .groupBy(*watched.columns)
         .agg((F.count_if(in_window) > 0).alias("synced"))
     )
-    synced, alerted, due = F.col("synced"), F.col("alerted"), F.col("deadline") < instant(now)
     store.replace(PENDING_DOCUMENTS, judged.where(~alerted & ~due & ~synced).select(*_CHARGE))
-    changes = judged.where((alerted & synced) | (~alerted & due & ~synced))
-    store.upsert(OVERDUE_DOCUMENTS, changes.drop("alerted"), ["bb_id"], remove="synced")
+    changes = judged.where((alerted & synced) | (~alerted & due & ~synced)).drop("alerted")
+    store.upsert(OVERDUE_DOCUMENTS, changes, ["bb_refer_code", "bb_id"], remove="synced")
 
 
 def _span(time: Column) -> Column:

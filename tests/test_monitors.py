@@ -1,7 +1,9 @@
+import json
 from datetime import date
 
 import pytest
 
+from ledgercheck.operators.duplicates import alert_payloads
 from ledgercheck.plans import monitors
 from tests.compare import bag, column
 from tests.samples import bill, current, document, flow, header, line, money, order
@@ -84,5 +86,7 @@ def test_the_alert_counts_what_was_published_for_two_days(spark, source, empty,
     doubled = source(ledger_flows=[flow(1, time="2020-11-01"), flow(2, time="2020-11-01")])
     for day in (2, 3, 4):
         monitors.duplicate_charges(spark, doubled, output, run_date=date(2020, 11, day))
-    (alert,) = monitors.duplicate_charge_alert(spark, empty, output).collect()
+    alerts = monitors.duplicate_charge_alert(spark, empty, output)
+    (alert,) = alerts.collect()
     assert alert.duplicate_count == 2 and "2" in alert.title
+    assert json.loads(alert_payloads(alerts).first().value) == alert.asDict()

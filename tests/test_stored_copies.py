@@ -8,7 +8,7 @@ from ledgercheck.plans import ledger, orders, quality, sql, sync
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sources import FileTables
 from tests.compare import assert_matches_sql, bag, column
-from tests.samples import document, flow, frame, header
+from tests.samples import at, document, flow, frame, header, line
 
 
 def test_the_archive_is_a_catalog_table_with_each_flow_once(spark, messy, output):
@@ -72,23 +72,66 @@ def test_header_deliveries_may_come_in_any_order_and_again(spark, messy, store):
     assert_matches_sql(store.read(ledger.CURRENT_ORDERS), expected, messy)
 
 
-def test_a_second_upsert_run_merges_only_the_open_delivery(spark, source, output):
-    ledger.ledger_order_upsert(spark, source(ledger_orders=[header("K1", "2020-01-01")]), output)
-    later = source(ledger_orders=[header("K2", "2020-01-01"), header("K3", "2020-11-01")])
-    assert column(ledger.ledger_order_upsert(spark, later, output), "order_number") == ["K1", "K3"]
+def test_a_later_upsert_run_picks_up_late_and_settled_orders_of_old_months(spark, source, output):
+    ledger.ledger_order_upsert(spark, source(ledger_orders=[header("K1")]), output)
+    later = source(ledger_orders=[header("K1", charge_type=1), header("K2", "2020-01-01")])
+    current = ledger.ledger_order_upsert(spark, later, output)
+    assert dict(current.select("order_number", "charge_type").collect()) == {"K1": 1, "K2": 0}
 
 
-def test_a_case_is_opened_then_resolved_and_never_reopened(spark, source, store):
+def test_a_restarted_upsert_skips_its_finished_deliveries(spark, source, output, monkeypatch):
+    folder = source(ledger_orders=[header(f"K{n}", f"2020-{n:02}-01") for n in (9, 10, 11)])
+    merge, attempts = ledger.merge_headers, []
+
+    def merge_until_stopped(store, headers):
+        attempts.extend(column(headers, "order_number"))
+        if len(attempts) == 2:
+            raise KeyboardInterrupt
+        merge(store, headers)
+
+    monkeypatch.setattr(ledger, "merge_headers", merge_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ledger.ledger_order_upsert(spark, folder, output)
+    assert ledger.ledger_order_upsert(spark, folder, output).count() == 3
+    assert attempts == ["K9", "K10", "K10", "K11"]
+
+
+def case_statuses(spark, folder, output, day):
+    cases = sync.unsynced_code_cases(spark, folder, output, run_date=date(2020, 10, day))
+    return dict(cases.select("bb_refer_code", "status").collect())
+
+
+def test_a_case_is_opened_then_resolved_and_never_reopened(spark, source, output):
     folder = source(
         billing_documents=[document(1, "K1", "2020-10-10 23:00"), document(2, "K2", "2020-10-10")],
         ledger_orders=[header("K1", "2020-10-13"), header("K2", "2020-10-12 23:59:59")],
     )
-    for day, expected in [(12, {}), (13, {"K1": "open"}), (14, {"K1": "resolved"})]:
-        sync.update_cases(FileTables(spark, folder), store, date(2020, 10, day))
-        assert dict(store.read(sync.CASES).select("bb_refer_code", "status").collect()) == expected
-    resolved = bag(store.read(sync.CASES))
-    sync.update_cases(FileTables(spark, folder), store, date(2020, 10, 13))
-    assert bag(store.read(sync.CASES)) == resolved
+    found = [case_statuses(spark, folder, output, day) for day in (12, 13, 14, 13)]
+    assert found == [{}, {"K1": "open"}, {"K1": "resolved"}, {"K1": "resolved"}]
+
+
+def test_a_case_is_withdrawn_when_a_timely_header_is_delivered_late(spark, source, output):
+    charges = [document(1, "K1", "2020-10-10")]
+    assert case_statuses(spark, source(billing_documents=charges), output, 18) == {"K1": "open"}
+    later = source(billing_documents=charges, ledger_orders=[header("K1", "2020-10-11")])
+    assert case_statuses(spark, later, output, 19) == {}
+
+
+def test_an_adjustment_is_booked_once_and_taken_back_when_the_ledger_catches_up(
+    spark, source, output
+):
+    folder = source(
+        billing_documents=[document(1)],
+        billing_lines=[line(1, 1, 5, bi_add_time=at("2020-10-17"))],
+        ledger_flows=[flow(1, 5, "2020-10-18")] * 2,
+    )
+    for day in (18, 18, 19, 18, 20):
+        run_date = date(2020, 10, day)
+        journal = orders.settlement_adjustment_journal(spark, folder, output, run_date=run_date)
+    assert sorted(journal.collect()) == [
+        (date(2020, 10, 18), "K1", "USD", 5, 0, 0, 5),
+        (date(2020, 10, 19), "K1", "USD", 5, 5, 5, -5),
+    ]
 
 
 def test_every_flow_ends_up_once_in_the_clean_table_or_the_quarantine(
@@ -107,3 +150,12 @@ def test_a_second_run_appends_but_checks_only_its_own_staged_rows(spark, source,
         assert orders.ledger_orders_missing_in_wms(spark, folder, output).collect() == [("K1",)]
     assert published("ledger_first_order_times").count() == 2
     assert published("ledger_orders_missing_in_wms").count() == 2
+
+
+def test_rows_that_were_staged_before_are_checked_and_not_staged_again(
+    spark, source, output, published
+):
+    folder = source(ledger_flows=[flow(1)], ledger_orders=[header()])
+    orders.ledger_first_order_times(spark, folder, output)
+    assert orders.ledger_orders_missing_in_wms(spark, folder, output).collect() == [("K1",)]
+    assert published("ledger_first_order_times").count() == 1

@@ -7,14 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from ledgercheck.plans import streams
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sinks.manifest import Manifest
-from ledgercheck.streaming import combiners, flows, unsynced
+from ledgercheck.streaming import flows, unsynced
 from ledgercheck.streaming.runner import read_arrivals
-from tests.compare import bag, column
+from tests.compare import column
 from tests.samples import arrow, at, document, flow, frame, header, line, money
 
 
@@ -49,19 +48,27 @@ def test_a_flow_lands_once_however_late_its_copy(deliver, published):
     assert column(published(flows.LANDED_FLOWS, "202001"), "flow_id") == [1]
 
 
-@pytest.mark.parametrize("published_before_crash", [False, True])
-def test_a_crash_in_a_batch_neither_loses_nor_doubles_it(
-    deliver, published, monkeypatch, published_before_crash
-):
+@pytest.fixture(params=["before publishing", "after publishing"])
+def crash(request):
     publish = Manifest._publish
 
-    def crash(manifest, changes):
-        if published_before_crash:
+    def fail(manifest, changes):
+        if request.param == "after publishing":
             publish(manifest, changes)
         raise ConnectionError
 
-    query = deliver(flows.track_balances, ledger_flows=[flow(1, 1)])
-    assert "rocksdb" in str(query.lastProgress).lower()
+    return fail
+
+
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_a_crash_in_a_batch_neither_loses_nor_doubles_it(deliver, published, monkeypatch, crash):
+    deliver(flows.track_balances, ledger_flows=[flow(1, 1)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Manifest, "_publish", crash)
         deliver(flows.track_balances, ledger_flows=[flow(2, 10)])
@@ -87,7 +94,7 @@ def test_a_burst_is_completed_by_a_flow_that_comes_weeks_late(deliver, published
 
 
 def test_a_mismatch_is_entered_updated_and_cleared(spark, deliver, published):
-    documents = flows.document_codes(frame(spark, "billing_documents", [document(1)]))
+    documents = frame(spark, "billing_documents", [document(1)])
     steps = [([line(1, 1, 5)], [], [-5]), ([], [flow(1, 3)], [-2]), ([], [flow(2, 2)] * 2, [])]
     for lines, postings, differences in steps:
         tables = {"billing_lines": lines, "ledger_flows": postings}
@@ -110,52 +117,79 @@ def test_a_charge_waits_turns_overdue_and_is_cleared_by_a_late_header(deliver, p
     assert advance(30, headers=late) == [[], [2]]
 
 
-def test_an_interrupted_replay_goes_on_where_it_was(spark, source, output, monkeypatch):
+def test_the_header_times_of_a_crashed_batch_are_not_forgotten(
+    deliver, published, monkeypatch, crash
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Manifest, "_publish", crash)
+        deliver(unsynced.flag_unsynced, billing_documents=[], ledger_orders=[header("K1")])
+    charges = [document(1, "K1"), document(2, "K2")]
+    query = deliver(unsynced.flag_unsynced, billing_documents=charges, ledger_orders=[])
+    assert "rocksdb" in str(query.lastProgress).lower()
+    assert column(published(unsynced.OVERDUE_DOCUMENTS), "bb_id") == [2]
+
+
+def test_a_deadline_passes_while_both_feeds_are_silent(spark, source, store, published):
+    folder, now = source(billing_documents=[document(1)]), [date(2020, 10, 21)]
+    feeds = [read_arrivals(spark, folder, name) for name in ("billing_documents", "ledger_orders")]
+    query = unsynced.flag_unsynced(*feeds, store, "1 second", clock=lambda: now[-1])
+    try:
+        wait_until(lambda: query.lastProgress)
+        assert column(published(unsynced.PENDING_DOCUMENTS), "bb_id") == [1]
+        now.append(date(2020, 10, 24))
+        wait_until(lambda: column(published(unsynced.OVERDUE_DOCUMENTS), "bb_id") == [1])
+    finally:
+        query.stop()
+
+
+def test_a_batch_reads_only_the_days_around_its_flows(deliver, published, monkeypatch):
+    history = [flow(1, time="2020-01-01"), flow(2, time="2020-10-04 23:50")]
+    deliver(flows.flag_debit_bursts, {"min_debits": 2}, ledger_flows=history)
+    read, days = ResultStore.read, []
+
+    def noting_days(store, table, partitions=None):
+        days.extend(partitions or ())
+        return read(store, table, partitions)
+
+    monkeypatch.setattr(ResultStore, "read", noting_days)
+    after_midnight = flow(3, time="2020-10-05 00:40")
+    deliver(flows.flag_debit_bursts, {"min_debits": 2}, ledger_flows=[after_midnight])
+    assert sorted(days) == [date(2020, 10, 4), date(2020, 10, 5)]
+    assert column(published(flows.DEBIT_BURSTS), "window_start") == [at("2020-10-04 23:45")]
+
+
+def test_an_interrupted_job_goes_on_where_it_was(spark, source, output, monkeypatch):
     folder = source(billing_documents=[document(1)], billing_lines=[line(n, 1) for n in range(50)])
-    upsert, batches = ResultStore.upsert, count(1)
+    upsert, writes = ResultStore.upsert, count(1)
 
-    def fail_second_batch(*arguments, **settings):
-        if next(batches) == 2:
+    def fail_second_write(*arguments, **settings):
+        if next(writes) == 2:
             raise ConnectionError
         upsert(*arguments, **settings)
 
-    monkeypatch.setattr(ResultStore, "upsert", fail_second_batch)
+    monkeypatch.setattr(ResultStore, "upsert", fail_second_write)
     with pytest.raises(StreamingQueryException):
         streams.stream_amount_mismatch(spark, folder, output)
     for _ in range(2):
         assert column(streams.stream_amount_mismatch(spark, folder, output), "billed") == [50]
-    assert next(batches) == 5
+    assert next(writes) == 5
 
 
-def test_a_stream_goes_live_after_the_replay(spark, source, output):
-    def wait_for_balance(amount):
-        deadline = time.monotonic() + 120
-        while time.monotonic() < deadline and not job.done():
-            store = ResultStore(spark, output)
-            if store.tables() and column(store.read(flows.LIVE_BALANCES), "balance") == [amount]:
-                return
-            time.sleep(0.2)
-        pytest.fail(f"the balance never became {amount}")
+def test_a_live_job_goes_on_with_the_files_that_land(spark, source, output):
+    def balances():
+        store = ResultStore(spark, output)
+        return store.tables() and column(store.read(flows.LIVE_BALANCES), "balance")
 
-    history, arrival = source(ledger_flows=[flow(1, 1)]), source(ledger_flows=[flow(2, 10)])
+    landing, arrival = source(ledger_flows=[flow(1, 1)]), source(ledger_flows=[flow(2, 10)])
+    Path(landing, "ledger_flows").mkdir()
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(
-            streams.stream_account_balances, spark, history, output, then_every="1 second"
-        )
+        job = pool.submit(streams.stream_account_balances, spark, landing, output, every="1 second")
         try:
-            wait_for_balance(-1)
-            Path(arrival, "ledger_flows.parquet").rename(f"{output}/landing/ledger_flows/new")
-            wait_for_balance(-11)
+            wait_until(lambda: balances() == [-1])
+            Path(arrival, "ledger_flows.parquet").rename(f"{landing}/ledger_flows/new")
+            wait_until(lambda: balances() == [-11])
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
     assert column(job.result(), "flow_count") == [2]
-
-
-def test_a_hot_key_is_summed_where_it_is_read(spark):
-    ids = spark.range(40_000, numPartitions=4)
-    rows = ids.selectExpr("nullif(id % 2, 1) AS key", "0.01 AS fee")
-    combined = combiners.partial_sums(rows, ["key"], "fee")
-    assert combined.count() == 8
-    assert bag(combined.groupBy("key").agg(F.sum("fee"))) == {(0, 200): 1, (None, 200): 1}

@@ -62,3 +62,12 @@ def test_a_restart_applies_only_the_missing_dates(spark, source, output, publish
     for _ in range(2):
         assert column(catch_up(), "serial_number") == ["S0", "S1", "S2", "S3"]
     assert attempts == [10, 11, 12, 12, 13]
+
+
+@pytest.mark.parametrize("seeded_before", [False, True])
+def test_no_day_between_the_seed_and_the_first_run_is_skipped(spark, source, output, seeded_before):
+    folder = source(ledger_flows=[flow(1, time="2020-07-11 12:00")], wms_orders=[order(1)])
+    if seeded_before:
+        watch_list.watch_list_seed(spark, folder, output)
+    rolled = watch_list.watch_list_roll(spark, folder, output, run_date=date(2020, 10, 11))
+    assert column(rolled, "serial_number") == ["S1"]
