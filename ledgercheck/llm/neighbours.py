@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ledgercheck.llm.kmeans_tree import KMeansTree
+from ledgercheck.llm.sampling import hash_sample
 from ledgercheck.scratch import WorkingSpace, materialize
 from ledgercheck.session import shuffle_partitions
 from ledgercheck.shipping import ship_library
@@ -188,8 +189,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """The ``size`` rows whose ids hash lowest. Only ids are ranked, not the vectors."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(size)
+    chosen = hash_sample(vectors.select("vec_id"), "vec_id", size)
     return vectors.join(F.broadcast(chosen), "vec_id", "semi").toArrow().sort_by("vec_id")
 
 

@@ -23,6 +23,7 @@ from ledgercheck.llm.abuse_grammar import (
     Clause,
 )
 from ledgercheck.llm.corpus import identified, per_text, texts
+from ledgercheck.llm.sampling import hash_sample
 from ledgercheck.scratch import WorkingSpace, materialize
 from ledgercheck.shipping import ship_library
 
@@ -105,14 +106,13 @@ def _judgement(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    chosen = (
+    labelled = (
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
         .join(documents.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
     )
+    chosen = hash_sample(labelled, "doc_id", size)
     return texts(documents).join(F.broadcast(chosen), "doc_id").drop("text_hash")
 
 

@@ -35,7 +35,7 @@ CASES = {
         ("endpoint", "db.example.com"),
     ],
     f"see https://example.com/{OPAQUE}": [],
-    "password='abcdefg' at https://example.com": [("assign", "abcdefg"), ("endpoint", "example.com")],
+    "password='abcdef' at http://example.com": [("assign", "abcdef"), ("endpoint", "example.com")],
 }
 
 

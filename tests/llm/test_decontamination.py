@@ -77,8 +77,8 @@ def test_the_job_flags_the_documents_that_share_thirteen_words_with_an_item(spar
         words = "".join(c if c.isalnum() else " " for c in text.casefold()).split()
         return set(zip(*(words[skip:] for skip in range(13))))
 
-    items, texts = (read_table(spark, extract, name).collect() for name in ("benchmark", "documents"))
-    known = set().union(*(runs(item.text) for item in items))
-    expected = {row.doc_id: bool(runs(row.text) & known) for row in texts}
+    items, texts = (read_table(spark, extract, name) for name in ("benchmark", "documents"))
+    known = set().union(*(runs(item.text) for item in items.collect()))
+    expected = {row.doc_id: bool(runs(row.text) & known) for row in texts.collect()}
     assert any(expected.values())
-    assert dict(benchmark_leaks(spark, extract).select("doc_id", "contaminated").collect()) == expected
+    assert dict(row[:2] for row in benchmark_leaks(spark, extract).collect()) == expected

@@ -29,10 +29,11 @@ ROWS = [
 @pytest.fixture
 def corpus(spark, documents, tmp_path):
     def write(rows):
-        nulls = {"lang": "string", "source": "string", "n_chars": "long"}
+        types = {"lang": "string", "source": "string", "n_chars": "long"}
+        nulls = {name: F.lit(None).cast(kind) for name, kind in types.items()}
         return write_corpus(
             tmp_path,
-            documents=documents(rows).withColumns({n: F.lit(None).cast(t) for n, t in nulls.items()}),
+            documents=documents(rows).withColumns(nulls),
             labels=spark.createDataFrame([(2, 0)], "doc_id long, toxic int"),
             benchmark=spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
         )

@@ -20,7 +20,8 @@ def walks(seed, count):
     """Fingerprints in chains and clouds, each a few bits from an earlier one or far from all."""
     random, values = Random(seed), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in random.sample(range(64), random.choice([0, 1, 4, 4, 5, 30])))
+        distance = random.choice([0, 1, 4, 4, 5, 30])
+        flips = sum(1 << bit for bit in random.sample(range(64), distance))
         values.append(random.choice(values[-3:] + values[:1]) ^ flips)
     random.shuffle(values)
     return values
@@ -63,14 +64,14 @@ def test_close_fingerprints_share_a_bucket_at_any_corpus_size(size):
 @pytest.mark.parametrize("slice_size", [32, 10_000])
 def test_groups_match_brute_force(spark, slice_size):
     values = walks(2, 500)
-    rows = spark.createDataFrame(enumerate(signed(values).tolist()), "doc_id long, fingerprint long")
+    rows = spark.createDataFrame(enumerate(signed(values).tolist()), ["doc_id", "fingerprint"])
     found = group_fingerprints(rows, 4, slice_size=slice_size).orderBy("doc_id").collect()
     assert [row.component_id for row in found] == groups_by_hand(values, 4)
 
 
 def test_the_job_matches_brute_force(spark, documents, tmp_path):
     base = prose(1, 600)
-    texts = [*ODD_TEXTS, base, base.upper(), base + " more", "a b c d e", "a " * 9, prose(2, 70_000)]
+    texts = [*ODD_TEXTS, base, base.upper(), base + " x", "a b c d e", "a " * 9, prose(2, 70_000)]
     values = [fingerprint_by_hand(text) for text in texts]
     groups = groups_by_hand(values, 4)
     expected = [(n, f"{value:016x}", groups[n]) for n, value in enumerate(values)]
