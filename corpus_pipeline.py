@@ -21,7 +21,7 @@ from ledgercheck.llm.packing import pack_documents, sequence_pieces
 from ledgercheck.llm.simhash import drop_near_duplicates
 from ledgercheck.llm.tokenizing import default_tokenizer
 from ledgercheck.llm.toxicity import drop_toxic, fit_toxicity
-from ledgercheck.scratch import materialize, supersede
+from ledgercheck.scratch import WorkingSpace, materialize, new_output_folder, supersede
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. A stage's copy is freed once the next one is written."""
-    (_, first), *later = STAGES
-    docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
-    for _, stage in later:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and write the last one's result to a new folder.
+
+    That is ``output``, or one below ``spark.checkpoint.dir``. The copy that an earlier stage
+    wrote is freed once it has been read.
+    """
+    location = output or new_output_folder(spark)
+    first, *middle, last = (stage for _, stage in STAGES)
+    with WorkingSpace():
+        docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+        for stage in middle:
+            docs = supersede(docs, stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(location)
+    return spark.read.parquet(location)
