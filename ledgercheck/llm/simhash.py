@@ -2,7 +2,8 @@
 
 Equal fingerprints are combined first. The 64 bits are then cut into blocks. Fingerprints within
 the radius agree on all but that many blocks, so they share a bucket for some choice of blocks,
-and only a bucket's own tree has to be searched. No link is lost by this.
+and only a bucket's own tree has to be searched. A very full bucket is divided again in the same
+way. No link is lost by this.
 
 Buckets are hashed into shards, and a shard's trees are built once and stored as one row. A
 crowded shard is built in slices, whose trees are sent to the shard's other slices. That is a
@@ -18,13 +19,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgercheck.llm.bktree import BKForest
 from ledgercheck.llm.corpus import DOCUMENT_KEY, document_key, identified, per_text, wrapped
 from ledgercheck.operators.components import component_roots
+from ledgercheck.operators.joins import stack
 from ledgercheck.operators.salting import hot_keys, salted_join
 from ledgercheck.scratch import WorkingSpace, materialize
 from ledgercheck.session import shuffle_partitions
@@ -33,6 +35,7 @@ from ledgercheck.shipping import ship_library
 _BITS = 64
 _SEED = 42
 _USUAL_BUCKET = 512
+_MOST_SLICES = 4
 _SHINGLES_AT_ONCE = 1 << 16
 _FORESTS = """
     shard long, slice long, buckets array<long>, fingerprints array<long>, edges array<long>
@@ -105,7 +108,8 @@ def group_fingerprints(rows: DataFrame, radius: int, *, slice_size: int = 1 << 1
     with WorkingSpace() as space:
         rows = materialize(rows)
         distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("doc_id"), size))
-        forests = materialize(_shard_forests(distinct, radius, slice_size))
+        entries = _bucketed(distinct, radius, _MOST_SLICES * slice_size)
+        forests = materialize(_shard_forests(entries, slice_size))
         roots = component_roots(_links(forests, radius)).toDF("fingerprint", "root")
         linked = materialize(distinct.join(roots, "fingerprint"))
         groups = materialize(linked.groupBy("root").agg(first.alias("component_id"), size))
@@ -131,13 +135,46 @@ def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _shard_forests(distinct: DataFrame, radius: int, slice_size: int) -> DataFrame:
-    total = distinct.count()
-    masks = bucket_masks(total, radius)
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+def _bucketed(distinct: DataFrame, radius: int, most: int) -> DataFrame:
+    """Each ``fingerprint`` in its buckets, of which none holds more than ``most``.
+
+    The members of a fuller bucket are filed anew, by blocks of the bits that it leaves free.
+    """
+    entries = _under_masks(distinct, F.lit(bucket_masks(distinct.count(), radius)))
+    settled = []
+    while True:
+        sizes = entries.groupBy("bucket", "mask").count()
+        crowded = materialize(sizes.where(F.col("count") > max(most, 1 << radius)))
+        if crowded.isEmpty():
+            return stack(entries, *settled).select("fingerprint", "bucket")
+        finer = crowded.select("bucket", _finer_masks(radius).alias("finer"))
+        hot, salt = hot_keys(crowded, "bucket"), F.col("fingerprint")
+        judged = materialize(salted_join(entries, finer, "bucket", hot, salt, "left"))
+        settled.append(judged.where(F.isnull("finer")))
+        entries = _under_masks(judged, F.col("finer"))
+
+
+def _under_masks(rows: DataFrame, masks: Column) -> DataFrame:
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    filed = rows.select("fingerprint", F.explode(masks.cast("array<long>")).alias("mask"))
+    return filed.withColumn("bucket", bucket)
+
+
+def _finer_masks(radius: int) -> Column:
+    """``mask`` plus each of ``radius + 1`` blocks of its free bits; a link leaves one intact."""
+    bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(_BITS)))
+    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
+
+    def with_block(number: int) -> Column:
+        block = F.filter(free, lambda _, place: place % (radius + 1) == number)
+        return F.aggregate(block, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.array(*map(with_block, range(radius + 1)))
+
+
+def _shard_forests(entries: DataFrame, slice_size: int) -> DataFrame:
     # Ordinary shards are half full, so that only a crowded bucket makes one split.
-    shards = max(ceil(2 * total * len(masks) / slice_size), 1)
-    entries = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+    shards = max(ceil(2 * entries.count() / slice_size), 1)
     entries = entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
     sizes = materialize(entries.groupBy("shard").count())
     sized = salted_join(entries, sizes, "shard", hot_keys(sizes, "shard"), F.col("fingerprint"))

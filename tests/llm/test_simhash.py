@@ -69,6 +69,15 @@ def test_groups_match_brute_force(spark, slice_size):
     assert [row.component_id for row in found] == groups_by_hand(values, 4)
 
 
+def test_a_bucket_that_holds_most_fingerprints_is_divided_without_loss(spark):
+    shared_bits = bucket_masks(0, 4)[0] | (1 << 24) - 1
+    values = [value & ~shared_bits for value in walks(3, 300)]
+    rows = spark.createDataFrame(enumerate(signed(values).tolist()), ["doc_id", "fingerprint"])
+    assert len(set(values)) > 4 * 32
+    found = group_fingerprints(rows, 4, slice_size=32).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == groups_by_hand(values, 4)
+
+
 def test_the_job_matches_brute_force(spark, documents, tmp_path):
     base = prose(1, 600)
     texts = [*ODD_TEXTS, base, base.upper(), base + " x", "a b c d e", "a " * 9, prose(2, 70_000)]
