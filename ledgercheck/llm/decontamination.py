@@ -57,8 +57,8 @@ def find_leaks(
     document, ``coverage``, ``equal_tokens``, ``changed_slots`` and ``consistency``.
 
     Null and empty texts match nothing, on either side. Documents without id are left out; items
-    without id are still searched for. Repeated rows are reported once, and a passage that fits
-    several items once for each.
+    without id are still searched for. Repeated rows are reported once, items of equal text under
+    their smallest id, and a passage that fits several other items once for each.
     """
     spark = documents.sparkSession
     with WorkingSpace() as space:
@@ -122,7 +122,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         return len(codes), _windows(codes, widths)
 
     kind = pa.struct({"n_tokens": pa.int64(), "windows": _WINDOWS})
-    items = benchmark.select("item_id", "text").distinct()
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), "cut.n_tokens")
     return items.withColumn("cut", per_text(benchmark.sparkSession, cut, kind)).select(
         item.alias("item"), F.inline("cut.windows").alias("hash", "item_start", "item_codes")

@@ -17,7 +17,7 @@ QUESTION = TEMPLATE.format("Anna", 5, "km", "Ben", "Anna", 2.5, "km", "she")
 RENAMED = TEMPLATE.format("Omar", "twelve", "miles", "Lea", "Omar", 7, "miles", "he")
 LONG_ITEM = prose(1, 60)
 SHORT_ITEM = "Which river flows through Oxbury?"
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (None, SHORT_ITEM), (4, None), (5, "Yes")]
+ITEMS = [(3, QUESTION), (1, QUESTION), (2, LONG_ITEM), (None, SHORT_ITEM), (4, None), (5, "Yes")]
 
 LEAKS = [
     QUESTION,
