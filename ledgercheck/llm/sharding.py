@@ -63,6 +63,17 @@ def shard_documents(
         return space.keep(sum_before(listed, ["shard"], ["doc_id", "text_crc32"], slot=F.lit(1)))
 
 
+def write_shards(documents: DataFrame, listed: DataFrame, location: str) -> None:
+    """Write ``doc_id`` and ``text`` to the new folders ``<location>/shard=<n>``.
+
+    ``listed`` comes from ``shard_documents``. A large shard is written by many tasks; read in the
+    order of their names, its Parquet files hold the rows in the order of their slots.
+    """
+    placed = lookup(texts(documents), listed.select("doc_id", "shard").distinct(), "doc_id")
+    ordered = placed.select("doc_id", "text", "shard").orderBy("shard", "doc_id", F.crc32("text"))
+    ordered.write.parquet(location, partitionBy="shard")
+
+
 def _copy_links(rows: DataFrame) -> DataFrame:
     """A link from each copy of a text to its first, which connects them without listing pairs."""
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))

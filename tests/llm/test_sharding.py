@@ -1,8 +1,11 @@
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 from zlib import crc32
 
-from ledgercheck.llm.sharding import shard_documents
+import pyarrow.parquet as pq
+
+from ledgercheck.llm.sharding import shard_documents, write_shards
 from tests.compare import bag
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -57,6 +60,14 @@ def test_fewer_documents_than_shards_and_a_very_long_one(documents, many_partiti
     assert_gapless_slots(listed)
 
 
+def test_shards_are_written_in_slot_order(spark, documents, output, many_partitions):
+    listed = spark.range(50).selectExpr("id AS doc_id", "int(id % 2) AS shard")
+    write_shards(documents([(n, f"text {n}") for n in reversed(range(50))]), listed, output)
+    files = sorted(Path(output, "shard=1").glob("*.parquet"))
+    written = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+    assert written == [f"text {n}" for n in range(1, 50, 2)]
+
+
 def test_no_documents(documents):
     listed = shard_documents(documents([]), 3)
     assert listed.columns == ["doc_id", "size", "text_crc32", "shard", "slot"]
