@@ -5,6 +5,10 @@ CREDIT = 0
 DEBIT = 1
 FREEZE = 2
 
+# ledger_flow_marks.mark: a provisional debit, and the credit that takes one back.
+ESTIMATE = "estimate"
+REVERSAL = "reversal"
+
 # charge_type of ledger flows and ledger orders.
 OPEN = 0
 SETTLED = 1

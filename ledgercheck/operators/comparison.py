@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercheck import codes
-from ledgercheck.functions.money import TOTAL, credit, debit, total
+from ledgercheck.functions.money import TOTAL, credit, debit, or_zero, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant
 from ledgercheck.operators.entries import (
@@ -23,6 +23,8 @@ from ledgercheck.operators.entries import (
     valid_documents,
 )
 from ledgercheck.operators.joins import lookup, stack
+from ledgercheck.operators.salting import join_scan
+from ledgercheck.scratch import materialize
 
 
 def three_way_differences(
@@ -154,6 +156,39 @@ def unreversed_estimates(documents: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
+def reversal_faults(marks: DataFrame, flows: DataFrame) -> DataFrame:
+    """The flows marked as estimates that do not have exactly one reversal of their amount.
+
+    Marks of flows that the ledger has lost count for nothing.
+    """
+    details = ["order_number", "currency_code", "amount", "add_time"]
+    known = materialize(marks.distinct())
+    marked = join_scan(flows.select("flow_id", *details), known, "flow_id", "inner")
+    marked = materialize(marked.distinct())
+    reversals = (
+        marked.where(F.col("mark") == codes.REVERSAL)
+        .groupBy(F.col("estimate_id").alias("flow_id"))
+        .agg(F.count("*").alias("count"), total("amount").alias("reversed"))
+    )
+    fault = (
+        F.when(F.isnull("count"), "not_reversed")
+        .when(F.col("count") > 1, "reversed_again")
+        .when(~F.col("reversed").eqNullSafe(F.col("amount")), "other_amount")
+    )
+    return (
+        marked.where(F.col("mark") == codes.ESTIMATE)
+        .join(reversals, "flow_id", "left")
+        .select(
+            "flow_id",
+            *details,
+            F.zeroifnull("count").alias("reversal_count"),
+            or_zero("reversed").alias("reversed_amount"),
+            fault.alias("fault"),
+        )
+        .where(filled("fault"))
+    )
+
+
 def _logged_fees(balance_log: DataFrame) -> DataFrame:
     kind, value = F.col("cbl_type"), F.col("cbl_value")
     return (

@@ -123,6 +123,12 @@ def unreversed_estimates(spark: SparkSession, source: Source) -> DataFrame:
     return comparison.unreversed_estimates(*sources)
 
 
+def estimate_reversal_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimates that, by the ledger's own marks, were reversed never, twice or wrongly."""
+    sources = open_tables(spark, source).several("ledger_flow_marks", "ledger_flows")
+    return comparison.reversal_faults(*sources)
+
+
 def settlement_adjustment_journal(
     spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:

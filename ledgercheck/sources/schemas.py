@@ -24,6 +24,7 @@ DECLARED = {
         customer_code string, order_number string, currency_code string, charge_type int,
         flow_type int, types_of_fee string, amount decimal(18,2), add_time timestamp_ntz
     """,
+    "ledger_flow_marks": "flow_id bigint, mark string, estimate_id bigint",
     "ledger_orders": """
         order_number string, shard string, business_type string, charge_type int,
         currency_code string, add_time timestamp_ntz, order_add_time timestamp_ntz

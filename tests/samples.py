@@ -173,6 +173,7 @@ class Mess:
             "return_checks": self._repeated([self._check() for _ in range(150)]),
             "wms_products": self._repeated([self._product() for _ in range(60)]),
             "wms_labels": self._labels(),
+            "ledger_flow_marks": self._repeated([self._mark(n) for n in range(-120, 200)]),
         }
 
     def _pick(self, *values):
@@ -229,6 +230,13 @@ class Mess:
             "amount": self._amount(),
         }
 
+    def _mark(self, flow_id: int) -> dict:
+        return {
+            "flow_id": flow_id,
+            "mark": self._pick("estimate", "reversal", "reversal", "other"),
+            "estimate_id": self._pick(*range(-120, 200)),
+        }
+
     def _header(self) -> dict:
         return self._dated() | {
             "order_number": self._pick(*self.CODES[:-5], "L1", "k3  "),
