@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -122,14 +122,7 @@ def check_schema(table: str, found: StructType) -> None:
     Names are compared without case, and further columns are allowed. A number may have a type
     that widens to the declared one without loss.
     """
-    types = {field.name.lower(): field.dataType for field in found}
-    problems = [
-        problem
-        for field in schema_of(table)
-        if not _widens(types.get(field.name), field.dataType)
-        for problem in _differences(f"{table}.{field.name}", field.dataType, types.get(field.name))
-    ]
-    if problems:
+    if problems := list(_differences(table, schema_of(table), found)):
         raise SchemaError("; ".join(problems))
 
 
@@ -148,15 +141,32 @@ def as_declared(table: str, rows: DataFrame, renames: Mapping[str, str] | None =
     if twice := [name for name in declared.names if rows.columns.count(name) > 1]:
         raise SchemaError(f"{table} has more than one column for {', '.join(twice)}")
     check_schema(table, rows.schema)
-    widened = {
-        field.name: F.col(field.name).cast(field.dataType)
-        for field in declared
-        if _widens(rows.schema[field.name].dataType, field.dataType)
-    }
-    return rows.select(*declared.names).withColumns(widened)
+    return rows.select(
+        *(
+            _converted(F.col(field.name), rows.schema[field.name].dataType, field.dataType)
+            for field in declared
+        )
+    ).toDF(*declared.names)
+
+
+def _converted(value: Column, found: DataType, declared: DataType) -> Column:
+    """A value whose type has passed the check, with just the declared fields and types."""
+    if found.simpleString() == declared.simpleString():
+        return value
+    if isinstance(declared, ArrayType):
+        types = found.elementType, declared.elementType
+        return F.transform(value, lambda element: _converted(element, *types))
+    if isinstance(declared, StructType):
+        types = {field.name.lower(): field.dataType for field in found}
+        fields = (
+            _converted(value[field.name], types[field.name], field.dataType).alias(field.name)
+            for field in declared
+        )
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value.cast(declared)
 
 
-def _widens(found: DataType | None, declared: DataType) -> bool:
+def _widens(found: DataType, declared: DataType) -> bool:
     """Whether every number of one type is also a number of the other."""
     if type(found) in _INTEGER_DIGITS:
         digits = _INTEGER_DIGITS[type(found)]
@@ -179,5 +189,5 @@ def _differences(name: str, declared: DataType, found: DataType | None) -> Itera
             yield from _differences(f"{name}.{field.name}", field.dataType, types.get(field.name))
     elif isinstance(declared, ArrayType) and isinstance(found, ArrayType):
         yield from _differences(f"{name}[]", declared.elementType, found.elementType)
-    elif declared != found:
+    elif declared != found and not _widens(found, declared):
         yield f"{name} is {found.simpleString()}, expected {declared.simpleString()}"

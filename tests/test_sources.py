@@ -34,6 +34,14 @@ def test_nested_fields_are_checked_too(spark, tmp_path):
         FileTables(spark, tmp_path)["inbound_receipts"]
 
 
+def test_nested_fields_come_in_their_declared_order_and_types(spark, tmp_path):
+    own = F.expr("array(struct('' AS cabinet_type, 1Y AS IS_FIGHT, 'R1' AS reservation_number, 0))")
+    receipts = frame(spark, "inbound_receipts", [{}])
+    receipts.withColumn("reservations", own).write.parquet(f"{tmp_path}/inbound_receipts.parquet")
+    read = FileTables(spark, tmp_path)["inbound_receipts"]
+    assert (read.dtypes, read.first().reservations) == (receipts.dtypes, [("R1", 1, "")])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_case_order_and_extra_columns_do_not_matter(spark, tmp_path, file_format):
     flows = frame(spark, "ledger_flows", [flow(1)])
