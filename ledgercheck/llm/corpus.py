@@ -14,6 +14,8 @@ from ledgercheck.shipping import ship_library
 # Findings are tied to these, so rows that share an id but not a text never get each other's.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identified(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull())
@@ -48,9 +50,20 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep their batches small if no limit is set.
+
+    Spark's default batch of 10,000 documents, and its copies on both sides of the exchange, would
+    take some hundred megabytes per task outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def per_text(spark: SparkSession, measure: Callable[[str], object], kind: pa.DataType) -> Column:
     """The value of a Python function for each row's text, exchanged in Arrow batches."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(from_arrow_type(kind))
     def measure_batch(batch: pa.Array) -> pa.Array:

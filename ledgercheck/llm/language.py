@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercheck.llm.corpus import identified, per_text, whole_text
+from ledgercheck.llm.corpus import identified, per_text, prepare_workers, whole_text
 from ledgercheck.scratch import materialize
-from ledgercheck.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -38,7 +37,7 @@ def learn_profiles(documents: DataFrame, *, profile_size: int = 1000) -> DataFra
     Every row with a ``lang`` counts, with its whole text and as often as it occurs. Equally
     frequent n-grams are ranked by length, then by code points. Tasks send only their counts.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text().alias("text")
     )

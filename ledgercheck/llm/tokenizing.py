@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ledgercheck.shipping import ship_library
+from ledgercheck.llm.corpus import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
 _RUN_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 16 << 20
 
 
 def default_tokenizer() -> str:
@@ -39,7 +38,7 @@ class DocumentEncoder:
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._end = np.array([end_id], ID_TYPE)
         self._definition = spark.sparkContext.broadcast(definition)
-        ship_library(spark)
+        prepare_workers(spark)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """The ``doc_id`` and the token ids of each row, in order. No ``text`` may be null."""
@@ -62,7 +61,8 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(self._tokenizer)
-        self._recall = lru_cache(_REMEMBERED_WORDS)(self._ask)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         offsets, content = _buffers(texts.cast(pa.large_binary()))
@@ -77,17 +77,31 @@ class _WordEncoder:
             is_cut[2:-1] = _word_ends(content)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
-        ).dictionary_encode()
-        spelled = [
-            self._recall(word) if len(word) <= _LONGEST_REMEMBERED else self._ask(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        id_offsets, ids = _buffers(pa.array(spelled, pa.large_binary()).take(words.indices))
+        buffers = pa.py_buffer(cuts), pa.py_buffer(content)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        id_offsets, ids = _buffers(self._ids_of(words))
         borders = id_offsets[np.searchsorted(cuts, offsets)]
         return [ids[start:end].view(ID_TYPE) for start, end in pairwise(borders)]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, numbers = numbered.dictionary, numbered.indices[known:]
+        learned = pa.array(map(self._ask, self._words[known:].to_pylist()), pa.large_binary())
+        self._ids = pa.concat_arrays([self._ids, learned])
+        uses = np.bincount(numbers, minlength=len(self._words))
+        self._uses = np.pad(self._uses, (0, len(learned))) + uses
+        found = self._ids.take(numbers)
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_rare_words()
+        return found
+
+    def _forget_rare_words(self) -> None:
+        """Uses fade each time, so that the memory follows a corpus whose words change."""
+        kept = np.argsort(-self._uses)[: len(self._uses) * 3 // 4]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = 0.9 * self._uses[kept]
+
     def _ask(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()

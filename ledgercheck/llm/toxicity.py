@@ -22,10 +22,9 @@ from ledgercheck.llm.abuse_grammar import (
     AbuseGrammar,
     Clause,
 )
-from ledgercheck.llm.corpus import identified, per_text, texts
+from ledgercheck.llm.corpus import identified, per_text, prepare_workers, texts
 from ledgercheck.llm.sampling import hash_sample
 from ledgercheck.scratch import WorkingSpace, materialize
-from ledgercheck.shipping import ship_library
 
 # Of a constant, the density of abuse and the strongest clause. Fitting pulls towards these.
 _PRIOR_COEFFICIENTS = np.array([-4.0, 1.0, 2.0])
@@ -61,7 +60,7 @@ def fit_toxicity(
     Null labels and labels without a document are ignored; of differing labels, 1 counts. Without
     labels of both kinds, the model has only its built-in insults and coefficients.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     with WorkingSpace():
         examples = materialize(_originals(materialize(_sample(documents, labels, sample_size))))
         base_rate = examples.agg(F.avg("toxic")).first()[0]
