@@ -50,7 +50,7 @@ class Period:
 
 def shard_of(day: date) -> str:
     """The name of the ledger month that holds a day."""
-    return f"{day:%Y%m}"
+    return f"{day.year:04}{day.month:02}"
 
 
 def shards_between(first: date, last: date) -> list[str]:

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgercheck.functions.periods import month_of, shard_of
 from ledgercheck.operators.entries import near_ids
 from ledgercheck.operators.joins import matching, stack
 from ledgercheck.scratch import materialize
@@ -40,20 +41,19 @@ def with_related(
     keys: Sequence[str],
     reach: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Land distinct flows in a table by day, and return them with the earlier ones of their keys.
+    """Land distinct flows by their own time, and return them with the earlier ones of their keys.
 
     Only the days within ``reach``, less than a day, of an arriving flow are read.
     """
     time = F.col("add_time")
-    arrived = arrived.withColumn("day", F.to_date(time))
-    earlier = arrived.limit(0)
-    if store.has(table):
-        near = F.array(F.to_date(time - F.lit(reach)), "day", F.to_date(time + F.lit(reach)))
-        days = [day for (day,) in arrived.select(F.explode(near)).distinct().collect()]
-        earlier = materialize(matching(store.read(table, days), arrived, keys, null_safe=True))
-    fresh = arrived.join(earlier, "flow_id", "anti")
-    _append(store, table, fresh, "day")
-    return stack(fresh, earlier)
+    arrived = arrived.withColumns({"month": month_of(time), "day": F.to_date(time)})
+    if not store.has(table):
+        return store.replace(table, arrived, by="month", sort_by="flow_id")
+    near = F.array(F.to_date(time - F.lit(reach)), "day", F.to_date(time + F.lit(reach)))
+    days = [day for (day,) in arrived.select(F.explode(near)).distinct().collect()]
+    landed = store.read(table, map(shard_of, days)).where(F.col("day").isin(days))
+    earlier = materialize(matching(landed, arrived, keys, null_safe=True))
+    return stack(_append(store, table, arrived.join(earlier, "flow_id", "anti"), "month"), earlier)
 
 
 def _append(store: ResultStore, table: str, rows: DataFrame, by: str) -> DataFrame:

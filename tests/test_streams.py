@@ -12,6 +12,7 @@ from ledgercheck.plans import streams
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sinks.manifest import Manifest
 from ledgercheck.streaming import flows, unsynced
+from ledgercheck.streaming.history import with_related
 from ledgercheck.streaming.runner import read_arrivals
 from tests.compare import column
 from tests.samples import arrow, at, document, flow, frame, header, line, money
@@ -142,20 +143,20 @@ def test_a_deadline_passes_while_both_feeds_are_silent(spark, source, store, pub
         query.stop()
 
 
-def test_a_batch_reads_only_the_days_around_its_flows(deliver, published, monkeypatch):
-    history = [flow(1, time="2020-01-01"), flow(2, time="2020-10-04 23:50")]
-    deliver(flows.flag_debit_bursts, {"min_debits": 2}, ledger_flows=history)
-    read, days = ResultStore.read, []
+def test_a_burst_may_span_the_end_of_a_month(deliver, published):
+    for arrived in (flow(1, time="2020-09-30 23:50"), flow(2, time="2020-10-01 00:40")):
+        deliver(flows.flag_debit_bursts, {"min_debits": 2}, ledger_flows=[arrived])
+    assert column(published(flows.DEBIT_BURSTS), "window_start") == [at("2020-09-30 23:45")]
 
-    def noting_days(store, table, partitions=None):
-        days.extend(partitions or ())
-        return read(store, table, partitions)
 
-    monkeypatch.setattr(ResultStore, "read", noting_days)
-    after_midnight = flow(3, time="2020-10-05 00:40")
-    deliver(flows.flag_debit_bursts, {"min_debits": 2}, ledger_flows=[after_midnight])
-    assert sorted(days) == [date(2020, 10, 4), date(2020, 10, 5)]
-    assert column(published(flows.DEBIT_BURSTS), "window_start") == [at("2020-10-04 23:45")]
+def test_a_batch_takes_up_only_its_own_keys_and_days(spark, store):
+    def related(*rows):
+        arrived = frame(spark, "ledger_flows", list(rows))
+        return column(with_related(store, "seen", arrived, ["account_code"]), "flow_id")
+
+    elsewhere = [flow(1, time="2020-01-20"), flow(2, time="2020-10-19"), flow(3, account_code="A2")]
+    related(*elsewhere, flow(4))
+    assert related(flow(4), flow(5)) == [4, 5]
 
 
 def test_an_interrupted_job_goes_on_where_it_was(spark, source, output, monkeypatch):
