@@ -7,13 +7,12 @@ spelling, whose two lowest bits give way to the type of its slot.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterable, Iterator
 from enum import IntEnum
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 SLOT_BITS = 0b11
 
@@ -25,9 +24,10 @@ class Slot(IntEnum):
     UNIT = 3
 
 
+# A token is a run of letters, a number with its inner marks, or one character that stands alone.
+_GAP, _NUMBER_MARK, _LETTER, _DIGIT, _ALONE = range(5)
 # Kana and Han characters, which are written without spaces and so are each a token.
-_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,/]\d+)*|[%$€£¥°{_UNSPACED}]")
+_UNSPACED = (slice(0x3040, 0x3100), slice(0x3400, 0xA000))
 
 _NUMBER_WORDS = frozenset(
     """
@@ -62,18 +62,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_FIXED_SHARE = 1 / 3
 
 
-def slot_of(token: str) -> Slot:
-    folded = token.casefold()
-    if token[0].isdigit() or folded in _NUMBER_WORDS:
-        return Slot.NUMBER
-    if folded in _UNITS:
-        return Slot.UNIT
-    common = folded in _OPENERS or folded in _PRONOUNS or folded in _PRONOUNS.values()
-    return Slot.NAME if token[0].isupper() and not token.isupper() and not common else Slot.NONE
-
-
 def token_codes(text: str) -> np.ndarray:
-    return np.fromiter(map(_code, _TOKEN.findall(text)), np.uint64)
+    """A word is taken for a name if it is capitalised, not all in capitals, and not listed here."""
+    codes = _guessed_codes(text)
+    spellings, listed = _listed_words()
+    spelled = codes - (codes & SLOT_BITS)
+    places = np.searchsorted(spellings[:-1], spelled)
+    return np.where(spellings[places] == spelled, listed[places], codes)
 
 
 def window_hashes(
@@ -101,7 +96,51 @@ def window_hashes(
         yield width, starts, np.concatenate([hashes[0], hashes[1, templated]])
 
 
-@lru_cache(1 << 17)
-def _code(token: str) -> int:
-    folded = token.casefold()
-    return xxh3_64_intdigest(_PRONOUNS.get(folded, folded).encode()) & ~SLOT_BITS | slot_of(token)
+def _guessed_codes(text: str) -> np.ndarray:
+    """The codes of a text's tokens, with the slots that their characters alone suggest."""
+    kind_of, folded, is_capital = _characters()
+    points = np.frombuffer(f" {text} ".replace("ß", "ss").encode("utf-32-le"), "<u4")
+    kinds = kind_of.take(points)
+    is_digit = kinds == _DIGIT
+    kinds[1:-1][(kinds[1:-1] == _NUMBER_MARK) & is_digit[:-2] & is_digit[2:]] = _DIGIT
+
+    starts = np.flatnonzero(np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == _ALONE)))
+    lengths = np.diff(starts, append=len(points))
+    places = np.arange(len(points)) - np.repeat(starts, lengths)
+    mixed = (places << 21 | folded.take(points)).view(np.uint64) * _MIXER
+    hashes = np.add.reduceat((mixed ^ mixed >> 32) * _MIXER, starts)
+
+    tokens = np.flatnonzero(kinds[starts] >= _LETTER)
+    first, last = starts[tokens], starts[tokens + 1] - 1
+    is_name = is_capital[points[first]] & ~is_capital[points[last]]
+    slots = is_digit[first] * Slot.NUMBER.value + is_name * Slot.NAME.value
+    return hashes[tokens] << 2 | slots.astype(np.uint64)
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each code point: its kind, its case-folded form, and whether it is a capital letter."""
+    folded = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = folded.copy().view("<U1")
+    is_letter = np.strings.isalpha(characters)
+    kinds = np.full(len(folded), _GAP, np.uint8)
+    kinds[is_letter] = _LETTER
+    kinds[np.strings.isdecimal(characters)] = _DIGIT
+    kinds[list(map(ord, ".,/"))] = _NUMBER_MARK
+    for points in (*_UNSPACED, list(map(ord, "%$€£¥°"))):
+        kinds[points] = _ALONE
+    is_capital = is_letter & np.strings.isupper(characters)
+    cased = is_capital | np.strings.islower(characters)
+    folded[cased] = [ord(letter.casefold()[0]) for letter in characters[cased]]
+    return kinds, folded, is_capital
+
+
+@cache
+def _listed_words() -> tuple[np.ndarray, np.ndarray]:
+    """The sorted spellings of the words whose slot is known, and their codes."""
+    slots = dict.fromkeys([*_OPENERS, *_PRONOUNS, *_PRONOUNS.values()], Slot.NONE)
+    slots |= dict.fromkeys(_NUMBER_WORDS, Slot.NUMBER) | dict.fromkeys(_UNITS, Slot.UNIT)
+    spellings = _guessed_codes(" ".join(slots))
+    read_as = _guessed_codes(" ".join(_PRONOUNS.get(word, word) for word in slots))
+    order = np.argsort(spellings)
+    return spellings[order], (read_as | np.array(list(slots.values()), np.uint64))[order]

@@ -6,6 +6,7 @@ import pytest
 
 from ledgercheck.llm.decontamination import drop_contaminated, find_leaks
 from ledgercheck.llm.jobs import benchmark_leaks, read_table
+from ledgercheck.llm.templates import SLOT_BITS, Slot, token_codes
 from tests.compare import column
 from tests.llm.samples import ODD_TEXTS, make_documents, prose
 
@@ -49,6 +50,12 @@ def leaks(spark, benchmark):
     return find_leaks(make_documents(spark, texts), benchmark).orderBy("first_token").collect()
 
 
+def test_numbers_names_and_units_become_slots():
+    slots = [Slot(slot).name for slot in token_codes("If Éva has $1,200.5, OK 漢字") & SLOT_BITS]
+    assert slots == "NONE NAME NONE UNIT NUMBER NONE NONE NONE".split()
+    assert token_codes("straße, ΟΔΟΣ").tolist() == token_codes("STRASSE οδος").tolist()
+
+
 def test_leaks_are_found_and_look_alikes_are_not(leaks):
     assert {leak.doc_id for leak in leaks} == set(range(len(LEAKS)))
 
