@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -16,6 +17,7 @@ from ledgercheck.scratch import shared_folder
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "ledgercheck-sources.zip"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -24,13 +26,17 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came through ``--py-files`` and is there.
     """
     context = spark.sparkContext
-    if context in _SUPPLIED or not _PACKAGE.is_dir():
-        return
+    with _SHIPPING:
+        if context not in _SUPPLIED and _PACKAGE.is_dir():
+            folder = TemporaryFolder(spark, shared_folder(spark), "ledgercheck-code")
+            folder.write_bytes(_ARCHIVE, _zipped_sources())
+            context.addPyFile(folder.path(_ARCHIVE))
+            _SUPPLIED.add(context)
+
+
+def _zipped_sources() -> bytes:
     content = BytesIO()
     with ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = TemporaryFolder(spark, shared_folder(spark), "ledgercheck-code")
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path(_ARCHIVE))
-    _SUPPLIED.add(context)
+    return content.getvalue()
