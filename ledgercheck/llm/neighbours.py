@@ -40,6 +40,7 @@ _ROUTE = pa.list_(
     pa.struct({"first_cell": pa.int32(), "n_cells": pa.int32(), "leaves": pa.list_(pa.int32())})
 )
 _MEETING = ("cell", "block")
+_SMALLEST_CELL = 256
 _QUERIES_AT_ONCE = 256
 _WIDENING = 1.1
 _ROUNDING = 1e-12
@@ -133,8 +134,10 @@ class VectorIndex:
         queries = materialize(self._fitting(queries))
         blocks = max(ceil(queries.count() / block_size), 1)
         sizes = defaultdict(int, self.entries.groupBy("leaf").count().collect())
-        cells = _lay_out([sizes[leaf] for leaf in range(self.tree.n_leaves)], cell_size)
-        tree = self.tree
+        tree, tasks = self.tree, shuffle_partitions(self._spark)
+        # A small index gets smaller cells, so that it still spreads over the tasks.
+        cell_size = min(cell_size, max(sum(sizes.values()) // tasks, _SMALLEST_CELL))
+        cells = _lay_out([sizes[leaf] for leaf in range(tree.n_leaves)], cell_size)
 
         def route(query: np.ndarray) -> list[tuple]:
             stops, seen = defaultdict(list), 0
@@ -161,15 +164,16 @@ class VectorIndex:
             (first_cell + F.pmod(draw, F.col("n_cells"))).alias("cell"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block"),
         )
-        visitors = queries.select("*", F.inline(routes("embedding"))).select(
-            *(F.col(name).alias(name) for name in ("vec_id", "embedding", "leaves")),
+        routed = queries.repartition(tasks, "vec_id").select("*", F.inline(routes("embedding")))
+        visitors = routed.select(
+            *queries.columns,
+            "leaves",
             F.explode(F.sequence(first_cell, first_cell + F.col("n_cells") - 1)).alias("cell"),
             F.pmod(draw, F.lit(blocks)).alias("block"),
         )
         # The work per byte is high, so adaptive execution must not merge these partitions.
         stored, visitors = (
-            side.repartition(shuffle_partitions(self._spark), *_MEETING).groupBy(*_MEETING)
-            for side in (stored, visitors)
+            side.repartition(tasks, *_MEETING).groupBy(*_MEETING) for side in (stored, visitors)
         )
         found = stored.cogroup(visitors).applyInArrow(meet, from_arrow_schema(_FOUND))
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
