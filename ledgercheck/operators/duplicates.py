@@ -13,7 +13,8 @@ from ledgercheck.functions.money import times
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant, time_bucket
 from ledgercheck.operators.entries import each_flow_once
-from ledgercheck.operators.joins import lookup
+from ledgercheck.operators.salting import join_scan
+from ledgercheck.scratch import materialize
 
 # Flows that agree in SAME_FEE are the same charge; in SAME_POSTING, the same act of posting it.
 SAME_FEE = ("customer_code", "order_number", "types_of_fee", "currency_code", "amount")
@@ -75,22 +76,18 @@ def retried_charges(flows: DataFrame, within: timedelta = timedelta(minutes=5))
     own_slice = time_bucket(time, width)
     slices = F.sequence(own_slice, time_bucket(time + F.lit(within), width))
     in_slice = Window.partitionBy(*SAME_FEE, "slice").orderBy("add_time")
-    retry_times = (
+    key = F.struct(*attempt).alias("attempt")
+    retries = materialize(
         debits.select(*attempt)
         .distinct()
         .withColumn("slice", F.explode(slices))
         .withColumn("previous_time", F.lag(time).over(in_slice))
         .where((F.col("slice") == own_slice) & (time - F.col("previous_time") <= F.lit(within)))
+        .select(key, "previous_time")
     )
-    return lookup(each_flow_once(debits, *attempt), retry_times, attempt, "inner").select(
-        "flow_id",
-        "order_number",
-        "types_of_fee",
-        "currency_code",
-        "amount",
-        "add_time",
-        "previous_time",
-    )
+    # Few debits are retries, so those are picked out before their copies are dropped.
+    retried = join_scan(debits.select("flow_id", key), retries, "attempt", "inner")
+    return each_flow_once(retried, "attempt.*", "previous_time").drop("customer_code")
 
 
 def refunds_due(flows: DataFrame) -> DataFrame:

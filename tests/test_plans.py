@@ -81,6 +81,7 @@ def test_whole_tables_are_narrowed_by_a_join_before_they_are_grouped(tables):
         (presence.orders_not_in_ledger(*sources, day), "wms_orders"),
         (mismatch.charged_order_mismatches(*sources, flows, day), "wms_orders"),
         (presence.cancelled_orders_still_charged(sources[0], flows), "ledger_flows"),
+        (duplicates.retried_charges(flows), "ledger_flows"),
     ]:
         assert first_readers(rows, table) == {"Join"}
 
