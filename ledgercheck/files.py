@@ -95,15 +95,29 @@ class Folder:
         return self._path_class(self.path(name))
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named subfolder, which goes away when the application ends at the latest."""
+class OwnFolder(Folder):
+    """A subfolder under a new, unique name, so that all in it is this application's to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._root = self._path_class(self.location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+    def remove_part(self, name: str) -> None:
+        self._fs.delete(self._hadoop_path(name), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-")
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:
-        self._fs.delete(self._root, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._root)

@@ -19,6 +19,10 @@ class Manifest:
         self._version, self._published = self._latest(0)
         self._staged: dict[str, Any] | None = None
 
+    @property
+    def in_transaction(self) -> bool:
+        return self._staged is not None
+
     def section(self, prefix: str) -> dict[str, Any]:
         """The entries whose keys have a prefix, by the rest of the key."""
         entries = _merged(self._published, self._staged or {})

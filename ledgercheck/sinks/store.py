@@ -8,26 +8,26 @@ table::
     <output>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <output>/_manifests/<number>.json
 
-Nothing that was published is ever changed or removed here.
+A published file is never changed. Replaced ones stay until ``free_replaced`` is called.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgercheck.files import Folder
+from ledgercheck.files import Folder, OwnFolder
 from ledgercheck.operators.joins import having_keys
 from ledgercheck.scratch import new_output_folder
 from ledgercheck.sinks.manifest import Manifest
+from ledgercheck.sinks.own_writes import Write, free_unused, remember
 from ledgercheck.sinks.revisions import as_revision, latest_revisions
 from ledgercheck.sources.schemas import SchemaError
 
@@ -49,6 +49,7 @@ class ResultStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._manifest = Manifest(self.folder)
+        self._unpublished: list[Write] = []
 
     def tables(self) -> list[str]:
         return sorted(self._manifest.section("table/"))
@@ -145,14 +146,7 @@ class ResultStore:
         They can be deleted if no reader or writer of the table runs for longer than that.
         """
         cutoff = datetime.now(UTC) - retention
-        in_use = {
-            name
-            for entries in Manifest(self.folder).versions_since(cutoff)
-            for key, names in entries.items()
-            if key.startswith(f"part/{table}/")
-            for name in names
-        }
-        unused = []
+        in_use, unused = self._in_use_since(cutoff), []
         for name in self.folder.names(f"{table}/write=*"):
             write = f"{table}/{name}"
             if self.folder.modified_at(write) <= cutoff:
@@ -160,6 +154,21 @@ class ResultStore:
                 unused += inside - in_use if inside & in_use else {write} - in_use
         return sorted(map(self.folder.path, unused))
 
+    def free_replaced(self, retention: timedelta) -> None:
+        """Delete what this application published here and was replaced over ``retention`` ago.
+
+        No table's rows change, wherever this is stopped; a reader that started before the
+        replacement has ``retention`` to finish. Folders of other applications are left alone,
+        and ``superseded`` lists them.
+        """
+        cutoff = datetime.now(UTC) - retention
+        free_unused(self.folder.location, lambda: self._in_use_since(cutoff))
+
+    def stored_rows(self, table: str) -> DataFrame:
+        """A row without columns for each row in a table's files, replaced ones included."""
+        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.path(table))
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value that a job saved to remember how far it got."""
         return self._manifest.section("note/").get(name, default)
@@ -167,9 +176,23 @@ class ResultStore:
     def set_note(self, name: str, value: Any) -> None:
         self._manifest.update({f"note/{name}": value})
 
-    def transaction(self) -> AbstractContextManager[None]:
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
         """Publish all changes made in a ``with`` block together, or none if the block raises."""
-        return self._manifest.transaction()
+        with self._manifest.transaction():
+            yield
+        if not self._manifest.in_transaction:
+            remember(self.folder.location, self._unpublished)
+            self._unpublished = []
+
+    def _in_use_since(self, moment: datetime) -> set[str]:
+        return {
+            name
+            for entries in Manifest(self.folder).versions_since(moment)
+            for key, names in entries.items()
+            if key.startswith("part/")
+            for name in names
+        }
 
     def _layout(self, table: str) -> dict[str, Any]:
         if not self.has(table):
@@ -181,7 +204,8 @@ class ResultStore:
 
     def _record(self, table: str, layout: dict[str, Any], parts: dict[str, Any]) -> None:
         entries = {f"part/{table}/{value}": names for value, names in parts.items()}
-        self._manifest.update({f"table/{table}": layout, **entries})
+        with self.transaction():
+            self._manifest.update({f"table/{table}": layout, **entries})
 
     def _fit(self, table: str, rows: DataFrame, by: str | None) -> tuple[DataFrame, dict[str, Any]]:
         """Rows in the layout of the table that they are added to, and that layout."""
@@ -201,12 +225,15 @@ class ResultStore:
             rows = rows.orderBy(*filter(None, [by, sort_by]))
         elif by:
             rows = rows.hint("rebalance") if one_partition else rows.hint("rebalance", by)
-        write = f"{table}/write=w{uuid4().hex}"
-        rows.write.parquet(self.folder.path(write), partitionBy=by)
-        if not by:
-            return {_UNDIVIDED: [write]}
-        names = self.folder.names(f"{write}/{by}=*")
-        return {unquote(name.removeprefix(f"{by}=")): [f"{write}/{name}"] for name in names}
+        folder = OwnFolder(self.spark, self.folder.path(table), "write=w")
+        rows.write.parquet(folder.location, partitionBy=by)
+        write = f"{table}/{folder.name}"
+        parts = {_UNDIVIDED: write}
+        if by:
+            names = folder.names(f"{by}=*")
+            parts = {unquote(name.removeprefix(f"{by}=")): f"{write}/{name}" for name in names}
+        self._unpublished.append(Write(folder, set(parts.values())))
+        return {value: [name] for value, name in parts.items()}
 
     def _scan(self, table: str, parts: Parts) -> DataFrame:
         schema = StructType.fromJson(self._layout(table)["schema"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+_RETENTION = timedelta(days=1)
+_BATCHES_PER_CLEANUP = 256
 
 
 def read_arrivals(
@@ -55,7 +58,8 @@ def start(
 
     It looks for input ``every`` so often, such as "1 minute". Without that, it works off what
     has arrived and stops. The batch's number is published together with its changes, so a
-    batch that is run again after a crash is not applied again.
+    batch that is run again after a crash is not applied again. From time to time, the results
+    that this application wrote to the store and that were replaced over a day ago are freed.
     """
     progress = f"{name}/last_batch"
 
@@ -70,6 +74,8 @@ def start(
         with WorkingSpace(), store.transaction():
             apply(_in_session(store.spark, batch))
             store.set_note(progress, number)
+        if (number + 1) % _BATCHES_PER_CLEANUP == 0:
+            store.free_replaced(_RETENTION)
 
     writer = (
         updates.writeStream.outputMode("update")
