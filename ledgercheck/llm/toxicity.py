@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log1p, sqrt
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,27 @@ from ledgercheck.scratch import WorkingSpace, materialize
 # Of a constant, the density of abuse and the strongest clause. Fitting pulls towards these.
 _PRIOR_COEFFICIENTS = np.array([-4.0, 1.0, 2.0])
 _MIN_SUPPORT = 3
+_MIN_HOLDERS = 2
+_MOST_VOTES = 3
 _MIN_WEIGHT = 0.1
 _SKETCH_SIZE = 16
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 
-type _StemCounts = Sequence[tuple[str, int, int]]
+
+class _Votes(NamedTuple):
+    """A stem's votes from toxic and from all examples, and how many toxic ones hold it."""
+
+    stem: str
+    toxic: float
+    total: float
+    holders: int
+
+    def less_one(self, label: int) -> Self:
+        """The votes without an example of that label which holds the stem, where there is one."""
+        own = self.toxic / self.holders if label else 1
+        toxic = self.toxic - own * label
+        return self._replace(toxic=toxic, total=max(self.total - own, toxic))
 
 
 @dataclass(frozen=True)
@@ -66,9 +82,13 @@ def fit_toxicity(
         base_rate = examples.agg(F.avg("toxic")).first()[0]
         if base_rate in (None, 0, 1):
             return ToxicityModel(_learned_grammar([], 0), _PRIOR_COEFFICIENTS)
-        stems = _suspect_stems(examples, base_rate).limit(lexicon_size).collect()
+        suspects = _suspect_stems(examples, base_rate).limit(lexicon_size)
+        stems = list(map(_Votes._make, suspects.collect()))
         # An example is measured by what all others teach, as a new text will be.
-        without_own = [_learned_grammar(_less_one(stems, label), base_rate) for label in (0, 1)]
+        without_own = [
+            _learned_grammar([votes.less_one(label) for votes in stems], base_rate)
+            for label in (0, 1)
+        ]
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -138,20 +158,36 @@ def _originals(examples: DataFrame) -> DataFrame:
 
 
 def _suspect_stems(examples: DataFrame, base_rate: float) -> DataFrame:
-    """Stems with the numbers of toxic and of all examples that hold them, the commonest first."""
+    """The ``_Votes`` of the stems that may be insults, the commonest first.
+
+    An example votes once for each of its different words with the stem, up to a limit. So a
+    family of insults is learned from fewer labels than any one of its words.
+    """
 
     def stems(word: Column) -> Column:
         whole = F.concat(word, F.lit(WORD_END))
-        return F.array(whole, *(F.substring(whole, 1, length) for length in STEM_LENGTHS))
+        starts = (F.substring(whole, 1, length) for length in STEM_LENGTHS)
+        return F.array_distinct(F.array(whole, *starts))
+
+    def ballot(stem: Column, place: Column) -> Column:
+        first, valid = (~stem.eqNullSafe(F.get("held", place - back)) for back in (1, _MOST_VOTES))
+        return F.struct(stem.alias("stem"), first.alias("first"), valid.alias("valid"))
 
-    held = F.array_distinct(F.flatten(F.transform(F.array_distinct(_words()), stems)))
+    held = F.sort_array(F.flatten(F.transform(F.array_distinct(_words()), stems)))
     least_share = base_rate + (1 - base_rate) * sqrt(_MIN_WEIGHT)
-    suspect = (F.col("toxic") >= _MIN_SUPPORT) & (F.col("toxic") > (F.col("n") - 1) * least_share)
+    toxic = F.col("toxic")
     return (
-        examples.select(F.explode(held).alias("stem"), "toxic")
+        examples.select(held.alias("held"), "toxic")
+        .select(F.inline(F.transform("held", ballot)), "toxic")
+        .where("valid")
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .where(suspect)
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.count("*").alias("total"),
+            F.count_if(F.col("first") & (toxic == 1)).alias("holders"),
+        )
+        .where((F.col("holders") >= _MIN_HOLDERS) & (toxic >= _MIN_SUPPORT))
+        .where(toxic > (F.col("total") - 1) * least_share)
         .orderBy(F.desc("toxic"), "stem")
     )
 
@@ -160,17 +196,12 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
 
 
-def _less_one(stems: _StemCounts, label: int) -> _StemCounts:
-    """The counts without one example of that label which holds the stem, where there is one."""
-    return [(stem, toxic - label, max(n - 1, toxic - label)) for stem, toxic, n in stems]
-
-
-def _learned_grammar(stems: _StemCounts, base_rate: float) -> AbuseGrammar:
-    """A stem weighs the more, the surer its share of toxic texts exceeds the base rate."""
-    # A stem that marks no more toxic texts than a longer one would only hit innocent words.
-    covered = {(stem[:end], toxic) for stem, toxic, _ in stems for end in range(len(stem))}
+def _learned_grammar(stems: Sequence[_Votes], base_rate: float) -> AbuseGrammar:
+    """A stem weighs the more, the surer its share of toxic votes exceeds the base rate."""
+    # A stem with no more toxic votes than a longer one would only hit innocent words.
+    covered = {(stem[:end], toxic) for stem, toxic, *_ in stems for end in range(len(stem))}
     weights = {}
-    for stem, toxic, total in stems:
+    for stem, toxic, total, _ in stems:
         if toxic >= _MIN_SUPPORT and (stem, toxic) not in covered:
             # Wilson's lower bound at two standard deviations.
             share = (toxic + 2 - 2 * sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)

@@ -69,6 +69,14 @@ def test_stems_are_learned_but_not_the_words_of_copies(model):
     assert model.judge(f"innocent snorfle {prose(99, 60)}")[1] == []
 
 
+def test_a_family_of_insults_is_learned_from_two_examples_but_not_from_one(spark):
+    families = ["blarga blargo blargix", "blargu blarge blargy", "snorfa snorfo snorfu snorfy"]
+    texts = [f"{prose(seed, 40)} {words}" for seed, words in enumerate(families + [""] * 40)]
+    labels = spark.createDataFrame([(n, int(n < 3)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(make_documents(spark, texts), labels)
+    assert model.judge("a blargoon")[1] and not model.judge("a snorfoon")[1]
+
+
 def test_odd_rows(documents, model):
     long_text = prose(1, 200).replace(" ", ". ") * 2000 + ". You blargo snorf"
     table = documents([*ODD_TEXTS, (20, long_text), (3, "x"), (None, "x")])
