@@ -5,7 +5,8 @@ visits leaves best-bin-first. How many is calibrated against an exact search for
 
 For the search, leaves are laid out in cells of bounded size: small leaves share a cell, and a
 crowded one is dealt over several. A task meets one cell with one block of the queries that visit
-it, so its memory depends neither on the corpus nor on the number of queries.
+it, so its memory depends neither on the corpus nor on the number of queries. A cell is sent once
+per block of its own visitors, so one that nobody visits is not shuffled at all.
 
 Vectors and queries are DataFrames of ``vec_id`` and ``embedding``. Rows take no part if the id is
 null, or the vector is null, zero, holds a null or non-finite component, or has another length
@@ -29,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ledgercheck.llm.kmeans_tree import KMeansTree
 from ledgercheck.llm.sampling import hash_sample
+from ledgercheck.operators.joins import lookup
 from ledgercheck.scratch import WorkingSpace, materialize
 from ledgercheck.session import shuffle_partitions
 from ledgercheck.shipping import ship_library
@@ -131,8 +133,6 @@ class VectorIndex:
         Ties go to the smaller id, and the query's own id is never a result. A query goes on
         beyond ``visits`` leaves until it has seen ``k`` others, so only a small index gives fewer.
         """
-        queries = materialize(self._fitting(queries))
-        blocks = max(ceil(queries.count() / block_size), 1)
         sizes = defaultdict(int, self.entries.groupBy("leaf").count().collect())
         tree, tasks = self.tree, shuffle_partitions(self._spark)
         # A small index gets smaller cells, so that it still spreads over the tasks.
@@ -162,18 +162,18 @@ class VectorIndex:
         stored = self.entries.join(F.broadcast(layout), "leaf").select(
             *self.entries.columns,
             (first_cell + F.pmod(draw, F.col("n_cells"))).alias("cell"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block"),
         )
-        routed = queries.repartition(tasks, "vec_id").select("*", F.inline(routes("embedding")))
-        visitors = routed.select(
+        queries = self._fitting(queries).repartition(tasks, "vec_id")
+        routed = materialize(queries.withColumn("route", routes("embedding")))
+        visitors = routed.select(*queries.columns, F.inline("route")).select(
             *queries.columns,
             "leaves",
             F.explode(F.sequence(first_cell, first_cell + F.col("n_cells") - 1)).alias("cell"),
-            F.pmod(draw, F.lit(blocks)).alias("block"),
         )
         # The work per byte is high, so adaptive execution must not merge these partitions.
         stored, visitors = (
-            side.repartition(tasks, *_MEETING).groupBy(*_MEETING) for side in (stored, visitors)
+            side.repartition(tasks, *_MEETING).groupBy(*_MEETING)
+            for side in in_blocks(stored, visitors, block_size)
         )
         found = stored.cogroup(visitors).applyInArrow(meet, from_arrow_schema(_FOUND))
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
@@ -182,6 +182,18 @@ class VectorIndex:
         return _usable(queries).where(F.size("embedding") == self.dimension)
 
 
+def in_blocks(stored: DataFrame, visitors: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each ``cell``'s visitors into blocks of about ``size``, and repeat it for each block."""
+    # At most a row per cell: Spark broadcasts this as long as its measured size allows.
+    demand = materialize(visitors.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    drawn = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+    return (
+        stored.join(demand, "cell").withColumn("block", every).drop("blocks"),
+        lookup(visitors, demand, "cell", "inner").withColumn("block", drawn).drop("blocks"),
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     not_zero = F.exists("embedding", lambda value: value != 0)

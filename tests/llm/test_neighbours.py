@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgercheck.llm.jobs import embedding_neighbours, read_table
 from ledgercheck.llm.kmeans_tree import KMeansTree
-from ledgercheck.llm.neighbours import VectorIndex, nearest_neighbours
+from ledgercheck.llm.neighbours import VectorIndex, in_blocks, nearest_neighbours
 from tests.compare import bag
 
 
@@ -82,3 +82,12 @@ def test_the_job_reaches_its_recall(spark, large_extract):
     found = embedding_neighbours(spark, large_extract).collect()
     assert len(found) == len(truth)
     assert recall(found, truth) >= 0.95
+
+
+def test_a_cell_is_repeated_only_for_its_own_visitors(spark):
+    stored = spark.range(3).selectExpr("id AS vec_id", "id AS cell")
+    visitors = spark.range(105).selectExpr("id AS vec_id", "IF(id < 100, 0L, 1L) AS cell")
+    sides = in_blocks(stored, visitors, 25)
+    sent, asked = (side.select("cell", "block").collect() for side in sides)
+    assert sorted(sent) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
+    assert len(asked) == 105 and set(asked) == set(sent)
