@@ -6,8 +6,8 @@ and only a bucket's own tree has to be searched. A very full bucket is divided a
 way. No link is lost by this.
 
 Buckets are hashed into shards, and a shard's trees are built once and stored as one row. A
-crowded shard is built in slices, whose trees are sent to the shard's other slices. That is a
-join: Spark broadcasts the trees if their measured size allows it, and shuffles them otherwise.
+crowded shard is built in slices, each of which probes the trees of the others. The trees are
+broadcast while they fit the session's limit; beyond it, a join takes each to its shard's probes.
 Each search returns only enough links to connect what it found, never all pairs.
 """
 
@@ -29,7 +29,7 @@ from ledgercheck.operators.components import component_roots
 from ledgercheck.operators.joins import stack
 from ledgercheck.operators.salting import hot_keys, salted_join
 from ledgercheck.scratch import WorkingSpace, materialize
-from ledgercheck.session import shuffle_partitions
+from ledgercheck.session import broadcast_limit, shuffle_partitions
 from ledgercheck.shipping import ship_library
 
 _BITS = 64
@@ -37,6 +37,7 @@ _SEED = 42
 _USUAL_BUCKET = 512
 _MOST_SLICES = 4
 _SHINGLES_AT_ONCE = 1 << 16
+_NODE_BYTES = 8 * len(BKForest._fields)
 _FORESTS = """
     shard long, slice long, buckets array<long>, fingerprints array<long>, edges array<long>
 """
@@ -99,7 +100,7 @@ def drop_near_duplicates(
 def group_fingerprints(rows: DataFrame, radius: int, *, slice_size: int = 1 << 14) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``, neither of them null.
 
-    A task holds the trees of about ``slice_size`` fingerprints; the result does not depend on it.
+    A search holds the trees of about ``slice_size`` fingerprints; the result does not depend on it.
     """
     if not 0 <= radius < _BITS // 2:
         raise ValueError(f"radius must be from 0 to {_BITS // 2 - 1}")
@@ -200,12 +201,12 @@ def _links(forests: DataFrame, radius: int) -> DataFrame:
         for name in ("trees", "probes")
     )
     tasks = shuffle_partitions(forests.sparkSession)
-    return (
-        probes.join(trees, "shard")
-        .where("trees.slice <= probes.slice")
-        .repartition(tasks, "shard", "trees.slice", "probes.slice")
-        .mapInArrow(search, "low long, high long")
-    )
+    nodes = forests.agg(F.sum(F.size("edges"))).first()[0] or 0
+    if nodes * _NODE_BYTES <= broadcast_limit(forests.sparkSession):
+        met = probes.repartition(tasks, "shard", "probes.slice").join(F.broadcast(trees), "shard")
+    else:
+        met = probes.join(trees, "shard").repartition(tasks, "shard", "trees.slice", "probes.slice")
+    return met.where("trees.slice <= probes.slice").mapInArrow(search, "low long, high long")
 
 
 def _as_forest(stored: pa.StructScalar) -> BKForest:

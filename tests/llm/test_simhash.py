@@ -61,8 +61,9 @@ def test_close_fingerprints_share_a_bucket_at_any_corpus_size(size):
         assert any(mask & flips == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("slice_size", [32, 10_000])
-def test_groups_match_brute_force(spark, slice_size):
+@pytest.mark.parametrize("slice_size, limit", [(32, "-1"), (32, "10m"), (10_000, "10m")])
+def test_groups_match_brute_force(spark, configure, slice_size, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     values = walks(2, 500)
     rows = spark.createDataFrame(enumerate(signed(values).tolist()), ["doc_id", "fingerprint"])
     found = group_fingerprints(rows, 4, slice_size=slice_size).orderBy("doc_id").collect()
