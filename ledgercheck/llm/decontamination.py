@@ -4,6 +4,9 @@ Items and documents are cut into windows of template tokens (see ``templates``)
 windows' hashes. A bit filter of bounded size spares the join nearly all windows of the corpus; it
 never loses a match, and a benchmark that outgrows it only lets more through.
 
+A document's matching windows are its excerpt. Equal excerpts are judged once, so an instruction
+that many items and many documents share does not pair each of those with each.
+
 Windows that line up form a passage. Its slots are consistent if the document replaces the item's
 values one for one: where the item names the same person twice, so does the document.
 """
@@ -18,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercheck.llm.corpus import DOCUMENT_KEY, document_key, identified, per_text, wrapped
+from ledgercheck.llm.corpus import DOCUMENT_KEY, digest, document_key, identified, per_text, wrapped
 from ledgercheck.llm.templates import SLOT_BITS, token_codes, window_hashes
-from ledgercheck.operators.joins import lookup
+from ledgercheck.operators.joins import lookup, matching
 from ledgercheck.scratch import WorkingSpace, materialize
 
 _WINDOWS = pa.list_(
@@ -60,6 +63,42 @@ def find_leaks(
     without id are still searched for. Repeated rows are reported once, items of equal text under
     their smallest id, and a passage that fits several other items once for each.
     """
+    holders, leaks = _leaking_excerpts(documents, benchmark, rule)
+    found = lookup(holders, leaks, "excerpt", "inner")
+    return found.withColumn("first_token", F.expr("offset + first_token")).drop("excerpt", "offset")
+
+
+def summarize_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
+    """What ``find_leaks`` finds, in one row per leaking ``doc_id`` and ``text_hash``.
+
+    It has ``n_passages``, ``n_reparameterised`` of them, the largest ``coverage`` and the sorted
+    ids of the ``items``.
+    """
+    holders, leaks = _leaking_excerpts(documents, benchmark, rule)
+    summaries = leaks.groupBy("excerpt").agg(
+        F.count("*").alias("n_passages"),
+        F.count_if(F.col("changed_slots") > 0).alias("n_reparameterised"),
+        F.max("coverage").alias("coverage"),
+        F.array_sort(F.collect_set("item_id")).alias("items"),
+    )
+    return lookup(holders, summaries, "excerpt", "inner").drop("excerpt", "offset")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
+    """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
+    holders, leaks = _leaking_excerpts(documents, benchmark, rule)
+    leaking = materialize(matching(holders, leaks, "excerpt").select(DOCUMENT_KEY))
+    return lookup(wrapped(documents), leaking, DOCUMENT_KEY, "anti").select("row.*")
+
+
+def _leaking_excerpts(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule
+) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` and its ``offset`` in each document that has one, and the excerpts' leaks."""
     spark = documents.sparkSession
     with WorkingSpace() as space:
         items = materialize(_item_windows(benchmark, rule))
@@ -69,20 +108,28 @@ def find_leaks(
             spark, lambda text: _windows(token_codes(text), widths, known.value), _WINDOWS
         )
         windows = identified(documents).select(*document_key(), found.alias("windows"))
-        matches = lookup(windows.select(*DOCUMENT_KEY, F.inline("windows")), items, "hash", "inner")
+        hits = matching(windows.select(*DOCUMENT_KEY, F.inline("windows")), items, "hash")
+        excerpts = space.keep(_excerpts(hits))
+        distinct = excerpts.select("excerpt", F.inline("windows")).distinct()
+        passages = _passages(lookup(distinct, items, "hash", "inner"), rule.max_drift)
         covering = F.col("coverage") >= rule.min_coverage
         quoting = F.col("equal_tokens") >= rule.min_equal_tokens
         consistent = F.col("consistency") >= rule.min_consistency
-        passages = _passages(matches, rule.max_drift)
-        return space.keep(passages.where((covering | quoting) & consistent))
+        leaks = space.keep(passages.where((covering | quoting) & consistent))
+    return excerpts.drop("windows"), leaks
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
-) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
-    leaking = materialize(find_leaks(documents, benchmark, rule).select(DOCUMENT_KEY).distinct())
-    return lookup(wrapped(documents), leaking, DOCUMENT_KEY, "anti").select("row.*")
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """Each document's matching ``windows``, counted from the first, and their digest."""
+    windows = F.sort_array(F.collect_set(F.struct("start", "hash", "codes")))
+    offset = F.col("windows")[0]["start"]
+    moved = F.transform("windows", lambda hit: hit.withField("start", hit["start"] - offset))
+    return (
+        hits.groupBy(DOCUMENT_KEY)
+        .agg(windows.alias("windows"))
+        .select(*DOCUMENT_KEY, offset.alias("offset"), moved.alias("windows"))
+        .withColumn("excerpt", digest(F.to_json("windows")))
+    )
 
 
 class _HashFilter:
@@ -131,7 +178,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _passages(matches: DataFrame, max_drift: int) -> DataFrame:
     """Chain the windows that lie at about the same shift from their item, and measure them."""
-    pair = [*DOCUMENT_KEY, "item"]
+    pair = ["excerpt", "item"]
     by_shift = Window.partitionBy(pair).orderBy("shift")
     aligned = F.transform(
         "item_codes",

@@ -4,7 +4,8 @@ from random import Random
 
 import pytest
 
-from ledgercheck.llm.decontamination import drop_contaminated, find_leaks
+from ledgercheck.llm import decontamination
+from ledgercheck.llm.decontamination import drop_contaminated, find_leaks, summarize_leaks
 from ledgercheck.llm.jobs import benchmark_leaks, read_table
 from ledgercheck.llm.templates import SLOT_BITS, Slot, token_codes
 from tests.compare import column
@@ -74,6 +75,22 @@ def test_odd_rows(documents, benchmark):
     assert kept.columns == documents([]).columns
 
 
+def test_a_passage_of_many_items_and_documents_is_judged_once(spark, documents, monkeypatch):
+    measure, judged = decontamination._passages, []
+
+    def counting(matches, max_drift):
+        judged.append(matches.count())
+        return measure(matches, max_drift)
+
+    monkeypatch.setattr(decontamination, "_passages", counting)
+    instruction, n_windows = prose(0, 14), 7
+    items = [(n, f"{instruction} {prose(n, 20)}") for n in range(1, 31)]
+    texts = [f"{prose(100 + n, n)} {instruction} {prose(200 + n, 9)}" for n in range(50)]
+    found = summarize_leaks(documents(texts), spark.createDataFrame(items, ["item_id", "text"]))
+    assert [row["items"] for row in found.collect()] == [list(range(1, 31))] * 50
+    assert judged == [len(items) * n_windows]
+
+
 def test_empty_tables(documents, benchmark):
     assert find_leaks(documents([]), benchmark).isEmpty()
     assert find_leaks(documents([QUESTION]), benchmark.limit(0)).isEmpty()
