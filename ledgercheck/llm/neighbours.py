@@ -163,7 +163,8 @@ class VectorIndex:
             *self.entries.columns,
             (first_cell + F.pmod(draw, F.col("n_cells"))).alias("cell"),
         )
-        queries = self._fitting(queries).repartition(tasks, "vec_id")
+        # By the id itself, this shuffle would be dropped as redundant and its partitions merged.
+        queries = self._fitting(queries).repartition(tasks, draw)
         routed = materialize(queries.withColumn("route", routes("embedding")))
         visitors = routed.select(*queries.columns, F.inline("route")).select(
             *queries.columns,
