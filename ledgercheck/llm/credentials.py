@@ -92,7 +92,8 @@ def find_credentials(documents: DataFrame, *, reach: int = 200) -> DataFrame:
     Positions are in code points from 0, the end exclusive. Matches of a kind are leftmost and do
     not overlap; different kinds may. ``linked_kinds`` lists the complementary parts within
     ``reach`` code points, and is empty only for a telling kind. A weak part that merely repeats
-    the span of a telling one is not reported.
+    the span of a telling one is not reported. ``match_start`` is where the pattern's whole match
+    begins, which takes in what introduces the part, such as ``password=``.
 
     A null or empty text has no parts, and rows without id are left out. Repeated rows are
     reported once. Other columns are ignored.
@@ -105,7 +106,7 @@ def find_credentials(documents: DataFrame, *, reach: int = 200) -> DataFrame:
         parts.join(_links(parts, reach), [*DOCUMENT_KEY, "kind", "start"], "left")
         .where(F.col("telling") | F.col("linked_kinds").isNotNull())
         .withColumn("linked_kinds", F.coalesce("linked_kinds", none))
-        .select(*DOCUMENT_KEY, "kind", "role", "start", "end", "linked_kinds")
+        .select(*DOCUMENT_KEY, "kind", "role", "start", "end", "linked_kinds", "match_start")
     )
 
 
@@ -118,6 +119,7 @@ def _parts(documents: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("number")
     same_span = Window.partitionBy(*DOCUMENT_KEY, "start", "end")
     ends_scope = F.col("kind") == _SCOPE_END.name
+    positions = ["match_start", "start", "end"]
     return (
         texts(documents.where(suspect))
         .select(*DOCUMENT_KEY, F.inline(F.concat(*map(_matches, (*KINDS, _SCOPE_END)))))
@@ -125,11 +127,12 @@ def _parts(documents: DataFrame) -> DataFrame:
         .repartition(*DOCUMENT_KEY)
         .withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where("long_enough")
         .withColumn("scope", F.count_if(ends_scope).over(in_document.orderBy("start")))
         .withColumn("told", F.max("telling").over(same_span))
         .where(~ends_scope & (F.col("telling") | ~F.col("told")))
-        .select(*DOCUMENT_KEY, "scope", "kind", "role", "completed_by", "telling", "start", "end")
+        .select(*DOCUMENT_KEY, "scope", "kind", "role", "completed_by", "telling", *positions)
     )
 
 
@@ -150,6 +153,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.telling).alias("telling"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["match"]).alias("match_length"),
             F.length(piece["part"]).alias("length"),
             (F.length(piece["part"]) >= kind.min_length).alias("long_enough"),
         ),

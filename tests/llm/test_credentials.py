@@ -54,7 +54,7 @@ def telling_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     spans = [
-        (match.start(1), order, f"{name}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{name}:{match.start()}:{match.end()}")
         for order, (name, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -79,5 +79,12 @@ def test_the_job_matches_brute_force(spark, documents, tmp_path):
     assert any("opaque" in row.spans for row in report)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, documents, tmp_path):
+    source = write_corpus(tmp_path, documents=documents([f"😀 Token = '{HEX}' user=ann"]))
+    (row,) = credential_scan(spark, source).collect()
+    assert row.spans == "assign:2:43,hex:11:43,user:50:53"
+    assert row.base_sha256 == sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_no_documents(documents):
     assert find_credentials(documents([])).isEmpty()
