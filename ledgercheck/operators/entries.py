@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgercheck import codes
 from ledgercheck.functions.money import net_charge
 from ledgercheck.functions.nulls import filled
+from ledgercheck.operators.portions import in_portions
 
 ACCOUNT = ("account_code", "currency_code")
 
@@ -26,6 +27,11 @@ def each_flow_once(flows: DataFrame, *columns: Column | str) -> DataFrame:
     return flows.select("flow_id", *columns).distinct()
 
 
+def flow_history(flows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``each_flow_once`` in small tasks, for checks that go on to group all history by code."""
+    return in_portions(flows, "flow_id", lambda portion: each_flow_once(portion, *columns))
+
+
 def moves_money() -> Column:
     """True for a credit or debit that has an amount."""
     return F.col("flow_type").isin(codes.CREDIT, codes.DEBIT) & filled("amount")
@@ -78,6 +84,11 @@ def billed_fees(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def billing_history(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """``billed_fees`` in small tasks, for checks that go on to group all history by code."""
+    return in_portions(lines, "bb_id", partial(billed_fees, documents))
+
+
 def posted_fees(flows: DataFrame, *further: str) -> DataFrame:
     """The ledger rows that charge or refund a fee, copies included. Top-ups are no fees."""
     is_fee = ~F.col("types_of_fee").eqNullSafe(codes.TOP_UP_FEE)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgercheck import codes
 from ledgercheck.functions.nulls import filled
-from ledgercheck.operators.entries import billed_fees, each_flow_once
+from ledgercheck.operators.entries import billing_history, flow_history
 from ledgercheck.operators.joins import lacking, matching, stack
+from ledgercheck.operators.portions import deal, weighted_sample
 from ledgercheck.operators.running import number_rows
 from ledgercheck.scratch import materialize
 
@@ -29,17 +30,19 @@ def pair_fees(
     """Every billed line and every debit exactly once, paired where one of the passes can.
 
     In a pass, the nth unpaired line of a group takes the group's nth unpaired debit. A fee of
-    one code is normally settled in one task, all passes on one shuffle. One with more than
-    ``crowd_size`` entries is spread over the cluster instead, with the same result.
+    one code is normally settled in one task, all passes on one shuffle. One that, by a sample, has
+    more than ``crowd_size`` entries is spread over the cluster instead, with the same result.
     """
     entries = materialize(_entries(documents, lines, flows))
-    crowds = entries.groupBy(*_FEE).count().where(F.col("count") > crowd_size)
+    count = entries.count()
+    sizes = weighted_sample(entries, crowd_size).groupBy(*_FEE).agg(F.sum("weight").alias("size"))
+    crowds = sizes.where(F.col("size") > crowd_size)
     if crowds.isEmpty():
-        paired = _pair_in_tasks(entries)
+        paired = _pair_in_tasks(entries, count)
     else:
         crowds = materialize(crowds)
         paired = stack(
-            _pair_in_tasks(lacking(entries, crowds, _FEE)),
+            _pair_in_tasks(lacking(entries, crowds, _FEE), count),
             _pair_across_tasks(matching(entries, crowds, _FEE)),
         )
     leftover = F.when(F.col("is_line"), "line_only").otherwise("flow_only")
@@ -48,10 +51,10 @@ def pair_fees(
 
 
 def _entries(documents: DataFrame, lines: DataFrame, flows: DataFrame) -> DataFrame:
-    billed = billed_fees(documents, lines).select(
+    billed = billing_history(documents, lines).select(
         "bi_id", *_FEE, "currency", F.col("billed").alias("amount")
     )
-    debits = each_flow_once(
+    debits = flow_history(
         flows.where(F.col("flow_type") == codes.DEBIT),
         F.col("order_number").alias("code"),
         F.col("types_of_fee").alias("fee"),
@@ -65,8 +68,8 @@ def _entries(documents: DataFrame, lines: DataFrame, flows: DataFrame) -> DataFr
     )
 
 
-def _pair_in_tasks(entries: DataFrame) -> DataFrame:
-    entries = entries.repartition(*_FEE)
+def _pair_in_tasks(entries: DataFrame, count: int) -> DataFrame:
+    entries = deal(entries, count, *_FEE)
     for outcome, agreed in PASSES.items():
         queue = Window.partitionBy(*_FEE, *agreed, "outcome", "is_line").orderBy("bi_id", "flow_id")
         numbered = entries.withColumn("turn", F.row_number().over(queue))
