@@ -1,7 +1,8 @@
 """Billed against posted money over all history.
 
 Each comparison stacks the systems' rows and groups them once, so that a code with very many
-rows is summed where it is read and no side needs an outer join.
+rows is summed where it is read and no side needs an outer join. The rows come in small tasks, as
+a task holds a sum for every code that it sees.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant
 from ledgercheck.operators.entries import (
     billed_fees,
+    billing_history,
     each_flow_once,
+    flow_history,
     moves_money,
     posted_fees,
     valid_documents,
@@ -60,9 +63,9 @@ def fee_line_differences(documents: DataFrame, lines: DataFrame, flows: DataFram
         return F.count_if(F.col(side) > 0) - F.count_if(F.col(side) < 0)
 
     keys = ["code", "fee", "currency"]
-    billed = billed_fees(documents, lines).where(~F.col("fee").eqNullSafe(codes.TOP_UP_FEE))
+    billed = billing_history(documents, lines).where(~F.col("fee").eqNullSafe(codes.TOP_UP_FEE))
     return (
-        stack(billed, each_flow_once(posted_fees(flows), *keys, "posted"))
+        stack(billed, flow_history(posted_fees(flows), *keys, "posted"))
         .groupBy(*keys, F.abs(F.coalesce("billed", "posted")).alias("amount"))
         .agg(net_count("billed").alias("wms_count"), net_count("posted").alias("ledger_count"))
         .where(F.col("wms_count") != F.col("ledger_count"))

@@ -28,6 +28,7 @@ def widest_stage(spark, request):
     "job",
     [
         "tiered_fee_matching",
+        "fee_line_difference",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, messy, monkeypatch, widest_stage, job):
