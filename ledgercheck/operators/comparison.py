@@ -26,6 +26,7 @@ from ledgercheck.operators.entries import (
     valid_documents,
 )
 from ledgercheck.operators.joins import lookup, stack
+from ledgercheck.operators.portions import in_portions
 from ledgercheck.operators.salting import join_scan
 from ledgercheck.scratch import materialize
 
@@ -44,9 +45,9 @@ def three_way_differences(
     )
     return (
         stack(
-            billed_fees(documents, lines),
-            _logged_fees(balance_log),
-            each_flow_once(posted_fees(flows), *keys, "posted"),
+            billing_history(documents, lines),
+            in_portions(balance_log, "cbl_id", _logged_fees),
+            flow_history(posted_fees(flows), *keys, "posted"),
         )
         .where(filled(*keys))
         .groupBy(*keys)
