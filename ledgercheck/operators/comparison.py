@@ -80,7 +80,7 @@ def top_disputed_customers(
     keys = ["currency", "customer_code", "code"]
     gap = F.col("gap")
     customers = (
-        stack(billed_fees(documents, lines), each_flow_once(posted_fees(flows), *keys, "posted"))
+        stack(billing_history(documents, lines), flow_history(posted_fees(flows), *keys, "posted"))
         .where(filled(*keys))
         .groupBy(*keys)
         .agg(total(F.coalesce("posted", -F.col("billed"))).alias("gap"))

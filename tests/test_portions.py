@@ -30,6 +30,7 @@ def widest_stage(spark, request):
         "tiered_fee_matching",
         "fee_line_difference",
         "three_way_reconciliation",
+        "customer_discrepancy_ranking",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, messy, monkeypatch, widest_stage, job):
