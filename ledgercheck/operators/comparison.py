@@ -17,7 +17,6 @@ from ledgercheck.functions.money import TOTAL, credit, debit, or_zero, total
 from ledgercheck.functions.nulls import filled
 from ledgercheck.functions.periods import instant
 from ledgercheck.operators.entries import (
-    billed_fees,
     billing_history,
     each_flow_once,
     flow_history,
@@ -115,8 +114,8 @@ def adjustments(
 ) -> DataFrame:
     """What must be debited per code so that, with the ``journal`` so far, posted equals billed."""
     keys, start = ["code", "currency"], instant(run_date)
-    billed = billed_fees(documents, lines.where(F.col("bi_add_time") < start))
-    posted = each_flow_once(posted_fees(flows.where(F.col("add_time") < start)), *keys, "posted")
+    billed = billing_history(documents, lines.where(F.col("bi_add_time") < start))
+    posted = flow_history(posted_fees(flows.where(F.col("add_time") < start)), *keys, "posted")
     amounts = stack(billed, posted).withColumn("adjustment", F.lit(None).cast(TOTAL))
     if journal is not None:
         amounts = stack(amounts, journal.select(*keys, "adjustment"))

@@ -31,6 +31,7 @@ def widest_stage(spark, request):
         "fee_line_difference",
         "three_way_reconciliation",
         "customer_discrepancy_ranking",
+        "settlement_adjustment_journal",
     ],
 )
 def test_the_number_of_tasks_follows_the_rows(spark, messy, monkeypatch, widest_stage, job):
