@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercheck.scratch import materialize
-from ledgercheck.session import shuffle_partitions
+from ledgercheck.session import fits_broadcast, shuffle_partitions
 
 _LANES, _LANE, _SPLIT = "_lanes", "_lane", "_split"
 
@@ -53,7 +53,10 @@ def join_scan(
 
     Only its place in the source tells a row from its copies, so that is the salt. The hot keys
     are counted on a sample, which decides how the work is spread but never what is returned.
+    A table small enough to be broadcast needs no salt, as the rows are then not shuffled at all.
     """
+    if fits_broadcast(table):
+        return rows.join(table, on, how)
     hot = hot_keys(rows.select(on).sample(probed_share, seed=0).groupBy(on).count(), on)
     placed = rows.withColumn(_SPLIT, F.spark_partition_id())
     return salted_join(placed, table, on, hot, F.col(_SPLIT), how).drop(_SPLIT)

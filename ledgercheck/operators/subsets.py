@@ -35,14 +35,25 @@ class Search(NamedTuple):
 
 
 class _Sets(NamedTuple):
-    """All sets of one size, in lexical order, as ascending positions after a leading -1."""
+    """All sets of one size, in lexical order: each is a ``smaller`` set and a ``last`` position."""
 
-    members: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     sums: np.ndarray
+    parents: np.ndarray | None = None
+    smaller: _Sets | None = None
 
     def grown(self, values: np.ndarray) -> Self:
-        rows, added = np.nonzero(self.members[:, -1:] < np.arange(len(values)))
-        return _Sets(np.column_stack([self.members[rows], added]), self.sums[rows] + values[added])
+        children = len(values) - 1 - self.last
+        parents = np.repeat(np.arange(len(children)), children)
+        last = np.arange(len(parents)) + (len(values) - children.cumsum())[parents]
+        first = self.first[parents] if self.smaller else last
+        return _Sets(first, last, self.sums[parents] + values[last], parents, self)
+
+    def members(self, number: int) -> list[int]:
+        if not self.smaller:
+            return []
+        return [*self.smaller.members(self.parents[number]), int(self.last[number])]
 
 
 def smallest_sets(
@@ -78,13 +89,17 @@ def smallest_sets(
 def smallest_subset(amounts: Sequence[int], target: int, max_half_sets: int) -> Search:
     """Sums wrap around at 64 bits, so that amounts of any size can take part."""
     values = np.array([amount % 2**64 for amount in amounts], np.uint64)
-    levels = [_Sets(np.array([[-1]]), np.zeros(1, np.uint64))]
+    ascending = sorted(amounts)
+    levels = [_Sets(np.array([-1]), np.array([-1]), np.zeros(1, np.uint64))]
     for size in range(1, len(values) + 1):
-        if size % 2:
-            if size > 1 and comb(len(values), len(levels)) > max_half_sets:
-                return Search([], 0, False)
+        half = (size + 1) // 2
+        if half > 1 and comb(len(values), half) > max_half_sets:
+            return Search([], 0, False)
+        if not sum(ascending[:size]) <= target <= sum(ascending[-size:]):
+            continue
+        while len(levels) <= half:
             levels.append(levels[-1].grown(values))
-        positions, ways = _meet(levels[size // 2], levels[-1], target % 2**64, len(values))
+        positions, ways = _meet(levels[size // 2], levels[half], target % 2**64, len(values))
         if ways:
             return Search(positions, ways, True)
     return Search([], 0, True)
@@ -92,23 +107,38 @@ def smallest_subset(amounts: Sequence[int], target: int, max_half_sets: int) ->
 
 def _meet(heads: _Sets, tails: _Sets, target: int, n_values: int) -> tuple[list[int], int]:
     """Match each head with the tails that complete its sum and start after its last member."""
-    wanted = np.concatenate([np.uint64(target) - heads.sums, tails.sums])
-    ranks = np.unique(wanted, return_inverse=True)[1] * n_values
-    head_ranks, tail_ranks = np.split(ranks, [len(heads.sums)])
-    keys = tail_ranks + tails.members[:, 1]
+    wanted = np.uint64(target) - heads.sums
+    head_ids = _possibly_among(wanted, tails.sums)
+    if not len(head_ids):
+        return [], 0
+    tail_ids = _possibly_among(tails.sums, wanted[head_ids])
+    sums = np.concatenate([wanted[head_ids], tails.sums[tail_ids]])
+    ranks = np.unique(sums, return_inverse=True)[1] * n_values
+    head_ranks, tail_ranks = np.split(ranks, [len(head_ids)])
+    keys = tail_ranks + tails.first[tail_ids]
     order = np.argsort(keys, kind="stable")
-    first = np.searchsorted(keys[order], head_ranks + heads.members[:, -1] + 1)
+    first = np.searchsorted(keys[order], head_ranks + heads.last[head_ids] + 1)
     counts = np.searchsorted(keys[order], head_ranks + n_values) - first
     if not counts.any():
         return [], 0
     head = np.flatnonzero(counts)[0]
-    return [*heads.members[head, 1:], *tails.members[order[first[head]], 1:]], int(counts.sum())
+    tail = order[first[head]]
+    return heads.members(head_ids[head]) + tails.members(tail_ids[tail]), int(counts.sum())
+
+
+def _possibly_among(sums: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Where a sum has the low bits of one of the others. Only those few need to be sorted."""
+    seen = np.zeros(16 << len(others).bit_length(), bool)
+    low_bits = len(seen) - 1
+    seen[others.view(np.int64) & low_bits] = True
+    return np.flatnonzero(seen[sums.view(np.int64) & low_bits])
 
 
 def _searched(suspects: DataFrame, by: Sequence[str], max_half_sets: int) -> DataFrame:
     ship_library(suspects.sparkSession)
     schema = suspects.select(*by, F.array("item").alias("items")).schema.toNullable()
     schema = schema.add("ambiguous", "boolean").add("complete", "boolean")
+    arrow_schema = to_arrow_schema(schema)
 
     def search(group: pa.Table) -> pa.Table:
         group = group.sort_by("place")
@@ -121,7 +151,7 @@ def _searched(suspects: DataFrame, by: Sequence[str], max_half_sets: int) -> Dat
             "ambiguous": found.ways > 1,
             "complete": found.complete,
         }
-        return pa.Table.from_pylist([answer], to_arrow_schema(schema))
+        return pa.Table.from_pylist([answer], arrow_schema)
 
     place = F.row_number().over(Window.partitionBy(*by).orderBy("item"))
     ordered = suspects.select(*by, "rest", "effect", "item", place.alias("place"))

@@ -44,6 +44,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a join will broadcast the rows, by Spark's estimate of their size."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(rows.sparkSession)
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Do work that mostly waits, such as listing files or fetching schemas, in several threads."""
     with ThreadPoolExecutor() as pool:

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgercheck.operators.salting import hot_keys, salted_join
-from tests.compare import bag
+from ledgercheck.operators.salting import hot_keys, join_scan, salted_join
+from tests.compare import bag, plan
 
 
 @pytest.fixture
@@ -30,3 +30,11 @@ def test_a_hot_key_reaches_several_tasks(rows, table, configure, many_partitions
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     placed = joined(rows, table).select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == 0}) > 1
+
+
+@pytest.mark.parametrize("limit, shuffled", [("10k", False), ("-1", True)])
+def test_a_scan_is_shuffled_only_for_a_large_table(rows, table, configure, limit, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    scanned = join_scan(rows, table, "key", "inner")
+    assert ("Exchange hashpartitioning" in plan(scanned)) == shuffled
+    assert bag(scanned) == bag(rows.join(table, "key"))

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -65,3 +67,10 @@ def test_a_search_that_would_outgrow_its_memory_says_so():
     amounts = [1 << bit for bit in range(20)]
     assert smallest_subset(amounts, 0b11111, max_half_sets=200) == ([], 0, False)
     assert smallest_subset(amounts, sum(amounts), 250_000) == (list(range(20)), 1, True)
+
+
+def test_sums_without_a_counterpart_are_not_sorted():
+    amounts = [2 << bit for bit in range(20)]
+    with patch.object(np, "argsort", wraps=np.argsort) as sort:
+        assert smallest_subset(amounts, 1_000_001, 250_000) == ([], 0, True)
+    sort.assert_not_called()
