@@ -49,8 +49,16 @@ def matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool = F
 
 
 def having_keys(rows: DataFrame, other: DataFrame, key: str, most_listed: int = 256) -> DataFrame:
-    """Like ``matching``, but a few keys are handed to the scan, which can then skip files."""
-    keys = other.select(key).distinct().take(most_listed + 1)
+    """Like ``matching``, but a few keys are handed to the scan, which can then skip files.
+
+    The first rows of ``other`` mostly tell whether its keys are few. Only if they are all repeats
+    of a few keys is the rest read to find out.
+    """
+    enough = 16 * (most_listed + 1)
+    first = other.select(key).take(enough)
+    keys = set(first)
+    if len(first) == enough and len(keys) <= most_listed:
+        keys = other.select(key).distinct().take(most_listed + 1)
     if len(keys) > most_listed:
         return matching(rows, other, key)
     return rows.where(F.col(key).isin([value for (value,) in keys]))

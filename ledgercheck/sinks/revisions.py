@@ -19,6 +19,11 @@ def as_revision(changes: DataFrame, number: int, remove: str | None = None) -> D
     return numbered.withColumn(_REMOVED, F.col(remove).eqNullSafe(True)).drop(remove)
 
 
+def kept_rows(revision: DataFrame) -> DataFrame:
+    """The rows of a single revision, without its removals."""
+    return revision.where(~F.col(_REMOVED)).drop(_REVISION, _REMOVED)
+
+
 def latest_revisions(revisions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest row of each key, unless that row removed it. Null is a key value like any."""
     columns = [name for name in revisions.columns if name not in (_REVISION, _REMOVED)]

@@ -28,7 +28,7 @@ from ledgercheck.operators.joins import having_keys
 from ledgercheck.scratch import new_output_folder
 from ledgercheck.sinks.manifest import Manifest
 from ledgercheck.sinks.own_writes import Write, free_unused, remember
-from ledgercheck.sinks.revisions import as_revision, latest_revisions
+from ledgercheck.sinks.revisions import as_revision, kept_rows, latest_revisions
 from ledgercheck.sources.schemas import SchemaError
 
 # The folders of a table, relative to the output location, by partition value as text.
@@ -76,6 +76,10 @@ class ResultStore:
         rows = having_keys(self._scan(table, self._parts(table)), wanted, column)
         return latest_revisions(rows, self._layout(table)["key"])
 
+    def last_upserted(self, table: str) -> DataFrame:
+        """The rows that a table's latest upsert inserted or updated, read from its files alone."""
+        return kept_rows(self._scan(table, {_UNDIVIDED: self._parts(table)[_UNDIVIDED][-1:]}))
+
     def replace(
         self, table: str, rows: DataFrame, by: str | None = None, sort_by: str | None = None
     ) -> DataFrame:

@@ -23,7 +23,7 @@ from ledgercheck.operators.joins import matching, stack
 from ledgercheck.scratch import materialize
 from ledgercheck.sinks import ResultStore
 from ledgercheck.streaming.history import land_once, with_related
-from ledgercheck.streaming.runner import start
+from ledgercheck.streaming.runner import read_once, start
 
 LANDED_FLOWS = "landed_flows"
 LIVE_BALANCES = "live_balances"
@@ -134,16 +134,22 @@ def track_mismatches(
     postings = postings.select("flow_id", "shard", *key, "posted")
     coded = valid_documents(documents).select("bb_id", F.col("bb_refer_code").alias("code"))
 
-    def upsert(batch: DataFrame) -> None:
-        new_lines = batch.where(filled("bb_id")).groupBy("bb_id", "currency")
-        billed = materialize(new_lines.agg(total("billed").alias("billed")))
-        billed = billed.join(coded.where(filled("code") & near_ids(billed, "bb_id")), "bb_id")
+    def totals_after(batch: DataFrame) -> DataFrame:
+        new_lines = batch.where(filled("bb_id"))
+        billed = new_lines.groupBy("bb_id", "currency").agg(total("billed").alias("billed"))
+        billed = billed.join(coded.where(filled("code") & near_ids(new_lines, "bb_id")), "bb_id")
         new_flows = batch.where(filled("flow_id")).select(postings.columns)
         posted = land_once(store, f"{LIVE_MISMATCHES}_flows", new_flows)
-        totals = _code_totals(stack(billed, posted))
-        if store.has(_CODE_TOTALS):
-            totals = _code_totals(stack(totals, store.read_keys(_CODE_TOTALS, totals, "code")))
-        store.upsert(_CODE_TOTALS, totals, key, compact_after=256)
+        added = _code_totals(stack(billed, posted))
+        if not store.has(_CODE_TOTALS):
+            return added
+        added = materialize(added)
+        return _code_totals(stack(added, store.read_keys(_CODE_TOTALS, added, "code")))
+
+    def upsert(batch: DataFrame) -> None:
+        with read_once(batch):
+            store.upsert(_CODE_TOTALS, totals_after(batch), key, compact_after=256)
+        totals = store.last_upserted(_CODE_TOTALS)
         difference = (F.col("posted") - F.col("billed")).cast(TOTAL)
         changes = totals.withColumns({"difference": difference, "agreed": difference == 0})
         store.upsert(LIVE_MISMATCHES, changes, key, remove="agreed")
@@ -153,4 +159,4 @@ def track_mismatches(
 
 def _code_totals(amounts: DataFrame) -> DataFrame:
     sums = total("billed").alias("billed"), total("posted").alias("posted")
-    return materialize(amounts.groupBy("code", "currency").agg(*sums))
+    return amounts.groupBy("code", "currency").agg(*sums)

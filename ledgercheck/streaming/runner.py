@@ -8,6 +8,7 @@ from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,6 +88,20 @@ def start(
         return writer.start()
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks for a block, as each use would read all its feeds.
+
+    Unlike a materialized copy, whose narrow files would be packed into fewer and larger tasks, it
+    keeps its partitions. One that is lost with its executor is read from the feed again.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def state_partitions(spark: SparkSession) -> int:
     """Nothing merges a stream's small partitions, so one machine gets no more than it has cores."""
     context, configured = spark.sparkContext, shuffle_partitions(spark)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,26 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Call a function, and return the number of rows that Spark's scans read meanwhile."""
+    context = spark.sparkContext
+
+    def measure(work) -> int:
+        tag, inner = uuid4().hex, context._jsc.sc()
+        context.addJobTag(tag)
+        try:
+            work()
+        finally:
+            context.removeJobTag(tag)
+        inner.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""

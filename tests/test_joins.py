@@ -80,3 +80,11 @@ class TestHotKey:
 
     def test_a_fan_out_splits_its_right_side(self, spark, hot):
         assert "skew=true" in executed_plan(joins.fan_out(spark.range(9).toDF("key"), hot, "key"))
+
+
+@pytest.mark.parametrize("keys", [0, 3, 300])
+@pytest.mark.parametrize("repeats", [0, 10_000])
+def test_keys_are_found_behind_any_number_of_repeats(spark, repeats, keys):
+    key = F.when(F.col("id") >= 0, F.col("id")).alias("id")
+    wanted = spark.range(-repeats, keys, numPartitions=1).select(key)
+    assert bag(joins.having_keys(spark.range(1000), wanted, "id")) == bag(spark.range(keys))

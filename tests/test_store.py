@@ -126,6 +126,13 @@ def test_upserts_insert_update_and_remove_across_compactions(spark, store, publi
     assert len(store.locations("t")[""]) == 3
 
 
+def test_the_last_upsert_is_read_back_alone_also_after_a_compaction(spark, store):
+    for key, value in [("'a'", 1), ("NULL", 2), ("'b'", 3)]:
+        changes = spark.sql(f"VALUES ({key}, {value}, false), ('x', 0, true) t(key, value, gone)")
+        store.upsert("t", changes, ["key"], remove="gone", compact_after=2)
+        assert bag(store.last_upserted("t")) == bag(changes.where("NOT gone").drop("gone"))
+
+
 def test_compacting_keeps_the_rows_and_reports_the_old_folders(store, rows, published):
     store.append("t", rows(("a", 1), ("b", 2)), by="shard")
     store.append("t", rows(("a", 3)), by="shard")

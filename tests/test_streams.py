@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgercheck.plans import streams
 from ledgercheck.sinks import ResultStore
 from ledgercheck.sinks.manifest import Manifest
+from ledgercheck.sources import FileTables
 from ledgercheck.streaming import flows, unsynced
 from ledgercheck.streaming.history import with_related
 from ledgercheck.streaming.runner import read_arrivals
@@ -103,6 +104,45 @@ def test_a_mismatch_is_entered_updated_and_cleared(spark, deliver, published):
         assert column(published(flows.LIVE_MISMATCHES), "difference") == differences
 
 
+def test_mismatches_put_up_with_nulls_copies_and_empty_deliveries(spark, deliver, published):
+    documents = [document(1), document(2, None), document(3, bb_status="n"), document(4, "")]
+    settings = {"documents": frame(spark, "billing_documents", documents)}
+
+    def mismatches(lines, postings):
+        deliver(flows.track_mismatches, settings, billing_lines=lines, ledger_flows=postings)
+        return sorted(published(flows.LIVE_MISMATCHES).collect())
+
+    ignored_lines = [line(1, 1, None), line(2, None), line(3, 2), line(4, 3), line(5, 9)]
+    ignored_flows = [flow(1, None), flow(2, order_number=None), flow(3, currency_code=None)]
+    postings = [flow(4, 2, shard=None), flow(5, 3, types_of_fee=None)]
+    assert mismatches([], []) == []
+    assert mismatches(ignored_lines, [*ignored_flows, flow(None)]) == []
+    listed = [("", "USD", 2, 0, -2), ("K1", "USD", 0, 5, 5)]
+    assert mismatches([line(6, 4)] * 2, postings * 2) == listed
+    assert mismatches([], []) == listed
+    assert mismatches([line(7, 1, 5)], [*postings, flow(5, 100)]) == listed[:1]
+
+
+def test_a_batch_is_read_few_times_and_then_freed(spark, source, deliver, published, rows_read):
+    size = 10_000
+    folder = source(billing_documents=[document(n, f"K{n}") for n in range(size)])
+    settings = {"documents": FileTables(spark, folder)["billing_documents"]}
+
+    def passes(ids):
+        feeds = {
+            "billing_lines": [line(n, n % size) for n in ids],
+            "ledger_flows": [flow(n, 2, order_number=f"K{n % size}") for n in ids],
+        }
+        return rows_read(lambda: deliver(flows.track_mismatches, settings, **feeds)) / size
+
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    kept_before = set(kept())
+    assert 3 <= passes(range(size)) <= 8
+    assert 3 <= passes(range(size, 2 * size)) <= 14
+    assert set(kept()) <= kept_before
+    assert column(published(flows.LIVE_MISMATCHES), "difference") == [2] * size
+
+
 def test_a_charge_waits_turns_overdue_and_is_cleared_by_a_late_header(deliver, published):
     def advance(day, documents=(), headers=()):
         tables = {"billing_documents": list(documents), "ledger_orders": list(headers)}
