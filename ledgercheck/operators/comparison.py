Drop copies by code in three_way_reconciliation

Symptom: three_way_reconciliation shuffled 146 MB for 0.07 GB of input.
Evidence: The balance log and the ledger were partitioned by id to drop copies, which scattered each code over the tasks, so 2,601,622 partial sums (68 MB) went through a second shuffle.
Fix: Partition both by code, so that the task which drops a code's copies also sums it. Tasks are half filled to leave room for large codes, and a code too large for that still goes by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 398 -> 365 s, shuffle 1.66 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.51 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 1428 -> 1284 s, shuffle 10.47 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.04 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 370 -> 414 s, shuffle 1.59 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -35,6 +35,7 @@ def three_way_differences(
 ) -> DataFrame:
     """Codes on whose total the bills, the balance log and the ledger disagree, and who is off."""
     keys = ["code", "currency"]
+    coded_log = balance_log.where(filled("cbl_refer_code"))
     billed, logged, posted = F.col("billed"), F.col("logged"), F.col("posted")
     odd_one = (
         F.when(logged == posted, "billed")
@@ -45,8 +46,8 @@ def three_way_differences(
     return (
         stack(
             billing_history(documents, lines),
-            in_portions(balance_log, "cbl_id", _logged_fees),
-            flow_history(posted_fees(flows), *keys, "posted"),
+            in_portions(coded_log, "cbl_id", _logged_fees, group="cbl_refer_code"),
+            flow_history(posted_fees(flows), *keys, "posted", group="code"),
         )
         .where(filled(*keys))
         .groupBy(*keys)

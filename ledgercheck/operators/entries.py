@@ -27,9 +27,12 @@ def each_flow_once(flows: DataFrame, *columns: Column | str) -> DataFrame:
     return flows.select("flow_id", *columns).distinct()
 
 
-def flow_history(flows: DataFrame, *columns: Column | str) -> DataFrame:
-    """``each_flow_once`` in small tasks, for checks that go on to group all history by code."""
-    return in_portions(flows, "flow_id", lambda portion: each_flow_once(portion, *columns))
+def flow_history(flows: DataFrame, *columns: Column | str, group: str | None = None) -> DataFrame:
+    """``each_flow_once`` in small tasks, for checks that go on to group all history by code.
+
+    Flows that are equal in ``group``, one of the columns, end up in one task if they fit there.
+    """
+    return in_portions(flows, "flow_id", lambda rows: each_flow_once(rows, *columns), group=group)
 
 
 def moves_money() -> Column:

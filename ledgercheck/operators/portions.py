@@ -26,25 +26,33 @@ def deal(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     return rows.repartition(max(ceil(count / ROWS_PER_TASK), cores), *keys)
 
 
-def in_portions(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_portions(
+    rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], *, group: str | None = None
+) -> DataFrame:
     """``step(rows)`` in small tasks, for a step that treats each key alone, such as a join on it.
 
     A key that would fill a task by itself is not dealt out, so Spark can still combine its rows
     where they are read, or split its join. Sizes come from a sample, which decides how the work
     is spread but never what is returned.
+
+    ``group`` names a coarser column whose values the step also treats alone. The rows are then
+    dealt by that, so that a later sum by it shuffles one row per group. Tasks are only half
+    filled, to leave room for a large group; one that needs more room is dealt by ``key``.
     """
+    by, room = (group, 2) if group else (key, 1)
     # A hash is never null, so null stands for all rows together.
-    mark = F.xxhash64(key)
-    marks = weighted_sample(rows.select(mark.alias("mark")), ROWS_PER_TASK)
-    sizes = marks.rollup("mark").agg(F.sum("weight").alias("size"))
+    mark = F.xxhash64(by)
+    marks = weighted_sample(rows.select(mark.alias("mark")), ROWS_PER_TASK // room)
+    sizes = marks.rollup("mark").agg((F.sum("weight") * room).alias("size"))
     crowds = dict(sizes.where(F.col("size") > ROWS_PER_TASK).collect())
     if not crowds:
         return step(rows)
     count = crowds.pop(None)
     if not crowds:
-        return step(deal(rows, count, key))
+        return step(deal(rows, count, by))
     crowded = mark.isin(list(crowds))
-    return step(deal(rows.where(~crowded), count, key)).unionByName(step(rows.where(crowded)))
+    rest = in_portions(rows.where(crowded), key, step) if group else step(rows.where(crowded))
+    return step(deal(rows.where(~crowded), count, by)).unionByName(rest)
 
 
 def weighted_sample(rows: DataFrame, crowd_size: int) -> DataFrame:

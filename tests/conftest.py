@@ -53,11 +53,11 @@ def many_partitions(configure) -> None:
 
 
 @pytest.fixture
-def rows_read(spark):
-    """Call a function, and return the number of rows that Spark's scans read meanwhile."""
+def stages_of(spark):
+    """Call a function, and return the counters of the stages that it ran."""
     context = spark.sparkContext
 
-    def measure(work) -> int:
+    def run(work) -> list:
         tag, inner = uuid4().hex, context._jsc.sc()
         context.addJobTag(tag)
         try:
@@ -67,9 +67,15 @@ def rows_read(spark):
         inner.listenerBus().waitUntilEmpty()
         jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
         stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        return [inner.statusStore().lastStageAttempt(stage) for stage in stages]
+
+    return run
+
 
-    return measure
+@pytest.fixture
+def rows_read(stages_of):
+    """Call a function, and return the number of rows that Spark's scans read meanwhile."""
+    return lambda work: sum(stage.inputRecords() for stage in stages_of(work))
 
 
 @pytest.fixture(scope="session")

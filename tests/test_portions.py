@@ -7,6 +7,7 @@ from ledgercheck.jobs import JOBS
 from ledgercheck.operators import portions
 from ledgercheck.sources import FileTables
 from tests.compare import bag
+from tests.samples import document, flow, line, money
 
 
 @pytest.fixture
@@ -50,3 +51,51 @@ def test_a_mass_of_copies_is_not_sent_to_one_task(spark, monkeypatch, crowded_ke
     placed = portions.in_portions(rows, "key", lambda portion: portion)
     assert bag(placed) == bag(rows)
     assert placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500
+
+
+@pytest.mark.parametrize("large_group", [-1, None])
+def test_groups_stay_together_unless_they_would_fill_a_task(spark, monkeypatch, large_group):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 1000)
+    group = F.when(F.col("id") < 6500, F.col("id") % 1000).otherwise(large_group)
+    rows = spark.range(10_000, numPartitions=1).withColumn("group", group)
+    placed = portions.in_portions(rows, "id", lambda portion: portion, group="group")
+    assert bag(placed) == bag(rows)
+    tasks = placed.select("group", F.spark_partition_id().alias("task"))
+    assert max(bag(tasks.select("task")).values()) <= 1000
+    divided = tasks.distinct().groupBy("group").count().where("count > 1")
+    assert bag(divided.select("group")) == {(large_group,): 1}
+
+
+def logged(cbl_id, value="1", code="K1", **columns):
+    entry = {"cbl_id": cbl_id, "cbl_refer_code": code, "cbl_value": money(value)}
+    return entry | {"currency_code": "USD", "cbl_type": 2} | columns
+
+
+def test_reconciling_shuffles_each_entry_once_and_then_sums(spark, source, monkeypatch, stages_of):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 200)
+    folder = source(
+        billing_documents=[document(1)],
+        billing_lines=[line(1, 1)],
+        ledger_flows=[flow(n, order_number=f"K{n % 200}") for n in range(2000)],
+        balance_log=[logged(n, code=f"K{n % 200}") for n in range(2000)],
+    )
+    stages = stages_of(JOBS["three_way_reconciliation"](spark, folder).collect)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 2 * (2000 + 200) + 1
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 10])
+def test_reconciling_puts_up_with_nulls_and_repeated_ids(spark, source, monkeypatch, rows_per_task):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", rows_per_task)
+    copies = [(1, 1, "K1")] * 20 + [(2, 2, "K2"), (None, 3, "")] * 2
+    entries = [*copies, (1, 10, "K1"), (2, 20, "K3"), (3, None, "K3"), (4, 4, None)]
+    folder = source(
+        billing_documents=[document(1, "K2"), document(2, None)],
+        billing_lines=[line(1, 1, 2), line(2, 1, None), line(3, 2), line(4, None)],
+        balance_log=[*(logged(*entry) for entry in entries), logged(5, currency_code=None)],
+        ledger_flows=[flow(n, amount, order_number=code) for n, amount, code in entries],
+    )
+    assert sorted(JOBS["three_way_reconciliation"](spark, folder).collect()) == [
+        ("", "USD", 0, 3, 3, "billed"),
+        ("K1", "USD", 0, 11, 11, "billed"),
+        ("K3", "USD", 0, 20, 20, "billed"),
+    ]
