Read only the header line of each export in ledger_shard_file_import

Symptom: ledger_shard_file_import read most CSV records twice, and failed with a false header error when Spark split the files.
Evidence: The job that looked for headers kept feeding rows to Python workers that wanted one each: 981,520 rows and 14 task seconds for 16 headers. It also relied on getting one task per file.
Fix: Take Spark's list of the files and open each only up to its first line feed, in a thread pool. Compressed, empty and hidden files are treated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 449 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.34 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2031 -> 1761 s, shuffle 6.85 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 14.31 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 513 -> 431 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.34 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from contextlib import closing
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from ledgercheck.session import side_by_side
+
 # File systems that check for the new name and rename in one atomic step.
 _RENAME_NEVER_REPLACES = ("hdfs", "webhdfs", "swebhdfs")
 
@@ -121,3 +125,26 @@ class TemporaryFolder(OwnFolder):
     def remove(self) -> None:
         super().remove()
         self._fs.cancelDeleteOnExit(self._root)
+
+
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> list[str | None]:
+    """Each file's text up to its first line feed, or None if it is empty. The rest is not read.
+
+    Compression and a byte order mark are dealt with as by Spark's own readers.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    open_file = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def first_line(path: str) -> str | None:
+        try:
+            with closing(open_file(settings, hadoop_path(path))) as stream:
+                chunks = [b""]
+                while b"\n" not in chunks[-1] and (chunk := stream.readNBytes(1024)):
+                    chunks.append(chunk)
+        except Py4JJavaError as error:
+            raise OSError(f"could not read {path}") from error
+        text = b"".join(chunks).decode("utf-8-sig", "replace")
+        return text.partition("\n")[0] if text else None
+
+    return side_by_side(spark, first_line, paths)

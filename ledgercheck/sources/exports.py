@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import islice
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgercheck.files import Folder
+from ledgercheck.files import Folder, first_lines
 from ledgercheck.operators.joins import stack
 from ledgercheck.sources.schemas import SchemaError, plain_name, schema_of
 
 _MONTH_FOLDER = "*" + "[0-9]" * 6
 _SHARD_IN_PATH = r"([0-9]{6})/[^/]*$"
-_MORE_THAN_ANY_FILE = 1 << 40
+# Spark lists these hidden files, though it never reads them as data.
+_SUMMARY_FILES = ("_metadata", "_common_metadata")
 
 
 def read_exports(
@@ -41,15 +41,13 @@ def read_exports(
 
 
 def _files_by_header(spark: SparkSession, folders: list[str]) -> dict[str, list[str]]:
-    """The files that are not empty, by their first line. A task per file stops after that line."""
-    file_by_file = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for setting in ("maxPartitionBytes", "openCostInBytes"):
-        file_by_file.conf.set(f"spark.sql.files.{setting}", _MORE_THAN_ANY_FILE)
-    file_by_file.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = file_by_file.read.text(folders, lineSep="\n").select("_metadata.file_path", "value")
+    """The files that are not empty, by their first line."""
+    listed = sorted(map(unquote, spark.read.text(folders).inputFiles()))
+    paths = [path for path in listed if not path.rpartition("/")[2].startswith(_SUMMARY_FILES)]
     files = defaultdict(list)
-    for path, header in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect():
-        files[header].append(unquote(path))
+    for path, header in zip(paths, first_lines(spark, paths)):
+        if header is not None:
+            files[header].append(path)
     return files
 
 

@@ -128,6 +128,32 @@ class TestMonthlyExports:
         flows = read_exports(spark, tmp_path).select("flow_id", "flow_type")
         assert dict(flows.collect()) == {1: None, 2: 0}
 
+    def test_each_record_is_read_once(self, spark, tmp_path, export, rows_read):
+        export("202001/a.csv", "flow_id,amount\n" + "1,\n" * 1000)
+        export("202002/a.csv", "AMOUNT,FLOW_ID\n" + "2.50,\n" * 1000)
+        assert rows_read(lambda: read_exports(spark, tmp_path).collect()) == 2000
+
+    def test_hidden_and_empty_files_are_passed_over(self, spark, tmp_path, export):
+        export("202001/a+b 5%.csv", "flow_id,amount\n1,\n1,\n,2")
+        export("202001/header.csv", "amount,flow_id")
+        export("202001/mark.csv", "\N{BYTE ORDER MARK}")
+        (tmp_path / "202001/empty.csv.gz").write_bytes(gzip.compress(b""))
+        for name in ("_SUCCESS", ".draft", "_metadata.json", "_common_metadata", "old/a.csv"):
+            export(f"202001/{name}", "no export")
+        flows = read_exports(spark, tmp_path).select("flow_id", "amount")
+        assert bag(flows) == {(1, None): 2, (None, 2): 1}
+
+    def test_a_header_may_be_long(self, spark, tmp_path, export):
+        name = "单" * 3000
+        export("202001/a.csv", f"{name},flow_id\nx,1\n")
+        assert read_exports(spark, tmp_path, ignore=[name]).first().flow_id == 1
+
+    def test_a_file_that_cannot_be_unpacked_is_named(self, spark, tmp_path, export):
+        # Made up for the test: plain text under the name of a compressed file.
+        export("202001/broken.csv.gz", "flow_id,amount\n1,1\n")
+        with pytest.raises(Exception, match="broken.csv.gz"):
+            read_exports(spark, tmp_path)
+
     def test_text_survives_unchanged(self, spark, tmp_path, export):
         export("202001/a.csv", 'flow_id,order_number\n1,\n2,""\n3, k \n4,"a,""b""\r\n\\单"\n')
         flows = read_exports(spark, tmp_path).select("flow_id", "order_number")
